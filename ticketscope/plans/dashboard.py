@@ -40,11 +40,9 @@ def dashboard_executive_cards(m: SupportTables) -> DataFrame:
         exact_ratio(F.sum(F.when(closed, hours)), F.count(F.when(closed, hours)), 2).alias("avg_resolution_hours"),
         count_when(closed & breached_sla()).alias("sla_breaches"),
     )
-    ratings = m.feedback.agg(exact_mean("rating", 2).alias("avg_csat"))
-    # Both sides are global aggregates of exactly one row each.
-    cards = tickets.withColumn("_one", F.lit(1)).join(ratings.withColumn("_one", F.lit(1)), "_one")
-    return cards.select("total_tickets", "open_tickets", "sla_compliance_pct", "avg_resolution_hours",
-                        "avg_csat", "sla_breaches")
+    avg_csat = m.feedback.agg(exact_mean("rating", 2)).scalar()
+    return tickets.select("total_tickets", "open_tickets", "sla_compliance_pct", "avg_resolution_hours",
+                          avg_csat.alias("avg_csat"), "sla_breaches")
 
 
 def _long(df: DataFrame, visual: str, category: str | F.Column, series: Sequence[str]) -> DataFrame:
