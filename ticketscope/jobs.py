@@ -8,13 +8,21 @@ DataFrame with the report's default parameters.  The command line
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketscope.plans import dashboard, kpi, root_cause, segments, trends
+from ticketscope.operators import changefeed, generate, incremental, numbering, quality, sampling, sketches
+from ticketscope.plans import dashboard, kpi, models, operations, publish, root_cause, segments, trends
+from ticketscope.sources import catalog, database, files, storage, tables
 from ticketscope.sources.tables import read_support_tables
+from ticketscope.streaming import feeds
+from ticketscope.streaming.sinks import VersionedTable
 
 
 def _m(spark: SparkSession, tables_dir: str):
+    storage.checkpoint_root(spark)
     return read_support_tables(spark, tables_dir)
 
 
@@ -195,3 +203,298 @@ def dashboard_engineers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_incidents(_m(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write results.  Tables go to the REPORT_DATABASE catalog database;
+# scratch data, models and streaming progress go under the session's shared
+# checkpoint folder (spark.checkpoint.dir).
+# ---------------------------------------------------------------------------
+
+REPORT_DATABASE = "ticketscope"
+AGING_AS_OF = "2024-12-31"
+
+
+def score_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account health of every customer, written as ``ticketscope.account_health``."""
+    scored = segments.score_all_accounts(_m(spark, tables_dir))
+    return catalog.save_table(scored, REPORT_DATABASE, "account_health").orderBy("customer_id")
+
+
+# Operations
+def open_ticket_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.open_ticket_aging(_m(spark, tables_dir), AGING_AS_OF)
+
+
+def daily_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.daily_open_backlog(_m(spark, tables_dir))
+
+
+def engineer_open_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.engineer_open_workload(_m(spark, tables_dir))
+
+
+def customer_incident_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.customer_incident_bursts(_m(spark, tables_dir))
+
+
+def duplicate_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_customer_names(_m(spark, tables_dir).customers)
+
+
+def ticket_reassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changefeed.ticket_reassignments(_m(spark, tables_dir).updates)
+
+
+def current_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changefeed.current_ticket_state(_m(spark, tables_dir).updates)
+
+
+# Approximate answers and samples
+def approx_resolution_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_resolution_percentiles(_m(spark, tables_dir).tickets)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(_m(spark, tables_dir).tickets)
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_customers(_m(spark, tables_dir).tickets)
+
+
+def sampled_csat_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.sampled_mean_estimate(_m(spark, tables_dir).feedback, fraction=0.1, seed=42)
+
+
+SAMPLE_SIZE = 1000
+
+
+def sample_closed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,000 distinct Closed tickets drawn with seed 42."""
+    return sampling.sample_closed_tickets(_m(spark, tables_dir).tickets, SAMPLE_SIZE, seed=42)
+
+
+def assign_feedback_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New consecutive feedback keys from 1, in (ticket_id, feedback_id) order."""
+    fb = _m(spark, tables_dir).feedback.distinct()
+    order = [F.col("ticket_id").asc_nulls_first(), F.col("feedback_id").asc()]
+    return numbering.number_rows(fb, order, out="new_id", start=1).select("feedback_id", "ticket_id", "new_id")
+
+
+# Learned scores
+def predict_feedback_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.job_folder(spark, "satisfaction_model")
+    return models.predict_feedback_satisfaction(_m(spark, tables_dir).feedback, model_path=path)
+
+
+def predict_sla_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.job_folder(spark, "breach_model")
+    return models.predict_sla_breach(_m(spark, tables_dir), model_path=path)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(_m(spark, tables_dir))
+
+
+# Generation, at the sizes of the given tables
+def generate_dimension_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate customers, products and engineers as large as the given ones; write all three."""
+    m = _m(spark, tables_dir)
+    n_c, n_p, n_e = (df.count() for df in (m.customers, m.products, m.engineers))
+    catalog.save_table(generate.generate_products(spark, n_p), REPORT_DATABASE, "generated_products")
+    catalog.save_table(generate.generate_engineers(spark, n_e), REPORT_DATABASE, "generated_support_engineers")
+    return catalog.save_table(generate.generate_customers(spark, n_c), REPORT_DATABASE, "generated_customers")
+
+
+def generate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate as many tickets as the given table holds, keyed to the given dimensions; write them."""
+    m = _m(spark, tables_dir)
+    rows = m.tickets.count()
+    t = generate.generate_tickets(spark, m.customers, m.products, m.engineers, rows=rows, seed=42)
+    return catalog.save_table(t, REPORT_DATABASE, "generated_tickets")
+
+
+def generate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate as many feedback rows as the given table holds, on the given Closed tickets; write them."""
+    m = _m(spark, tables_dir)
+    rows = m.feedback.count()
+    fb = generate.generate_feedback(m.tickets, rows=rows, seed=42)
+    return catalog.save_table(fb, REPORT_DATABASE, "generated_customer_feedback")
+
+
+# Loading, validation and cleaning
+def create_support_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = _m(spark, tables_dir).by_name()
+    return catalog.create_support_schema(spark, LOAD_DATABASE, {n: df.schema for n, df in frames.items()})
+
+
+LOAD_DATABASE = "support_analytics"
+
+
+def load_support_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.load_support_tables(_m(spark, tables_dir), LOAD_DATABASE)
+
+
+def read_dimension_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers written as CSV with CRLF line ends and read back with the declared schema."""
+    path = storage.job_folder(spark, "customers_csv")
+    files.write_csv(_m(spark, tables_dir).customers, path, line_sep="\r\n")
+    return files.read_csv(spark, path, tables.CUSTOMERS)
+
+
+def validate_support_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_support_tables(_m(spark, tables_dir))
+
+
+def quarantine_bad_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split tickets: valid rows to ``tickets_clean``, rejected rows with reasons to ``tickets_quarantine``."""
+    split = quality.quarantine_tickets(_m(spark, tables_dir)).checkpoint()
+    catalog.save_table(split.where(F.col("reason").isNull()).drop("reason"), REPORT_DATABASE, "tickets_clean")
+    catalog.save_table(split.where(F.col("reason").isNotNull()), REPORT_DATABASE, "tickets_quarantine")
+    return split.select("ticket_id", "reason")
+
+
+def quarantine_bad_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split feedback: valid rows to ``feedback_clean``, rejected rows with reasons to ``feedback_quarantine``."""
+    split = quality.quarantine_feedback(_m(spark, tables_dir)).checkpoint()
+    catalog.save_table(split.where(F.col("reason").isNull()).drop("reason"), REPORT_DATABASE, "feedback_clean")
+    catalog.save_table(split.where(F.col("reason").isNotNull()), REPORT_DATABASE, "feedback_quarantine")
+    return split.select("feedback_id", "reason")
+
+
+# Row counts the original loader expects.
+EXPECTED_ROWS = {"customers": 500, "products": 20, "support_engineers": 50, "tickets": 100_000,
+                 "customer_feedback": 25_000}
+
+
+def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_row_counts(_m(spark, tables_dir).by_name(), EXPECTED_ROWS)
+
+
+def deduplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and drop whole-row repeats of the three fact tables, writing each deduplicated table."""
+    m = _m(spark, tables_dir)
+    facts = {"tickets": m.tickets, "customer_feedback": m.feedback, "ticket_updates": m.updates}
+    for name, df in facts.items():
+        catalog.save_table(df.distinct(), REPORT_DATABASE, f"{name}_distinct")
+    return quality.dedup_counts(facts)
+
+
+def clean_ticket_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardise category spellings and write ``tickets_cleaned`` with all other columns unchanged."""
+    cleaned = quality.clean_ticket_categories(_m(spark, tables_dir).tickets).checkpoint()
+    catalog.save_table(cleaned.drop("changed"), REPORT_DATABASE, "tickets_cleaned")
+    return cleaned.select("ticket_id", "priority", "status", "root_cause", "changed")
+
+
+def check_resolved_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_resolved_dates(_m(spark, tables_dir).tickets)
+
+
+# Change feed and incremental loads
+def upsert_ticket_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into ``tickets_current``; unknown-ticket events go to ``ticket_updates_quarantine``."""
+    m = _m(spark, tables_dir)
+    merged = changefeed.merge_updates_into_tickets(m.tickets, m.updates).checkpoint()
+    catalog.save_table(changefeed.unknown_ticket_updates(m.tickets, m.updates), REPORT_DATABASE,
+                       "ticket_updates_quarantine")
+    return catalog.save_table(merged, REPORT_DATABASE, "tickets_current")
+
+
+def append_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append tickets twice into a fresh, empty target (the second run stands for a restart)."""
+    m = _m(spark, tables_dir)
+    target = f"tickets_appended_{uuid.uuid4().hex[:12]}"
+    catalog.create_support_schema(spark, REPORT_DATABASE, {target: m.tickets.schema})
+    for _ in range(2):
+        incremental.append_new_rows(m.tickets, REPORT_DATABASE, target, "ticket_id")
+    return spark.table(f"{REPORT_DATABASE}.{target}")
+
+
+def export_tables_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the five tables to the database named by ``ticketscope.jdbc.url`` (an embedded one if unset)."""
+    url, props = _jdbc_target(spark)
+    return database.export_support_tables(_m(spark, tables_dir), url, props, batch_size=1000)
+
+
+def read_tables_from_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tickets in the configured database and read them back in parallel ticket_id ranges."""
+    url, props = _jdbc_target(spark)
+    return database.read_back_tickets(_m(spark, tables_dir), url, props)
+
+
+def _jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    url = spark.conf.get("ticketscope.jdbc.url", None)
+    if url:
+        props = {k[len("ticketscope.jdbc."):]: v for k, v in spark.conf.getAll.items()
+                 if k.startswith("ticketscope.jdbc.") and k != "ticketscope.jdbc.url"}
+        return url, props
+    # No database configured: an in-memory database private to this JVM.
+    return (f"jdbc:derby:memory:ticketscope_{uuid.uuid4().hex[:12]};create=true",
+            {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+
+
+def archive_tickets_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.job_folder(spark, "tickets_by_month")
+    return files.archive_tickets_by_month(_m(spark, tables_dir).tickets, path)
+
+
+def publish_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every report and dashboard dataset on one snapshot and write each as a table."""
+    return publish.publish_report_tables(_m(spark, tables_dir), REPORT_DATABASE)
+
+
+# Streaming
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = storage.job_folder(spark, job)
+    return f"{root}/result", f"{root}/checkpoint"
+
+
+def stream_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_ticket_state")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
+    feeds.start_ticket_state(src, out, chk).awaitTermination()
+    return VersionedTable(out, ["ticket_id"]).read(spark)
+
+
+def stream_dedupe_ticket_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_dedupe_ticket_updates")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
+    feeds.start_dedupe_updates(src, out, chk).awaitTermination()
+    return spark.read.schema(tables.UPDATES).parquet(out)
+
+
+def stream_sla_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_sla_breach_alerts")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
+    feeds.start_sla_breach_alerts(src, _m(spark, tables_dir).tickets, out, chk).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_hourly_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_hourly_status_changes")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
+    feeds.start_hourly_status_changes(src, out, chk).awaitTermination()
+    return VersionedTable(out, []).read(spark)
+
+
+def stream_closures_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_closures_with_watermark")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
+    feeds.start_closures_with_watermark(src, out, chk).awaitTermination()
+    return VersionedTable(out, []).read(spark)
+
+
+def stream_live_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_live_kpi_cards")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "tickets"), tables.TICKETS)
+    feeds.start_live_kpi_cards(src, out, chk).awaitTermination()
+    return VersionedTable(out, []).read(spark)
+
+
+def stream_daily_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, chk = _stream_folders(spark, "stream_daily_ticket_counts")
+    src = feeds.read_stream(spark, tables.table_path(tables_dir, "tickets"), tables.TICKETS)
+    feeds.start_daily_ticket_counts(src, out, chk).awaitTermination()
+    return VersionedTable(out, []).read(spark)

@@ -17,18 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketscope.sources.storage import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_number", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """``df`` with ``out`` = start, start + 1, ... following ``order``, with no gaps or repeats."""
+    checkpoint_root(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_mid"), 33).alias("_part"),
-        F.bitwise_and(F.col("_mid"), F.lit(_LOW_BITS)).alias("_pos"),
+        F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"),
     ).drop("_mid")
     # Cut the lineage so the two uses below see the same partitioning and positions.
     tagged = tagged.checkpoint(eager=True)

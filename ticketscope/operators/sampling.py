@@ -46,9 +46,9 @@ def sample_exact(df: DataFrame, key: str, rows: int, seed: int, out: str | None
     if available < rows:
         raise NotEnoughRows(f"asked for {rows} rows of {key} but only {available} exist")
     drawn = candidates.withColumn("_draw", integer_draw(seed, "sample", key))
-    numbered = number_rows(drawn, [F.col("_draw").asc(), F.col(key).asc()], out="_pos")
-    kept = numbered.where(F.col("_pos") <= rows)
-    cols = [key] + ([F.col("_pos").alias(out)] if out else [])
+    numbered = number_rows(drawn, [F.col("_draw").asc(), F.col(key).asc()], out="_draw_rank")
+    kept = numbered.where(F.col("_draw_rank") <= rows)
+    cols = [key] + ([F.col("_draw_rank").alias(out)] if out else [])
     return kept.select(*cols)
 
 

@@ -1,8 +1,9 @@
 """Where jobs keep intermediate and output data.
 
 Lineage is cut, and streaming progress is kept, under the shared folder the
-cluster names in ``spark.checkpoint.dir``; jobs never fall back to a
-machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``.  When a session names none, jobs use
+``<spark.sql.warehouse.dir>/_checkpoints``, beside the catalog's own tables,
+never a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -12,16 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class MissingCheckpointDir(RuntimeError):
-    """Raised when a job needs shared storage and the session names none."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, also registered with the SparkContext."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise MissingCheckpointDir("set spark.checkpoint.dir to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
