@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import CLOSED, add_whole_days_of_hours
 
-_LATEST = F.max(F.struct("changed_at", "update_id", "status", "engineer_id", "resolution_hours"))
+
+def _latest_event():
+    """The event with the greatest (changed_at, update_id), as a struct."""
+    return F.max(F.struct("changed_at", "update_id", "status", "engineer_id", "resolution_hours"))
 
 
 def current_ticket_state(updates: DataFrame) -> DataFrame:
     """Per ticket: status, engineer and hours of its latest event, when it happened, and distinct events."""
     g = updates.groupBy("ticket_id").agg(
-        _LATEST.alias("_last"),
+        _latest_event().alias("_last"),
         F.count_distinct("update_id").alias("event_count"),
     )
     return g.select(
@@ -53,7 +56,7 @@ def ticket_reassignments(updates: DataFrame) -> DataFrame:
 
 def latest_update_per_ticket(updates: DataFrame) -> DataFrame:
     """The latest event of each ticket: status, engineer and hours."""
-    g = updates.groupBy("ticket_id").agg(_LATEST.alias("_u"))
+    g = updates.groupBy("ticket_id").agg(_latest_event().alias("_u"))
     return g.select(
         "ticket_id",
         F.col("_u.status").alias("_u_status"),
