@@ -28,9 +28,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder or file with a declared schema, failing on any malformed row.
 
     LF and CRLF line ends both work, and no carriage return is left on the last column.
+    An unquoted empty field is NULL and a quoted one (``""``) is the empty string:
+    the NULL marker is set to a character that never occurs, so the two stay apart.
     """
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("nullValue", "\u0000")
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
