@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ticketscope.functions.measures import month_of
 from ticketscope.operators import changefeed
 from ticketscope.plans import dashboard, kpi
 from ticketscope.sources import tables
@@ -55,7 +54,7 @@ def _run_in_two_halves(spark, df, scratch, start, schema):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_stream_ticket_state_equals_batch_state(spark, odd, scratch_dir):
@@ -112,4 +111,3 @@ def test_stream_ticket_figures_equal_batch_figures(spark, odd, scratch_dir):
         F.count(F.when((F.col("priority") == "Critical") & (F.col("status") == "Closed"), 1)).alias("critical_closed"))
     cols = ["created_date", "priority", "ticket_count", "critical_closed"]
     assert _rows(got, cols) == _rows(want, cols)
-    assert month_of() is not None

@@ -3,10 +3,15 @@
 Each ``start_*`` function takes a streaming DataFrame and storage folders and
 returns the running query; progress (offsets and operator state) lives in the
 checkpoint folder, so a query restarted on the same folders resumes where it
-stopped without losing or repeating events.  Redelivered events are dropped
-with streaming de-duplication on (update_id, changed_at): including the event
-time lets the watermark expire old ids, so the de-duplication state stays
-bounded.  ``LATE_EVENT_BOUND`` covers the feed's latest arrivals (72 hours).
+stopped without losing or repeating events.
+
+Redelivered events are dropped with streaming de-duplication on update_id.  By
+default no event is ever dropped for being late, so the de-duplication state
+holds every id seen (use the RocksDB state store for large feeds).  Passing
+``late_bound`` (for example ``"74 hours"``, above the feed's 72-hour worst
+case) instead de-duplicates on (update_id, changed_at) under a watermark, which
+lets Spark expire old ids and keeps the state bounded, at the price of
+dropping events that arrive later than the bound.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql.types import StructType
 from ticketscope.functions.measures import CLOSED, breached_sla, count_when, is_closed, met_sla, percentage
 from ticketscope.streaming.sinks import VersionedTable
 
+# Bound that covers the feed's latest arrivals (72 hours), for callers who opt into bounded state.
 LATE_EVENT_BOUND = "74 hours"
 
 
@@ -33,8 +39,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_tr
     return reader.parquet(path)
 
 
-def _distinct_events(updates: DataFrame) -> DataFrame:
-    return updates.withWatermark("changed_at", LATE_EVENT_BOUND).dropDuplicates(["update_id", "changed_at"])
+def _distinct_events(updates: DataFrame, late_bound: str | None = None) -> DataFrame:
+    if late_bound is None:
+        return updates.dropDuplicates(["update_id"])
+    return updates.withWatermark("changed_at", late_bound).dropDuplicates(["update_id", "changed_at"])
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -44,9 +52,9 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def start_ticket_state(updates: DataFrame, state_root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
     """Latest status, engineer and hours per ticket, upserted into a state table after each micro-batch."""
-    per_ticket = _distinct_events(updates).groupBy("ticket_id").agg(
+    per_ticket = _distinct_events(updates, late_bound).groupBy("ticket_id").agg(
         F.max(F.struct("changed_at", "update_id", "status", "engineer_id", "resolution_hours")).alias("_last"),
         F.count(F.lit(1)).alias("event_count"),
     ).select(
@@ -62,17 +70,18 @@ def start_ticket_state(updates: DataFrame, state_root: str, checkpoint: str,
     return _run(writer, checkpoint, available_now)
 
 
-def start_dedupe_updates(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dedupe_updates(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                         late_bound: str | None = None) -> StreamingQuery:
     """Each change event once, appended to a Parquet folder (the file sink commits exactly once per batch)."""
-    writer = _distinct_events(updates).writeStream.outputMode("append").format("parquet").option("path", output)
+    writer = _distinct_events(updates, late_bound).writeStream.outputMode("append").format("parquet").option("path", output)
     return _run(writer, checkpoint, available_now)
 
 
 def start_sla_breach_alerts(updates: DataFrame, tickets: DataFrame, output: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
     """One alert per distinct closing event whose hours exceed the ticket's SLA, appended to a Parquet folder."""
     closing = updates.where((F.col("status") == CLOSED) & F.col("resolution_hours").isNotNull())
-    events = _distinct_events(closing).select("update_id", "ticket_id", "resolution_hours", "changed_at")
+    events = _distinct_events(closing, late_bound).select("update_id", "ticket_id", "resolution_hours", "changed_at")
     known = tickets.where(F.col("sla_hours").isNotNull()).select(
         "ticket_id", "customer_id", "priority", "sla_hours").dropDuplicates(["ticket_id"])
     alerts = events.join(known, "ticket_id", "inner").where(F.col("resolution_hours") > F.col("sla_hours")).select(
@@ -89,9 +98,13 @@ def _hourly(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start_hourly_status_changes(updates: DataFrame, state_root: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Distinct events per hour of event time and status; late events up to the bound still count."""
-    counts = _hourly(_distinct_events(updates), ["status"])
+                                available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
+    """Distinct events per hour of event time and status; late events still count (up to ``late_bound`` if set).
+
+    Without a bound the window state grows with the number of hours and
+    statuses seen, which the calendar keeps small.
+    """
+    counts = _hourly(_distinct_events(updates, late_bound), ["status"])
     table = VersionedTable(state_root, ["window_start", "status"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
     return _run(writer, checkpoint, available_now)
