@@ -143,6 +143,10 @@ def engineer_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.engineer_monthly_scorecard(_m(spark, tables_dir))
 
 
+def monthly_resolution_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_resolution_hours(_m(spark, tables_dir))
+
+
 def feedback_response_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.feedback_response_rate(_m(spark, tables_dir))
 

@@ -54,6 +54,10 @@ REPORTS: dict[str, Report] = {
     "dashboard_executive_cards": dashboard.dashboard_executive_cards,
     "dashboard_executive_charts": dashboard.dashboard_executive_charts,
     "monthly_trend_by_priority": trends.monthly_trend_by_priority,
+    "monthly_sla_compliance": trends.monthly_sla_compliance,
+    "monthly_resolution_hours": trends.monthly_resolution_hours,
+    "monthly_csat": trends.monthly_csat,
+    "root_cause_mom_growth": root_cause.root_cause_mom_growth,
     "dashboard_customers": dashboard.dashboard_customers,
     "dashboard_engineers": dashboard.dashboard_engineers,
     "dashboard_incidents": dashboard.dashboard_incidents,

@@ -159,3 +159,17 @@ def feedback_response_rate(m: SupportTables) -> DataFrame:
     )
     return g.withColumn("response_rate_pct", percentage("rated_tickets", "closed_tickets")).orderBy(
         F.col("month").asc_nulls_first())
+
+
+def monthly_resolution_hours(m: SupportTables) -> DataFrame:
+    """Closed tickets and their mean, fastest and slowest resolution hours per creation month and priority.
+
+    The resolution-time trend line: how long each priority took to close, month by month.
+    """
+    closed = m.tickets.where(is_closed())
+    return closed.groupBy(month_of().alias("month"), "priority").agg(
+        F.count(F.lit(1)).alias("closed_tickets"),
+        exact_ratio(F.sum("resolution_hours"), F.count("resolution_hours"), 1).alias("avg_resolution_hrs"),
+        F.min("resolution_hours").alias("fastest_hours"),
+        F.max("resolution_hours").alias("slowest_hours"),
+    ).orderBy(F.col("month").asc_nulls_first(), priority_position(), *asc_nulls_first("priority"))
