@@ -23,7 +23,8 @@ from ticketscope.functions.measures import (
     month_of,
     percentage,
 )
-from ticketscope.plans import root_cause, segments, trends
+from ticketscope.operators.rollup import partial_sums, resum, with_feedback_fanout
+from ticketscope.plans import root_cause, trends
 from ticketscope.sources.tables import SupportTables
 
 LONG_COLUMNS = ["visual", "category", "series", "value"]
@@ -45,11 +46,17 @@ def dashboard_executive_cards(m: SupportTables) -> DataFrame:
                           avg_csat.alias("avg_csat"), "sla_breaches")
 
 
-def _long(df: DataFrame, visual: str, category: str | F.Column, series: Sequence[str]) -> DataFrame:
+def _long(df: DataFrame, visual: str | dict[str, str], category: str | F.Column, series: Sequence[str]) -> DataFrame:
+    """One report as long rows.  ``visual`` is a name, or a map from series to visual when one
+    report feeds several charts, so the report is computed and unpivoted once."""
     cat = F.col(category) if isinstance(category, str) else category
     wide = df.select(cat.cast("string").alias("category"), *[F.col(s).cast("double").alias(s) for s in series])
     longer = wide.unpivot(["category"], list(series), "series", "value")
-    return longer.select(F.lit(visual).alias("visual"), "category", "series", "value")
+    if isinstance(visual, str):
+        name = F.lit(visual)
+    else:
+        name = F.element_at(F.create_map(*[F.lit(x) for kv in visual.items() for x in kv]), F.col("series"))
+    return longer.select(name.alias("visual"), "category", "series", "value")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -75,33 +82,97 @@ def dashboard_executive_charts(m: SupportTables) -> DataFrame:
     ])
 
 
+def _customer_page_sums(m: SupportTables) -> DataFrame:
+    """Per customer, every sum the customer page needs, from one scan of tickets and feedback.
+
+    ``t_`` sums count ticket rows once (top customers), ``w_`` sums weight each
+    row by its feedback fan-out (industry figures) and ``c_`` sums do the same
+    for Closed rows only (plan figures).
+    """
+    fan = with_feedback_fanout(m.tickets, m.feedback)
+    w, hours, closed = F.col("w"), F.col("resolution_hours"), is_closed()
+    has_hours = hours.isNotNull()
+    zero = F.lit(0)
+    return fan.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("t_rows"),
+        F.sum(F.when(F.col("status") == "Open", 1).otherwise(zero)).alias("t_open"),
+        F.sum(hours).alias("t_hours_sum"),
+        F.count(hours).alias("t_hours_n"),
+        F.sum(w).alias("w_rows"),
+        F.sum(hours * w).alias("w_hours_sum"),
+        F.sum(F.when(has_hours, w).otherwise(zero)).alias("w_hours_n"),
+        F.sum("fb_rating_sum").alias("w_rating_sum"),
+        F.sum("fb_rating_n").alias("w_rating_n"),
+        F.sum(F.when(closed, w).otherwise(zero)).alias("c_rows"),
+        F.sum(F.when(closed, hours * w)).alias("c_hours_sum"),
+        F.sum(F.when(closed & has_hours, w).otherwise(zero)).alias("c_hours_n"),
+        F.sum(F.when(closed & met_sla(), w).otherwise(zero)).alias("c_met"),
+        F.sum(F.when(closed, F.col("fb_rating_sum"))).alias("c_rating_sum"),
+        F.sum(F.when(closed, F.col("fb_rating_n"))).alias("c_rating_n"),
+    )
+
+
 def dashboard_customers(m: SupportTables, plans: Sequence[str] | None = None) -> DataFrame:
-    """Customer page: top ten customers, industry breakdown, compliance by plan and CSAT by industry."""
+    """Customer page: top ten customers, industry breakdown, compliance by plan and CSAT by industry.
+
+    All four visuals come from one per-customer aggregate, which Spark computes
+    once and reuses for each visual.
+    """
     customers = m.customers if plans is None else m.customers.where(F.col("subscription_plan").isin(*plans))
-    sliced = m.replace(customers=customers)
-    top = segments.top_customers(sliced, limit=10)
-    industry = segments.volume_by_industry(sliced)
-    plan = segments.service_by_plan(sliced)
+    dims = customers.select("customer_id", "customer_name", "industry", "subscription_plan")
+    per_customer = _customer_page_sums(m).join(dims, "customer_id", "inner")
+    keys = ["customer_name", "industry", "subscription_plan"]
+    top = per_customer.groupBy(*keys).agg(
+        F.sum("t_rows").alias("total_tickets"), F.sum("t_open").alias("open_tickets"),
+        exact_ratio(F.sum("t_hours_sum"), F.sum("t_hours_n"), 1).alias("avg_resolution_hrs"),
+    ).orderBy(F.col("total_tickets").desc(), *[F.col(k).asc_nulls_first() for k in keys]).limit(10)
+    industry = per_customer.groupBy("industry").agg(
+        F.sum("w_rows").alias("total_tickets"),
+        exact_ratio(F.sum("w_hours_sum"), F.sum("w_hours_n"), 1).alias("avg_resolution_hrs"),
+        exact_ratio(F.sum("w_rating_sum"), F.sum("w_rating_n"), 2).alias("avg_csat"),
+    )
+    plan = per_customer.where(F.col("c_rows") > 0).groupBy("subscription_plan").agg(
+        F.sum("c_rows").alias("total_tickets"),
+        percentage(F.sum("c_met"), F.sum("c_rows")).alias("sla_compliance_pct"),
+    )
+    industry_visuals = {"total_tickets": "industry_breakdown", "avg_resolution_hrs": "industry_breakdown",
+                        "avg_csat": "csat_by_industry"}
     return _union([
         _long(top, "top_customers", "customer_name", ["total_tickets", "open_tickets", "avg_resolution_hrs"]),
-        _long(industry, "industry_breakdown", "industry", ["total_tickets", "avg_resolution_hrs"]),
+        _long(industry, industry_visuals, "industry", ["total_tickets", "avg_resolution_hrs", "avg_csat"]),
         _long(plan, "sla_compliance_by_plan", "subscription_plan", ["sla_compliance_pct", "total_tickets"]),
-        _long(industry, "csat_by_industry", "industry", ["avg_csat"]),
     ])
 
 
 def dashboard_engineers(m: SupportTables, teams: Sequence[str] | None = None) -> DataFrame:
-    """Engineer page: top fifteen engineers, team comparison, hours by team and CSAT by team."""
+    """Engineer page: top fifteen engineers, team comparison, hours by team and CSAT by team.
+
+    Both the engineer and the team visuals come from one per-engineer aggregate of
+    Closed tickets with feedback fan-out.
+    """
     engineers = m.engineers if teams is None else m.engineers.where(F.col("team").isin(*teams))
-    sliced = m.replace(engineers=engineers)
-    top = segments.engineer_performance(sliced, limit=15)
-    teams_df = segments.team_performance(sliced)
+    names = ["rows", "hours_sum", "hours_n", "met_rows", "rating_sum", "rating_n"]
+    fan = with_feedback_fanout(m.tickets.where(is_closed()), m.feedback)
+    per_engineer = partial_sums(fan, ["engineer_id"], names, weight="w").join(
+        engineers.select("engineer_id", "engineer_name", "team"), "engineer_id", "inner")
+
+    def measures(keys: list[str], count_name: str) -> DataFrame:
+        g = resum(per_engineer, keys, names)
+        return g.select(*keys, F.col("rows").alias(count_name),
+                        exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
+                        percentage("met_rows", "rows").alias("sla_compliance_pct"),
+                        exact_ratio("rating_sum", "rating_n", 2).alias("avg_csat"))
+
+    top = measures(["engineer_name", "team"], "tickets_resolved").orderBy(
+        F.col("tickets_resolved").desc(), F.col("engineer_name").asc_nulls_first(),
+        F.col("team").asc_nulls_first()).limit(15)
+    teams_df = measures(["team"], "total_tickets")
+    team_visuals = {"total_tickets": "team_comparison", "sla_compliance_pct": "team_comparison",
+                    "avg_resolution_hrs": "resolution_hours_by_team", "avg_csat": "csat_by_team"}
     return _union([
         _long(top, "top_engineers", "engineer_name",
               ["tickets_resolved", "avg_resolution_hrs", "sla_compliance_pct", "avg_csat"]),
-        _long(teams_df, "team_comparison", "team", ["total_tickets", "sla_compliance_pct"]),
-        _long(teams_df, "resolution_hours_by_team", "team", ["avg_resolution_hrs"]),
-        _long(teams_df, "csat_by_team", "team", ["avg_csat"]),
+        _long(teams_df, team_visuals, "team", ["total_tickets", "sla_compliance_pct", "avg_resolution_hrs", "avg_csat"]),
     ])
 
 

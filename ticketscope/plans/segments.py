@@ -19,7 +19,13 @@ from ticketscope.functions.measures import (
     percentage,
 )
 from ticketscope.operators.ranking import asc_nulls_first, top_k
-from ticketscope.operators.rollup import partial_sums, rated_tickets, resum, with_feedback_fanout
+from ticketscope.operators.rollup import (
+    feedback_per_ticket,
+    partial_sums,
+    rated_tickets,
+    resum,
+    with_feedback_fanout,
+)
 from ticketscope.sources.tables import SupportTables
 
 CUSTOMER_GROUP = ["customer_name", "industry", "subscription_plan"]
@@ -162,11 +168,13 @@ def at_risk_customers(m: SupportTables, below: float = 3.0, limit: int | None =
 
 
 def _account_health(m: SupportTables) -> DataFrame:
-    ticket_stats = partial_sums(m.tickets, ["customer_id"], ["rows", "unresolved_rows", "met_rows"])
-    rated = rated_tickets(m.tickets.select("ticket_id", "customer_id"), m.feedback)
-    rating_stats = partial_sums(rated, ["customer_id"], ["rating_sum", "rating_n"])
+    # One scan of tickets: each ticket row carries its feedback totals, so ticket counts and
+    # rating sums come out of the same per-customer partial aggregate.
+    names = ["rows", "unresolved_rows", "met_rows", "fb_rows", "rating_sum", "rating_n"]
+    tickets = m.tickets.select("ticket_id", "customer_id", "status", "sla_hours", "resolution_hours")
+    stats = partial_sums(tickets.join(feedback_per_ticket(m.feedback), "ticket_id", "left"), ["customer_id"], names)
     dims = m.customers.select("customer_id", "customer_name", "subscription_plan")
-    joined = ticket_stats.join(rating_stats, "customer_id", "inner").join(dims, "customer_id", "inner")
+    joined = stats.where(F.col("fb_rows") > 0).join(dims, "customer_id", "inner")
     csat = F.col("avg_csat")
     compliance = F.col("sla_compliance_pct")
     return (
