@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import uuid
 
@@ -74,6 +76,30 @@ def test_load_replaces_and_keeps_rows_unchanged(spark, odd):
             ("products", "release_version", "string", 3)}
 
 
+def test_bucketed_load_joins_feedback_without_shuffling_tickets(spark, odd):
+    from ticketscope.plans import segments
+    from ticketscope.sources.tables import tables_from_catalog
+
+    db = f"bucketed_{uuid.uuid4().hex[:8]}"
+    catalog.load_support_tables(odd, db, buckets=8)
+    stored = tables_from_catalog(spark, db)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = segments.volume_by_industry(stored)
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            report.explain()
+        plan = text.getvalue()
+        assert "Bucketed: true" in plan
+        assert "hashpartitioning(ticket_id" not in plan
+        deduped = odd.replace(tickets=odd.tickets.distinct(), feedback=odd.feedback.distinct())
+        assert sorted(map(tuple, report.collect()), key=repr) == \
+            sorted(map(tuple, segments.volume_by_industry(deduped).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_strict_load_raises_before_writing(spark, odd):
     db = f"strict_{uuid.uuid4().hex[:8]}"
     with pytest.raises(quality.ValidationError):

@@ -337,7 +337,9 @@ LOAD_DATABASE = "support_analytics"
 
 
 def load_support_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.load_support_tables(_m(spark, tables_dir), LOAD_DATABASE)
+    """Load into ``support_analytics``, ticket-keyed tables bucketed on ticket_id like the shuffles."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return catalog.load_support_tables(_m(spark, tables_dir), LOAD_DATABASE, buckets=buckets)
 
 
 def read_dimension_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ Tables are created as Parquet tables at an explicit location, so a catalog that
 forgets them (a new session with an in-memory catalog) can re-attach to the
 same files, and re-running a load replaces the data instead of failing or
 appending.
+
+The three tables keyed by ticket (tickets, feedback, change feed) can be
+bucketed on ticket_id.  Reports read from such a database join feedback to
+tickets bucket by bucket: neither side is shuffled for the fan-out join, only
+the small per-customer or per-engineer partial sums are.
 """
 
 from __future__ import annotations
@@ -35,29 +40,38 @@ def database_location(spark: SparkSession, database: str) -> str:
     return f"{warehouse}/{database}.db"
 
 
+# Tables that carry ticket_id and are joined on it.
+TICKET_KEYED = ("tickets", "customer_feedback", "ticket_updates")
+
+
 def create_table_if_absent(spark: SparkSession, database: str, name: str, schema: T.StructType,
-                           location: str, partitioned_by: list[str] | None = None) -> None:
+                           location: str, partitioned_by: list[str] | None = None,
+                           bucket_by: str | None = None, buckets: int | None = None) -> None:
     """Create one Parquet table at ``location`` unless the catalog already has it."""
     full = f"{_quote(database)}.{_quote(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
         return
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     partition = f" PARTITIONED BY ({', '.join(_quote(c) for c in partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet{partition} "
+    clustering = f" CLUSTERED BY ({_quote(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by and buckets else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet{partition}{clustering} "
               f"LOCATION '{location}/{name}'")
 
 
 def create_support_schema(spark: SparkSession, database: str,
                           schemas: Mapping[str, T.StructType] = SCHEMAS,
-                          location: str | None = None) -> DataFrame:
+                          location: str | None = None, buckets: int | None = None) -> DataFrame:
     """Create the database and the support tables if absent; list their columns.
 
-    Existing tables and their rows are left untouched, so running it twice is harmless.
+    Existing tables and their rows are left untouched, so running it twice is
+    harmless.  With ``buckets``, the ticket-keyed tables are bucketed on ticket_id.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     root = location or database_location(spark, database)
     for name, schema in schemas.items():
-        create_table_if_absent(spark, database, name, schema, root)
+        keyed = name in TICKET_KEYED and "ticket_id" in schema.fieldNames()
+        create_table_if_absent(spark, database, name, schema, root,
+                               bucket_by="ticket_id" if keyed else None, buckets=buckets if keyed else None)
     present = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     missing = [n for n in schemas if n not in present]
     if missing:
@@ -94,19 +108,20 @@ def save_table(df: DataFrame, database: str, name: str, location: str | None = N
 
 
 def load_support_tables(raw: SupportTables, database: str, strict: bool = False,
-                        location: str | None = None) -> DataFrame:
+                        location: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load the six raw tables into ``database`` without whole-row repeats and report counts.
 
     Rows are stored exactly as read (no trimming or correcting), so the stored
     count is the number of distinct rows.  A strict load validates the raw
     tables first and raises before writing anything.  After writing, the stored
     tables are validated and the report is kept as ``<database>.validation_report``.
+    ``buckets`` buckets the ticket-keyed tables on ticket_id (see the module notes).
     """
     spark = raw.tickets.sparkSession
     frames = raw.by_name()
     if strict:
         quality.assert_valid(quality.validate_support_tables(raw))
-    create_support_schema(spark, database, {n: df.schema for n, df in frames.items()}, location)
+    create_support_schema(spark, database, {n: df.schema for n, df in frames.items()}, location, buckets)
     for name, df in frames.items():
         replace_table_rows(df.distinct(), database, name)
     stored = tables_from_catalog(spark, database)
