@@ -70,9 +70,12 @@ def merge_updates_into_tickets(tickets: DataFrame, updates: DataFrame) -> DataFr
 
     Deterministic in its inputs, so re-running after a stop yields the same table.
     Updates for unknown tickets are ignored here (see ``unknown_ticket_updates``).
+    Repeated ticket rows are copies, so keeping one row per ticket_id partitions the
+    tickets by ticket_id, the same partitioning the join with the latest updates needs;
+    redelivered events need no removal, as the latest-event maximum ignores copies.
     """
-    t = tickets.distinct()
-    joined = t.join(latest_update_per_ticket(updates.distinct()), "ticket_id", "left")
+    t = tickets.dropDuplicates(["ticket_id"])
+    joined = t.join(latest_update_per_ticket(updates), "ticket_id", "left")
     has_update = F.col("_u_status").isNotNull()
     status = F.when(has_update, F.col("_u_status")).otherwise(F.col("status"))
     engineer = F.when(has_update, F.coalesce(F.col("_u_engineer_id"), F.col("engineer_id"))).otherwise(

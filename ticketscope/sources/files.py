@@ -52,8 +52,8 @@ def archive_tickets_by_month(tickets: DataFrame, path: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # One writer per month partition instead of one small file per task and month.
-        staged.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+        # Each task writes the months it holds; no month is funnelled through a single task.
+        staged.write.mode("overwrite").partitionBy("month").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     stored = spark.read.option("basePath", path).parquet(path)
