@@ -230,6 +230,10 @@ def open_ticket_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.open_ticket_aging(_m(spark, tables_dir), AGING_AS_OF)
 
 
+def backlog_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.backlog_by_team(_m(spark, tables_dir), AGING_AS_OF)
+
+
 def daily_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.daily_open_backlog(_m(spark, tables_dir))
 

@@ -54,16 +54,44 @@ def open_ticket_aging(m: SupportTables, as_of: dt.date | str) -> DataFrame:
     """Unresolved tickets by priority and age band at ``as_of``, with the oldest creation date."""
     ref = F.lit(as_of).cast("date")
     t = m.tickets.where(is_unresolved() & (F.col("created_date") <= ref))
-    age = F.datediff(ref, F.col("created_date"))
-    band = F.lit(OLDEST_BAND)
-    for upper, label in reversed(AGE_BANDS):
-        band = F.when(age <= upper, label).otherwise(band)
+    band = _age_band(F.datediff(ref, F.col("created_date")))
     return t.groupBy("priority", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("open_tickets"),
         F.min("created_date").alias("oldest_created"),
     ).orderBy(F.col("priority").asc_nulls_first(), "age_band")
 
 
+def _age_band(age: F.Column) -> F.Column:
+    band = F.lit(OLDEST_BAND)
+    for upper, label in reversed(AGE_BANDS):
+        band = F.when(age <= upper, label).otherwise(band)
+    return band
+
+
+def backlog_by_team(m: SupportTables, as_of: dt.date | str) -> DataFrame:
+    """Unresolved tickets per support team and age band at ``as_of``, for staffing.
+
+    Tickets whose engineer is unassigned or not on the roster fall in the NULL
+    team.  Counts are taken per engineer first, so the roster join sees one row
+    per engineer and band.
+    """
+    ref = F.lit(as_of).cast("date")
+    t = m.tickets.where(is_unresolved() & (F.col("created_date") <= ref))
+    band = _age_band(F.datediff(ref, F.col("created_date"))).alias("age_band")
+    per_engineer = t.groupBy("engineer_id", band).agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_when(F.col("priority") == "Critical").alias("_critical"),
+        F.min("created_date").alias("_oldest"),
+    )
+    roster = m.engineers.select("engineer_id", "team")
+    joined = per_engineer.join(roster, "engineer_id", "left")
+    return joined.groupBy("team", "age_band").agg(
+        F.sum("_n").alias("open_tickets"),
+        F.sum("_critical").alias("critical_open"),
+        F.min("_oldest").alias("oldest_created"),
+    ).orderBy(F.col("team").asc_nulls_first(), "age_band")
+
+
 def engineer_open_workload(m: SupportTables) -> DataFrame:
     """Distinct unresolved tickets held by each engineer of the roster (zeros for idle engineers)."""
     held = m.tickets.where(is_unresolved() & F.col("engineer_id").isNotNull()).select(

@@ -19,7 +19,8 @@ from ticketscope.sources.tables import SupportTables
 
 Report = Callable[[SupportTables], DataFrame]
 
-# Every report and dashboard dataset with its default parameters, by published table name.
+# The core reports and the six dashboard datasets with their default parameters, by published
+# table name; the two parameterised reports are added per priority and per team.
 REPORTS: dict[str, Report] = {
     "total_tickets": kpi.total_tickets,
     "tickets_by_status": kpi.tickets_by_status,
@@ -54,10 +55,6 @@ REPORTS: dict[str, Report] = {
     "dashboard_executive_cards": dashboard.dashboard_executive_cards,
     "dashboard_executive_charts": dashboard.dashboard_executive_charts,
     "monthly_trend_by_priority": trends.monthly_trend_by_priority,
-    "monthly_sla_compliance": trends.monthly_sla_compliance,
-    "monthly_resolution_hours": trends.monthly_resolution_hours,
-    "monthly_csat": trends.monthly_csat,
-    "root_cause_mom_growth": root_cause.root_cause_mom_growth,
     "dashboard_customers": dashboard.dashboard_customers,
     "dashboard_engineers": dashboard.dashboard_engineers,
     "dashboard_incidents": dashboard.dashboard_incidents,
