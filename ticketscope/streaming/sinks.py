@@ -13,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 _LATEST = T.StructType([T.StructField("version", T.LongType())])
 
@@ -30,7 +30,7 @@ class VersionedTable:
     def latest_version(self, spark: SparkSession) -> int | None:
         try:
             row = spark.read.schema(_LATEST).parquet(f"{self.root}/_latest").first()
-        except Exception as err:
+        except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
