@@ -133,3 +133,14 @@ def test_resolved_rows_of_pandas_reader_agree(data_root, spark):
     pdf = pd.read_parquet(data_root / "odd" / "products.parquet")
     df = tables.read_table(spark, str(data_root / "odd"), "products")
     assert df.count() == len(pdf)
+
+
+def test_jobs_run_on_loaded_catalog_tables(spark, odd, data_root):
+    from ticketscope import jobs
+
+    db = f"jobs_{uuid.uuid4().hex[:8]}"
+    catalog.load_support_tables(odd, db, buckets=4)
+    from_catalog = jobs.sla_compliance_by_priority(spark, f"catalog:{db}").collect()
+    deduped = odd.replace(tickets=odd.tickets.distinct())
+    from ticketscope.plans import kpi
+    assert from_catalog == kpi.sla_compliance_by_priority(deduped).collect()

@@ -3,6 +3,8 @@
     python -m ticketscope list
     python -m ticketscope run sla_compliance_by_priority --tables /data/support
     python -m ticketscope run top_customers --tables /data/support --output /data/out/top_customers
+    python -m ticketscope run load_support_tables --tables /data/support
+    python -m ticketscope run volume_by_industry --tables catalog:support_analytics
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the available jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet for the six support tables")
+    run.add_argument("--tables", required=True, help="folder holding <table>.parquet for the six support tables, "
+                          "or catalog:<database> for tables stored by load_support_tables")
     run.add_argument("--output", help="write the result as Parquet to this folder instead of printing it")
     run.add_argument("--rows", type=int, default=50, help="rows to print when no output folder is given")
     args = parser.parse_args(argv)

@@ -1,9 +1,11 @@
-"""Job entry points: each reads the support tables from a folder and runs one report.
-
-Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``<table>.parquet`` for the six support tables, and returns the report as a lazy
-DataFrame with the report's default parameters.  The command line
-(``python -m ticketscope``) and the publishing job call these.
+"""Job entry points: each reads the support tables and runs one report or job.
+
+Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` is a
+folder holding ``<table>.parquet`` for the six support tables, or
+``catalog:<database>`` for tables stored by ``load_support_tables`` (whose
+ticket-keyed tables are bucketed on ticket_id, so feedback joins tickets
+without a shuffle).  Each returns a lazy DataFrame built with the job's default
+parameters.  Streaming jobs need a folder, since they read files as they arrive.
 """
 
 from __future__ import annotations
@@ -21,8 +23,13 @@ from ticketscope.streaming import feeds
 from ticketscope.streaming.sinks import VersionedTable
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def _m(spark: SparkSession, tables_dir: str):
     storage.checkpoint_root(spark)
+    if tables_dir.startswith(CATALOG_PREFIX):
+        return tables.tables_from_catalog(spark, tables_dir[len(CATALOG_PREFIX):])
     return read_support_tables(spark, tables_dir)
 
 
