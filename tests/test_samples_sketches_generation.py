@@ -32,6 +32,10 @@ def test_sample_closed_tickets_is_exact_distinct_and_partition_free(odd, tickets
     assert a == b
     c = sorted(r.ticket_id for r in sampling.sample_closed_tickets(odd.tickets, 500, seed=8).collect())
     assert a != c
+    # Brute force: the 500 smallest draws over all distinct Closed tickets.
+    closed_ids = odd.tickets.where(F.col("status") == "Closed").select("ticket_id").distinct()
+    ranked = closed_ids.withColumn("d", sampling.integer_draw(7, "sample", "ticket_id")).orderBy("d", "ticket_id")
+    assert a == sorted(r.ticket_id for r in ranked.limit(500).collect())
     with pytest.raises(sampling.NotEnoughRows):
         sampling.sample_closed_tickets(odd.tickets, len(closed) + 1, seed=7)
 
@@ -111,6 +115,9 @@ def test_generated_tables_follow_the_distributions(spark):
     closed = t[t["status"] == "Closed"]
     assert _share_ok(closed["resolution_hours"] <= closed["sla_hours"], True, 0.7)
     assert (closed["resolution_hours"] <= 3 * closed["sla_hours"]).all()
+    # Mean hours follow 0.95 * SLA + 0.5 at a mean SLA of 27 hours: 26.15.
+    hours = closed["resolution_hours"]
+    assert abs(hours.mean() - 26.15) <= 4 * hours.std() / math.sqrt(len(hours))
     assert t[t["status"] != "Closed"]["resolution_hours"].isna().all()
     days = (pd.to_datetime(closed["resolved_date"]) - pd.to_datetime(closed["created_date"])).dt.days
     assert (days == closed["resolution_hours"] // 24).all()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import is_closed
 from ticketscope.operators.numbering import number_rows
+from ticketscope.sources.storage import checkpoint_root
 
 _SCALE = 1 << 62
 
@@ -37,16 +38,25 @@ class NotEnoughRows(ValueError):
 def sample_exact(df: DataFrame, key: str, rows: int, seed: int, out: str | None = None) -> DataFrame:
     """Exactly ``rows`` distinct values of ``key``, uniformly without replacement.
 
-    Candidates are ordered by a hash draw (ties by key) and numbered with
-    ``number_rows``; the first ``rows`` are kept.  ``out`` optionally names a
-    column holding the 1-based position in the draw order.
+    Candidates are ordered by a hash draw (ties by key) and the first ``rows``
+    are kept.  Draws are uniform, so only candidates whose draw falls below a
+    threshold a little above the ``rows``-th expected draw are numbered; if that
+    pre-filter ever keeps fewer than ``rows`` candidates, all of them are
+    numbered instead.  Either way the result is exactly the ``rows`` smallest
+    draws.  ``out`` optionally names a column holding the 1-based position in
+    the draw order.
     """
+    checkpoint_root(df.sparkSession)
     candidates = df.where(F.col(key).isNotNull()).select(key).distinct()
-    available = candidates.count()
+    drawn = candidates.withColumn("_draw", integer_draw(seed, "sample", key)).checkpoint(eager=True)
+    available = drawn.count()
     if available < rows:
         raise NotEnoughRows(f"asked for {rows} rows of {key} but only {available} exist")
-    drawn = candidates.withColumn("_draw", integer_draw(seed, "sample", key))
-    numbered = number_rows(drawn, [F.col("_draw").asc(), F.col(key).asc()], out="_draw_rank")
+    share = min(1.0, (rows + 6 * (rows ** 0.5) + 100) / max(available, 1))
+    pool = drawn.where(F.col("_draw") < F.lit(int(share * _SCALE))) if share < 1.0 else drawn
+    if share < 1.0 and pool.count() < rows:
+        pool = drawn
+    numbered = number_rows(pool, [F.col("_draw").asc(), F.col(key).asc()], out="_draw_rank")
     kept = numbered.where(F.col("_draw_rank") <= rows)
     cols = [key] + ([F.col("_draw_rank").alias(out)] if out else [])
     return kept.select(*cols)
