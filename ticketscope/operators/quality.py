@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import PRIORITIES, STATUSES, count_when, is_closed
+from ticketscope.sources.storage import checkpoint_root
 from ticketscope.sources.tables import KEYS, SupportTables
 
 # Declared maximum lengths, in characters, of the schema's string columns.
@@ -98,13 +99,28 @@ def assert_valid(report: DataFrame) -> None:
         raise ValidationError(f"support tables violate the schema: {detail}")
 
 
+# Orphan id sets up to this many keys are broadcast to the fact rows; larger ones are joined by
+# shuffle, where adaptive execution splits any skewed key.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
 def _flag_orphans(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    """Add a boolean ``flag``: the row's non-NULL ``column`` is missing from the parent keys.
+
+    The orphan ids are found on distinct values (one partial count per id and
+    task), materialised, and their number checked: a small set is broadcast so
+    the fact rows are never shuffled on a possibly skewed foreign key.
+    """
     orphans = orphan_keys(df, column, parent, parent_key).select(column, F.lit(True).alias(flag))
+    orphans = orphans.checkpoint(eager=True)
+    if orphans.count() <= BROADCAST_KEY_LIMIT:
+        orphans = F.broadcast(orphans)
     return df.join(orphans, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def quarantine_tickets(m: SupportTables) -> DataFrame:
     """Distinct ticket rows with ``reason``: the first failed rule, NULL when the row is valid."""
+    checkpoint_root(m.tickets.sparkSession)
     t = m.tickets.distinct()
     t = _flag_orphans(t, "customer_id", m.customers, "customer_id", "_orphan_customer")
     t = _flag_orphans(t, "product_id", m.products, "product_id", "_orphan_product")
@@ -123,6 +139,7 @@ def quarantine_tickets(m: SupportTables) -> DataFrame:
 
 def quarantine_feedback(m: SupportTables) -> DataFrame:
     """Distinct feedback rows with ``reason``: unknown_ticket, rating_out_of_range or NULL (valid)."""
+    checkpoint_root(m.feedback.sparkSession)
     fb = m.feedback.distinct()
     fb = _flag_orphans(fb, "ticket_id", m.tickets, "ticket_id", "_orphan_ticket")
     lo, hi = RATING_RANGE
