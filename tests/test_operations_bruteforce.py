@@ -195,3 +195,27 @@ def test_feedback_keys_are_consecutive_in_order(spark, data_root):
     ordered = got.sort_values("new_id")
     key = list(zip(ordered["ticket_id"].fillna(-1), ordered["feedback_id"]))
     assert key == sorted(key)
+
+
+def test_reassignments_of_a_ticket_spread_over_many_days(spark):
+    import random
+
+    from ticketscope.sources import tables
+
+    rng = random.Random(11)
+    start = dt.datetime(2024, 3, 1)
+    rows, engineer = [], 1
+    # A made-up hot ticket: 3,000 events over 40 days, engineers switching at random, some at midnight.
+    for i in range(3000):
+        if rng.random() < 0.2:
+            engineer = rng.choice([1, 2, 3, 4])
+        at = start + dt.timedelta(minutes=20 * i) if i % 97 else start + dt.timedelta(days=i // 72)
+        rows.append((i + 1, 7, "In Progress", None if i % 50 == 0 else engineer, None, at, "rest_api"))
+    rows.append((1, 7, "In Progress", rows[0][3], None, rows[0][5], "rest_api"))  # a redelivered copy
+    df = spark.createDataFrame(rows, tables.UPDATES)
+    got = changefeed.ticket_reassignments(df).collect()
+    ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[5], r[0]))
+    engs = [r[3] for r in ordered if r[3] is not None]
+    moves = sum(1 for a, b in zip(engs, engs[1:]) if a != b)
+    assert [(r.ticket_id, r.reassignments, r.distinct_engineers, r.first_engineer_id, r.last_engineer_id)
+            for r in got] == [(7, moves, len(set(engs)), engs[0], engs[-1])]

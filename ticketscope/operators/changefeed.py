@@ -36,18 +36,33 @@ def current_ticket_state(updates: DataFrame) -> DataFrame:
 
 
 def ticket_reassignments(updates: DataFrame) -> DataFrame:
-    """Tickets whose engineer changed between consecutive events (events without an engineer skipped)."""
-    events = updates.where(F.col("engineer_id").isNotNull()).dropDuplicates(["update_id"])
-    order = Window.partitionBy("ticket_id").orderBy("changed_at", "update_id")
-    prev = F.lag("engineer_id").over(order)
+    """Tickets whose engineer changed between consecutive events (events without an engineer skipped).
+
+    A ticket's events are cut into day chunks, which are contiguous in event
+    order.  Changes inside a chunk are found with a window over that chunk alone,
+    and changes across chunk borders by comparing each chunk's first engineer with
+    the previous chunk's last one.  No task ever orders all of one ticket's events,
+    however many a single ticket has.
+    """
+    events = updates.where(F.col("engineer_id").isNotNull()).dropDuplicates(["update_id"]).withColumn(
+        "_chunk", F.date_trunc("day", "changed_at"))
+    in_chunk = Window.partitionBy("ticket_id", "_chunk").orderBy("changed_at", "update_id")
+    prev = F.lag("engineer_id").over(in_chunk)
     flagged = events.withColumn("_moved", F.when(prev.isNotNull() & (prev != F.col("engineer_id")), 1).otherwise(0))
-    g = flagged.groupBy("ticket_id").agg(
-        F.sum("_moved").cast("bigint").alias("reassignments"),
-        F.count_distinct("engineer_id").alias("distinct_engineers"),
+    chunks = flagged.groupBy("ticket_id", "_chunk").agg(
+        F.sum("_moved").alias("_inside"),
         F.min(F.struct("changed_at", "update_id", "engineer_id")).alias("_first"),
         F.max(F.struct("changed_at", "update_id", "engineer_id")).alias("_last"),
     )
-    return g.where(F.col("reassignments") > 0).select(
+    prev_last = F.lag(F.col("_last.engineer_id")).over(Window.partitionBy("ticket_id").orderBy("_chunk"))
+    chunks = chunks.withColumn("_border", F.when(prev_last != F.col("_first.engineer_id"), 1).otherwise(0))
+    g = chunks.groupBy("ticket_id").agg(
+        (F.sum("_inside") + F.sum("_border")).cast("bigint").alias("reassignments"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    ).where(F.col("reassignments") > 0)
+    engineers = events.groupBy("ticket_id").agg(F.count_distinct("engineer_id").alias("distinct_engineers"))
+    return g.join(engineers, "ticket_id").select(
         "ticket_id", "reassignments", "distinct_engineers",
         F.col("_first.engineer_id").alias("first_engineer_id"),
         F.col("_last.engineer_id").alias("last_engineer_id"),
