@@ -261,6 +261,10 @@ def ticket_reassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changefeed.ticket_reassignments(_m(spark, tables_dir).updates)
 
 
+def engineer_reassignment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changefeed.engineer_reassignment_rate(_m(spark, tables_dir).updates)
+
+
 def current_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changefeed.current_ticket_state(_m(spark, tables_dir).updates)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketscope.functions.measures import CLOSED, add_whole_days_of_hours
+from ticketscope.functions.measures import CLOSED, add_whole_days_of_hours, percentage
 
 
 def _latest_event():
@@ -69,6 +69,47 @@ def ticket_reassignments(updates: DataFrame) -> DataFrame:
     )
 
 
+def engineer_handoffs(updates: DataFrame) -> DataFrame:
+    """Every consecutive pair of a ticket's events with an engineer: (ticket_id, from_engineer, to_engineer).
+
+    Built like ``ticket_reassignments``: pairs inside a (ticket, day) chunk come
+    from a window over the chunk, pairs across chunk borders from the chunks'
+    first and last events.
+    """
+    events = updates.where(F.col("engineer_id").isNotNull()).dropDuplicates(["update_id"]).withColumn(
+        "_chunk", F.date_trunc("day", "changed_at"))
+    in_chunk = Window.partitionBy("ticket_id", "_chunk").orderBy("changed_at", "update_id")
+    inside = events.select("ticket_id", F.lag("engineer_id").over(in_chunk).alias("from_engineer"),
+                           F.col("engineer_id").alias("to_engineer"))
+    chunks = events.groupBy("ticket_id", "_chunk").agg(
+        F.min(F.struct("changed_at", "update_id", "engineer_id")).alias("_first"),
+        F.max(F.struct("changed_at", "update_id", "engineer_id")).alias("_last"),
+    )
+    by_chunk = Window.partitionBy("ticket_id").orderBy("_chunk")
+    border = chunks.select("ticket_id", F.lag(F.col("_last.engineer_id")).over(by_chunk).alias("from_engineer"),
+                           F.col("_first.engineer_id").alias("to_engineer"))
+    return inside.unionByName(border).where(F.col("from_engineer").isNotNull())
+
+
+def engineer_reassignment_rate(updates: DataFrame) -> DataFrame:
+    """Per engineer in the change feed: tickets handled, tickets handed on to another engineer, and the rate.
+
+    A ticket counts as handed off by an engineer when one of the engineer's
+    events is followed, among the ticket's events with an engineer, by an event
+    of a different engineer.
+    """
+    handled = updates.where(F.col("engineer_id").isNotNull()).groupBy("engineer_id").agg(
+        F.count_distinct("ticket_id").alias("tickets_handled"))
+    moves = engineer_handoffs(updates).where(F.col("from_engineer") != F.col("to_engineer"))
+    handed = moves.select("ticket_id", F.col("from_engineer").alias("engineer_id")).distinct().groupBy(
+        "engineer_id").agg(F.count(F.lit(1)).alias("tickets_handed_off"))
+    out = handled.join(handed, "engineer_id", "left").na.fill(0, ["tickets_handed_off"])
+    return out.select(
+        "engineer_id", "tickets_handled", "tickets_handed_off",
+        percentage("tickets_handed_off", "tickets_handled").alias("handoff_rate_pct"),
+    ).orderBy("engineer_id")
+
+
 def latest_update_per_ticket(updates: DataFrame) -> DataFrame:
     """The latest event of each ticket: status, engineer and hours."""
     g = updates.groupBy("ticket_id").agg(_latest_event().alias("_u"))
