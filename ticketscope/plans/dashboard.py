@@ -180,15 +180,15 @@ def dashboard_incidents(m: SupportTables, priorities: Sequence[str] | None = Non
     """Incident page: cause frequency, causes by priority, monthly trend by priority, breaches by cause."""
     tickets = m.tickets if priorities is None else m.tickets.where(F.col("priority").isin(*priorities))
     sliced = m.replace(tickets=tickets)
-    trend = trends.monthly_trend_by_priority(sliced).select(
+    trend = trends.month_priority_rows(sliced).select(
         F.lit("monthly_trend_by_priority").alias("visual"), F.col("month").alias("category"),
         F.col("priority").alias("series"), F.col("ticket_count").cast("double").alias("value"))
     return _union([
-        _long(root_cause.root_cause_frequency(sliced), "root_cause_frequency", "root_cause",
+        _long(root_cause.cause_frequency_rows(sliced), "root_cause_frequency", "root_cause",
               ["total_incidents", "pct_of_total"]),
-        _long(root_cause.root_cause_by_priority(sliced), "root_cause_by_priority", "root_cause",
+        _long(root_cause.cause_priority_rows(sliced), "root_cause_by_priority", "root_cause",
               ["critical", "high", "medium", "low", "total"]),
         trend,
-        _long(root_cause.root_cause_breach_rate(sliced), "sla_breaches_by_cause", "root_cause",
+        _long(root_cause.cause_breach_rows(sliced), "sla_breaches_by_cause", "root_cause",
               ["sla_breaches", "breach_rate_pct"]),
     ])

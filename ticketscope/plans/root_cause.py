@@ -28,6 +28,11 @@ from ticketscope.sources.tables import SupportTables
 
 def root_cause_frequency(m: SupportTables) -> DataFrame:
     """Incidents per cause, share of all tickets, mean hours and critical count; commonest first."""
+    return cause_frequency_rows(m).orderBy(F.col("total_incidents").desc(), *asc_nulls_first("root_cause"))
+
+
+def cause_frequency_rows(m: SupportTables) -> DataFrame:
+    """``root_cause_frequency`` without its ordering, for pages that combine several reports."""
     g = m.tickets.groupBy("root_cause").agg(
         F.count(F.lit(1)).alias("total_incidents"),
         exact_mean("resolution_hours", 1).alias("avg_resolution_hrs"),
@@ -38,18 +43,27 @@ def root_cause_frequency(m: SupportTables) -> DataFrame:
         "root_cause", "total_incidents",
         percentage(F.col("total_incidents"), everything).alias("pct_of_total"),
         "avg_resolution_hrs", "critical_count",
-    ).orderBy(F.col("total_incidents").desc(), *asc_nulls_first("root_cause"))
+    )
 
 
 def root_cause_by_priority(m: SupportTables) -> DataFrame:
     """Cross-tab of causes by the four priorities; ``total`` also holds other spellings."""
+    return cause_priority_rows(m).orderBy(F.col("critical").desc(), *asc_nulls_first("root_cause"))
+
+
+def cause_priority_rows(m: SupportTables) -> DataFrame:
+    """``root_cause_by_priority`` without its ordering."""
     cells = [count_when(F.col("priority") == p).alias(p.lower()) for p in PRIORITIES]
-    return m.tickets.groupBy("root_cause").agg(*cells, F.count(F.lit(1)).alias("total")).orderBy(
-        F.col("critical").desc(), *asc_nulls_first("root_cause"))
+    return m.tickets.groupBy("root_cause").agg(*cells, F.count(F.lit(1)).alias("total"))
 
 
 def root_cause_breach_rate(m: SupportTables) -> DataFrame:
     """Breach rate of Closed tickets per cause, highest first."""
+    return cause_breach_rows(m).orderBy(F.col("breach_rate_pct").desc_nulls_last(), *asc_nulls_first("root_cause"))
+
+
+def cause_breach_rows(m: SupportTables) -> DataFrame:
+    """``root_cause_breach_rate`` without its ordering."""
     closed = m.tickets.where(is_closed())
     g = closed.groupBy("root_cause").agg(
         F.count(F.lit(1)).alias("total_tickets"),
@@ -60,7 +74,7 @@ def root_cause_breach_rate(m: SupportTables) -> DataFrame:
         "root_cause", "total_tickets", "sla_breaches",
         percentage("sla_breaches", "total_tickets").alias("breach_rate_pct"),
         "avg_resolution_hrs",
-    ).orderBy(F.col("breach_rate_pct").desc_nulls_last(), *asc_nulls_first("root_cause"))
+    )
 
 
 def root_cause_trend(m: SupportTables) -> DataFrame:

@@ -82,9 +82,13 @@ def monthly_running_total(m: SupportTables) -> DataFrame:
 
 def monthly_trend_by_priority(m: SupportTables) -> DataFrame:
     """Tickets per creation month and priority as stored; absent pairs are not filled."""
-    return m.tickets.groupBy(month_of().alias("month"), "priority").agg(
-        F.count(F.lit(1)).alias("ticket_count")
-    ).orderBy(F.col("month").asc_nulls_first(), priority_position(), *asc_nulls_first("priority"))
+    return month_priority_rows(m).orderBy(F.col("month").asc_nulls_first(), priority_position(),
+                                          *asc_nulls_first("priority"))
+
+
+def month_priority_rows(m: SupportTables) -> DataFrame:
+    """``monthly_trend_by_priority`` without its ordering."""
+    return m.tickets.groupBy(month_of().alias("month"), "priority").agg(F.count(F.lit(1)).alias("ticket_count"))
 
 
 def sla_breach_hotspots(m: SupportTables, limit: int | None = 15) -> DataFrame:
