@@ -467,6 +467,11 @@ def publish_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streaming
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core the cluster offers."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
     root = storage.job_folder(spark, job)
     return f"{root}/result", f"{root}/checkpoint"
@@ -475,47 +480,48 @@ def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_ticket_state")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
-    feeds.start_ticket_state(src, out, chk).awaitTermination()
+    feeds.start_ticket_state(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return VersionedTable(out, ["ticket_id"]).read(spark)
 
 
 def stream_dedupe_ticket_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_dedupe_ticket_updates")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
-    feeds.start_dedupe_updates(src, out, chk).awaitTermination()
+    feeds.start_dedupe_updates(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return spark.read.schema(tables.UPDATES).parquet(out)
 
 
 def stream_sla_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_sla_breach_alerts")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
-    feeds.start_sla_breach_alerts(src, _m(spark, tables_dir).tickets, out, chk).awaitTermination()
+    feeds.start_sla_breach_alerts(src, _m(spark, tables_dir).tickets, out, chk,
+                                  state_partitions=_state_partitions(spark)).awaitTermination()
     return spark.read.parquet(out)
 
 
 def stream_hourly_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_hourly_status_changes")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
-    feeds.start_hourly_status_changes(src, out, chk).awaitTermination()
+    feeds.start_hourly_status_changes(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return VersionedTable(out, []).read(spark)
 
 
 def stream_closures_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_closures_with_watermark")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "ticket_updates"), tables.UPDATES)
-    feeds.start_closures_with_watermark(src, out, chk).awaitTermination()
+    feeds.start_closures_with_watermark(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return VersionedTable(out, []).read(spark)
 
 
 def stream_live_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_live_kpi_cards")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "tickets"), tables.TICKETS)
-    feeds.start_live_kpi_cards(src, out, chk).awaitTermination()
+    feeds.start_live_kpi_cards(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return VersionedTable(out, []).read(spark)
 
 
 def stream_daily_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _stream_folders(spark, "stream_daily_ticket_counts")
     src = feeds.read_stream(spark, tables.table_path(tables_dir, "tickets"), tables.TICKETS)
-    feeds.start_daily_ticket_counts(src, out, chk).awaitTermination()
+    feeds.start_daily_ticket_counts(src, out, chk, state_partitions=_state_partitions(spark)).awaitTermination()
     return VersionedTable(out, []).read(spark)

@@ -45,14 +45,25 @@ def _distinct_events(updates: DataFrame, late_bound: str | None = None) -> DataF
     return updates.withWatermark("changed_at", late_bound).dropDuplicates(["update_id", "changed_at"])
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query; ``state_partitions`` fixes its number of state partitions on the first run
+    (a restarted query keeps the number recorded in its checkpoint)."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_ticket_state(updates: DataFrame, state_root: str, checkpoint: str,
-                       available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, late_bound: str | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Latest status, engineer and hours per ticket, upserted into a state table after each micro-batch."""
     per_ticket = _distinct_events(updates, late_bound).groupBy("ticket_id").agg(
         F.max(F.struct("changed_at", "update_id", "status", "engineer_id", "resolution_hours")).alias("_last"),
@@ -67,18 +78,20 @@ def start_ticket_state(updates: DataFrame, state_root: str, checkpoint: str,
     )
     table = VersionedTable(state_root, ["ticket_id"])
     writer = per_ticket.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def start_dedupe_updates(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                         late_bound: str | None = None) -> StreamingQuery:
+                         late_bound: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Each change event once, appended to a Parquet folder (the file sink commits exactly once per batch)."""
     writer = _distinct_events(updates, late_bound).writeStream.outputMode("append").format("parquet").option("path", output)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def start_sla_breach_alerts(updates: DataFrame, tickets: DataFrame, output: str, checkpoint: str,
-                            available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
+                            available_now: bool = True, late_bound: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """One alert per distinct closing event whose hours exceed the ticket's SLA, appended to a Parquet folder."""
     closing = updates.where((F.col("status") == CLOSED) & F.col("resolution_hours").isNotNull())
     events = _distinct_events(closing, late_bound).select("update_id", "ticket_id", "resolution_hours", "changed_at")
@@ -88,7 +101,7 @@ def start_sla_breach_alerts(updates: DataFrame, tickets: DataFrame, output: str,
         "update_id", "ticket_id", "customer_id", "priority", "sla_hours", "resolution_hours",
         (F.col("resolution_hours") - F.col("sla_hours")).alias("hours_over"), "changed_at")
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def _hourly(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,7 +111,8 @@ def _hourly(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start_hourly_status_changes(updates: DataFrame, state_root: str, checkpoint: str,
-                                available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
+                                available_now: bool = True, late_bound: str | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Distinct events per hour of event time and status; late events still count (up to ``late_bound`` if set).
 
     Without a bound the window state grows with the number of hours and
@@ -107,22 +121,24 @@ def start_hourly_status_changes(updates: DataFrame, state_root: str, checkpoint:
     counts = _hourly(_distinct_events(updates, late_bound), ["status"])
     table = VersionedTable(state_root, ["window_start", "status"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def start_closures_with_watermark(updates: DataFrame, state_root: str, checkpoint: str, lateness: str = "2 hours",
-                                  available_now: bool = True) -> StreamingQuery:
+                                  available_now: bool = True,
+                                  state_partitions: int | None = None) -> StreamingQuery:
     """Closures per hour of event time; closures arriving later than ``lateness`` behind the stream are dropped."""
     closures = updates.where(F.col("status") == CLOSED).withWatermark("changed_at", lateness).dropDuplicates(
         ["update_id", "changed_at"])
     counts = _hourly(closures, []).withColumnRenamed("events", "closures")
     table = VersionedTable(state_root, ["window_start"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def start_live_kpi_cards(tickets: DataFrame, state_root: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Running headline figures over the ticket stream, rewritten as one row after each micro-batch."""
     closed = is_closed()
     cards = tickets.agg(
@@ -135,11 +151,12 @@ def start_live_kpi_cards(tickets: DataFrame, state_root: str, checkpoint: str,
              percentage("_met", "closed_tickets").alias("sla_compliance_pct"))
     table = VersionedTable(state_root, [])
     writer = cards.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.replace(df, bid))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 def start_daily_ticket_counts(tickets: DataFrame, state_root: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Tickets per creation day and priority; rows arriving weeks late still land in their own day."""
     counts = tickets.where(F.col("created_date").isNotNull()).groupBy("created_date", "priority").agg(
         F.count(F.lit(1)).alias("ticket_count"),
@@ -147,4 +164,4 @@ def start_daily_ticket_counts(tickets: DataFrame, state_root: str, checkpoint: s
     )
     table = VersionedTable(state_root, ["created_date", "priority"])
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
