@@ -219,3 +219,12 @@ def test_reassignments_of_a_ticket_spread_over_many_days(spark):
     moves = sum(1 for a, b in zip(engs, engs[1:]) if a != b)
     assert [(r.ticket_id, r.reassignments, r.distinct_engineers, r.first_engineer_id, r.last_engineer_id)
             for r in got] == [(7, moves, len(set(engs)), engs[0], engs[-1])]
+
+
+def test_single_rule_checks_agree_with_the_full_report(odd):
+    full = {(r.table_name, r.column_name, r.rule): r.violations for r in quality.validate_support_tables(odd).collect()}
+    parts = {}
+    for check in (quality.check_primary_keys, quality.check_not_null, quality.check_foreign_keys,
+                  quality.check_rating_range, quality.check_string_lengths):
+        parts.update({(r.table_name, r.column_name, r.rule): r.violations for r in check(odd).collect()})
+    assert parts == full

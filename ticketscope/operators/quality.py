@@ -51,40 +51,92 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     return used.join(keys, column, "left_anti")
 
 
-def _rule_rows(table: str, measures: list[tuple[str, str, Column]], source: DataFrame) -> DataFrame:
+Rule = tuple[str, str, str, Column]  # (table, column, rule, violation count expression)
+
+
+def _rule_rows(table: str, rules: list[Rule], source: DataFrame) -> DataFrame:
     """One aggregate pass over ``source`` turned into (table_name, column_name, rule, violations) rows."""
-    agg = source.agg(*[m.cast("bigint").alias(f"v{i}") for i, (_, _, m) in enumerate(measures)])
+    agg = source.agg(*[m.cast("bigint").alias(f"v{i}") for i, (_, _, _, m) in enumerate(rules)])
     cells = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(r).alias("rule"),
                       F.coalesce(F.col(f"v{i}"), F.lit(0)).alias("violations"))
-             for i, (c, r, _) in enumerate(measures)]
+             for i, (_, c, r, _) in enumerate(rules)]
     return agg.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
 
 
-def validate_support_tables(m: SupportTables) -> DataFrame:
-    """Violations per (table, column, rule), zeros included: keys, required columns, foreign keys,
-    rating range and string lengths.  Values are checked as stored, never trimmed."""
+def primary_key_rules() -> list[Rule]:
+    """Each schema table's key is present and unique: NULL keys plus repeated non-NULL keys."""
+    rules = []
+    for table in PRIMARY_KEY_TABLES:
+        key = F.col(KEYS[table])
+        rules.append((table, KEYS[table], "primary_key",
+                      count_when(key.isNull()) + F.count(key) - F.count_distinct(key)))
+    return rules
+
+
+def not_null_rules() -> list[Rule]:
+    """The required name columns hold no NULL."""
+    return [(t, c, "not_null", count_when(F.col(c).isNull())) for t, c in REQUIRED.items()]
+
+
+def rating_range_rules() -> list[Rule]:
+    """Non-NULL ratings lie in the allowed range."""
+    lo, hi = RATING_RANGE
+    return [("customer_feedback", "rating", "rating_range", count_when(~F.col("rating").between(lo, hi)))]
+
+
+def string_length_rules() -> list[Rule]:
+    """Strings fit their declared number of characters (values are not trimmed)."""
+    return [(t, c, "string_length", count_when(F.char_length(c) > limit))
+            for t, limits in STRING_LIMITS.items() for c, limit in limits.items()]
+
+
+def run_rules(m: SupportTables, rules: list[Rule]) -> DataFrame:
+    """Evaluate column rules with one aggregate pass per table."""
+    frames = m.by_name()
+    parts = []
+    for table in frames:
+        mine = [r for r in rules if r[0] == table]
+        if mine:
+            parts.append(_rule_rows(table, mine, frames[table]))
+    return _union(parts)
+
+
+def check_foreign_keys(m: SupportTables) -> DataFrame:
+    """Rows whose non-NULL foreign key is missing from its parent table (NULL passes)."""
     frames = m.by_name()
-    parts: list[DataFrame] = []
-    for table, df in frames.items():
-        measures: list[tuple[str, str, Column]] = []
-        if table in PRIMARY_KEY_TABLES:
-            key = F.col(KEYS[table])
-            dupes = F.count(key) - F.count_distinct(key)
-            measures.append((KEYS[table], "primary_key", count_when(key.isNull()) + dupes))
-        if table in REQUIRED:
-            measures.append((REQUIRED[table], "not_null", count_when(F.col(REQUIRED[table]).isNull())))
-        if table == "customer_feedback":
-            lo, hi = RATING_RANGE
-            measures.append(("rating", "rating_range", count_when(~F.col("rating").between(lo, hi))))
-        for column, limit in STRING_LIMITS.get(table, {}).items():
-            measures.append((column, "string_length", count_when(F.char_length(column) > limit)))
-        if measures:
-            parts.append(_rule_rows(table, measures, df))
+    parts = []
     for child, column, parent in FOREIGN_KEYS:
         orphans = orphan_keys(frames[child], column, frames[parent], KEYS[parent])
         parts.append(orphans.agg(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
             F.lit("foreign_key").alias("rule"), F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")))
+    return _union(parts)
+
+
+def check_primary_keys(m: SupportTables) -> DataFrame:
+    return run_rules(m, primary_key_rules())
+
+
+def check_not_null(m: SupportTables) -> DataFrame:
+    return run_rules(m, not_null_rules())
+
+
+def check_rating_range(m: SupportTables) -> DataFrame:
+    return run_rules(m, rating_range_rules())
+
+
+def check_string_lengths(m: SupportTables) -> DataFrame:
+    return run_rules(m, string_length_rules())
+
+
+def validate_support_tables(m: SupportTables) -> DataFrame:
+    """Violations per (table, column, rule), zeros included: keys, required columns, foreign keys,
+    rating range and string lengths, with one pass per table for the column rules."""
+    rules = primary_key_rules() + not_null_rules() + rating_range_rules() + string_length_rules()
+    return run_rules(m, rules).unionByName(check_foreign_keys(m))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
