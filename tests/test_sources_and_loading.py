@@ -144,3 +144,14 @@ def test_jobs_run_on_loaded_catalog_tables(spark, odd, data_root):
     deduped = odd.replace(tickets=odd.tickets.distinct())
     from ticketscope.plans import kpi
     assert from_catalog == kpi.sla_compliance_by_priority(deduped).collect()
+
+
+def test_deduplicate_job_counts_match_the_written_tables(spark, odd, data_root):
+    from ticketscope import jobs
+
+    got = {r.table_name: (r.rows_in, r.rows_out, r.dropped)
+           for r in jobs.deduplicate_raw_rows(spark, str(data_root / "odd")).collect()}
+    want = {r.table_name: (r.rows_in, r.rows_out, r.dropped) for r in quality.dedup_counts(
+        {"tickets": odd.tickets, "customer_feedback": odd.feedback, "ticket_updates": odd.updates}).collect()}
+    assert got == want
+    assert spark.table("ticketscope.tickets_distinct").count() == got["tickets"][1]

@@ -394,12 +394,22 @@ def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and drop whole-row repeats of the three fact tables, writing each deduplicated table."""
+    """Write each fact table without whole-row repeats and count what was dropped.
+
+    The kept rows are counted from the written tables, so the de-duplication runs once per table.
+    """
     m = _m(spark, tables_dir)
     facts = {"tickets": m.tickets, "customer_feedback": m.feedback, "ticket_updates": m.updates}
+    parts = []
     for name, df in facts.items():
-        catalog.save_table(df.distinct(), REPORT_DATABASE, f"{name}_distinct")
-    return quality.dedup_counts(facts)
+        stored = catalog.save_table(df.distinct(), REPORT_DATABASE, f"{name}_distinct")
+        kept = stored.agg(F.count(F.lit(1))).scalar()
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_in")).select(
+            F.lit(name).alias("table_name"), "rows_in", kept.alias("rows_out")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("dropped", F.col("rows_in") - F.col("rows_out"))
 
 
 def clean_ticket_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
