@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import mixing, packing, simhash
+from ticketscope.llm import mixing, packing, pii, simhash, toxicity
+from ticketscope.llm.labels import held_out
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +37,25 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(read(spark, tables_dir, "documents"), words=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document with its offending spans; a fifth of the labels is held out."""
+    docs = read(spark, tables_dir, "documents")
+    model = toxicity.learn(docs, read(spark, tables_dir, "labels"), parts=5, part=0)
+    found = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id",
+        held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.arrays_zip("found.starts", "found.ends").alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = read(spark, tables_dir, "documents").select("doc_id", pii.find_personal_data(F.col("text")).alias("found"))
+    counts = [pii.count_kind(F.col("found"), kind).alias(f"n_{kind.name}") for kind in pii.BASE]
+    base = F.filter("found", lambda s: s["kind_rank"] < len(pii.BASE))
+    return found.select("doc_id", *counts, F.sha2(pii.written(base), 256).alias("base_sha256"), pii.written(F.col("found")).alias("spans"))
