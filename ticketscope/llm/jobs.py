@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import mixing, packing, pii, simhash, toxicity
+from ticketscope.llm import mixing, packing, pii, quality, simhash, topk, toxicity
 from ticketscope.llm.labels import held_out
 
 
@@ -59,3 +59,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [pii.count_kind(F.col("found"), kind).alias(f"n_{kind.name}") for kind in pii.BASE]
     base = F.filter("found", lambda s: s["kind_rank"] < len(pii.BASE))
     return found.select("doc_id", *counts, F.sha2(pii.written(base), 256).alias("base_sha256"), pii.written(F.col("found")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    scored = quality.score_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), parts=3, part=1)
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = topk.whole_vectors(read(spark, tables_dir, "embeddings"))
+    return topk.top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
