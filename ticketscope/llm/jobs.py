@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import mixing, packing, pii, quality, simhash, topk, toxicity
+from ticketscope.llm import licenses, mixing, packing, pii, quality, simhash, topk, toxicity
 from ticketscope.llm.labels import held_out
 
 
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     vectors = topk.whole_vectors(read(spark, tables_dir, "embeddings"))
     return topk.top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences of every document and the sentences that show them."""
+    return licenses.scan_licences(read(spark, tables_dir, "documents"))

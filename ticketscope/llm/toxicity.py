@@ -104,14 +104,15 @@ def train(sentences: list[tuple[list[str], bool]], toxic_words: list[str], round
 
 def learn(
     docs: DataFrame, labels: DataFrame, parts: int = 5, part: int = 0, sample: int = 4000,
-    surroundings: int = 10, odds: float = 8.0, most_sentences: int = 6000,
+    evidence: float = 25.0, odds: float = 5.0, most_sentences: int = 6000,
 ) -> ToxicityModel:
     """Train on labelled documents outside the held-out part.
 
     The fit is bounded: at most ``sample`` toxic and ``sample`` clean documents,
     chosen by hash, and ``most_sentences`` of their sentences, cut at 60 words.
-    A word is toxic if toxic documents name at least ``surroundings`` different pairs
-    of neighbours for it, ``odds`` times as many as clean ones.
+    A word is toxic if toxic documents name ``odds`` times as many pairs of neighbours
+    for it as clean ones, by their numbers, and chance is ruled out by a likelihood
+    ratio (G) of at least ``evidence``.
     """
     known = learnable(labels, "toxic", parts, part)
     by_hash = F.xxhash64("doc_id")
@@ -133,8 +134,10 @@ def learn(
 
     pairs = texts.mapInPandas(surrounded, "word string, label int, pair long").distinct()
     counts = pairs.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-    share = F.col("clean") + 1
-    found = counts.where((F.col("toxic") >= surroundings) & (F.col("toxic") >= odds * share)).orderBy(F.desc("toxic"), "word").limit(2000)
+    size = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
+    share = size.get(1, 0) / max(1, sum(size.values()))
+    found = counts.where(_surprise(F.col("toxic"), F.col("clean"), share) >= evidence)
+    found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy(F.desc("toxic"), "word").limit(2000)
     toxic_words = [r.word for r in found.collect()]
     wanted = set(toxic_words)
 
@@ -152,6 +155,14 @@ def learn(
     return train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words)
 
 
+def _surprise(toxic: Column, clean: Column, share: float) -> Column:
+    """G statistic of two counts, of which ``share`` and the rest were to be expected."""
+    def part(count: Column, expected: float) -> Column:
+        return F.when(count > 0, count * F.log(count / ((toxic + clean) * max(expected, 1e-9)))).otherwise(0.0)
+
+    return 2 * (part(toxic, share) + part(clean, 1 - share))
+
+
 def hash_pair(a: str, b: str) -> int:
     """A signed 64-bit hash that is the same in every process."""
     import xxhash
