@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import licenses, mixing, packing, pii, quality, simhash, topk, toxicity
+from ticketscope.llm import licenses, mixing, packing, pii, quality, simhash, substrings, topk, toxicity
 from ticketscope.llm.labels import held_out
 
 
@@ -78,3 +78,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences of every document and the sentences that show them."""
     return licenses.scan_licences(read(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of 100 bytes that start earlier are gone."""
+    found = substrings.remove_repeats(read(spark, tables_dir, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,14 +18,13 @@ an anchor's or a text's first occurrence and decides about all later ones itself
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 24
@@ -163,8 +162,8 @@ def equal_groups(strings: list[bytes]) -> list[list[int]]:
 def repeated_windows(records: pd.DataFrame, length: int) -> list[tuple[int, int, int, int]]:
     """Which windows repeat earlier ones, among complete groups of records by anchor.
 
-    Records have gram, place, mark, start, before (windows' distance to the anchor is
-    fixed by the text) and context.  Returns (place, mark, start, end) byte ranges.
+    Records have gram, place, mark, start and context.  Returns (place, mark, start,
+    end) byte ranges.
     """
     rank = list(zip(records.place, records.mark, records.start))
     contexts, grams = records.context.tolist(), records.gram.tolist()
@@ -194,42 +193,131 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """Byte ranges covered by windows that start earlier in the corpus: place, mark, start, end."""
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An anchor's first occurrence in this task goes where all tasks' meet; later ones
-        # are known to repeat and are dealt out evenly.
-        seen, salt = np.empty(0, np.int64), TaskContext.get().partitionId()
+def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    at = np.minimum(np.searchsorted(ordered, values), max(0, len(ordered) - 1))
+    return ordered[at] == values if len(ordered) else np.zeros(len(values), bool)
+
+
+def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """A row for each anchor: gram, times, place, mark and start of its first window.
+
+    An anchor's first occurrence in a task is sent to where all tasks' meet, with
+    times 1; once the task has seen a second one, it tells that place so with times 2.
+    All others are known to repeat: they have times 0 and are dealt out evenly.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = told = np.empty(0, np.int64)
+        salt = TaskContext.get().partitionId()
         for batch in batches:
             place, mark = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "mark"))
             for first, data, sizes in chunks(batch.column("text").to_pylist()):
                 starts, _, grams = anchored_runs(data, sizes, length)
+                if not len(starts):
+                    continue
                 ends = np.cumsum(sizes)
-                doc = np.searchsorted(ends, starts, "right")
                 order = np.argsort(grams, kind="stable")
-                ordered = grams[order]
-                new = np.r_[True, ordered[1:] != ordered[:-1]][: len(order)]
-                more = np.r_[ordered[1:] == ordered[:-1], False][: len(order)]
-                at = np.searchsorted(seen, ordered)
-                old = np.zeros(len(order), bool)
-                old[at < len(seen)] = seen[at[at < len(seen)]] == ordered[at < len(seen)]
-                times = np.where(new & ~old, np.where(more, 2, 1), np.where(new & old, 2, 0))
-                seen = np.union1d(seen, ordered[new])
-                doc = doc[order]
-                deal = np.where(times > 0, ordered, (starts[order] + salt) * 2654435761)
+                starts, grams = starts[order], grams[order]
+                doc = np.searchsorted(ends, starts, "right")
+                new, more = np.r_[True, grams[1:] != grams[:-1]], np.r_[grams[1:] == grams[:-1], False]
+                again = more | _within(grams, seen)
+                times = np.where(new & ~_within(grams, told), np.where(again, 2, 1), 0)
+                seen, told = np.union1d(seen, grams[new]), np.union1d(told, grams[times == 2])
+                deal = np.where(times > 0, grams, (starts + 7919 * salt) * 2654435761)
+                columns = (deal, times.astype(np.int8), place[first + doc], mark[first + doc], (starts - (ends - sizes)[doc]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "times", "place", "mark", "start"])
+
+    return texts.select("place", "mark", "text").mapInArrow(scan, "gram long, times tinyint, place long, mark int, start int")
+
+
+def _records(followed: DataFrame, length: int) -> DataFrame:
+    """The text around each anchor in ``spots``: gram, place, mark, start, context.
+
+    Where this task has sent the same text from an earlier place, the row has no
+    context: its windows are known to repeat, and ``size`` tells how far they reach.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest: dict[bytes, tuple[int, int, int]] = {}
+        for batch in batches:
+            place, mark = batch.column("place").to_pylist(), batch.column("mark").to_pylist()
+            spots = batch.column("spots").to_pylist()
+            for first, data, sizes in chunks(batch.column("text").to_pylist()):
+                starts, counts, grams = anchored_runs(data, sizes, length)
+                begins = np.cumsum(sizes) - sizes
+                wanted = np.concatenate([np.array(spots[first + i], np.int64) + b for i, b in enumerate(begins.tolist())])
+                kept = np.isin(starts, wanted)
+                starts, counts, grams = starts[kept], counts[kept], grams[kept]
+                doc = np.searchsorted(begins + sizes, starts, "right")
+                rows = []
+                for gram, d, start, size in zip(grams.tolist(), doc.tolist(), starts.tolist(), (counts + length - 1).tolist()):
+                    context, rank = data[start : start + size], (place[first + d], mark[first + d], start - int(begins[d]))
+                    known = earliest.get(context)
+                    if known is None or rank <= known:
+                        earliest[context] = rank
+                        rows.append((gram, *rank, size, context))
+                    else:
+                        rows.append((start * 2654435761, *rank, size, None))
+                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                columns = zip(*rows) if rows else [[]] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (deal, times.astype(np.int8), place[first + doc], mark[first + doc], (starts[order] - (ends - sizes)[doc]).astype(np.int32))],
-                    names=["gram", "times", "place", "mark", "start"],
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["gram", "place", "mark", "start", "size", "context"]
                 )
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    return followed.mapInArrow(scan, "gram long, place long, mark int, start int, size int, context binary")
+
+
+def _ranges(records: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of repeated windows: place, mark, start, end."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, held = ["place", "mark", "start", "end"], None
         for batch in batches:
-            table = batch.to_pandas() if held is None else pd.concat([held, batch.to_pandas()])
-            last = table.gram.iloc[-1] if len(table) else None
-            held = table[table.gram == last].head(2)
-            yield _known_repeats(table, None if last is None else last, held)
-        if held is not None:
-            yield _known_repeats(held, None, held.iloc[:0])
-
-    raise NotImplementedError
+            known = batch[batch.context.isna()]
+            yield known.assign(end=known.start + known["size"])[names]
+            batch = batch[batch.context.notna()]
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if len(held):
+                # The last anchor may go on in the next batch.
+                whole = held.gram != held.gram.iloc[-1]
+                yield pd.DataFrame(repeated_windows(held[whole], length), columns=names)
+                held = held[~whole]
+        if held is not None and len(held):
+            yield pd.DataFrame(repeated_windows(held, length), columns=names)
+
+    return records.repartition("gram").sortWithinPartitions("gram").mapInPandas(scan, "place long, mark int, start int, end int")
+
+
+def remove_ranges(text: str, starts: list[int], ends: list[int]) -> tuple[bytes, int, int]:
+    """The text's bytes without the given ranges, the number of bytes removed and of gaps."""
+    raw = text.encode()
+    kept, at, removed, spans = [], 0, 0, 0
+    for start, end in sorted(zip(starts, ends)):
+        if start > at or not spans:
+            kept.append(raw[at:start])
+            removed, spans, at = removed + end - start, spans + 1, end
+        elif end > at:
+            removed, at = removed + end - at, end
+    return b"".join([*kept, raw[at:]]), removed, spans
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Every document without the bytes of passages that start earlier in the corpus.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (gaps) and kept (the remaining bytes,
+    which may end inside a character).  Matches never cross documents.  A null text
+    is empty; documents without an id come last; rows that repeat an id and its text
+    are one document and share its result; an empty table gives no rows.
+    """
+    texts = _texts(docs)
+    anchors = _anchors(texts, length).withColumn("met", F.sum("times").over(Window.partitionBy("gram")))
+    spots = anchors.where("times <> 1 or met > 1").groupBy("place", "mark").agg(F.collect_set("start").alias("spots"))
+    # Both joins deal the texts out in the same way, so Spark shuffles them once.
+    ranges = _ranges(_records(texts.join(spots.hint("shuffle_hash"), ["place", "mark"]), length), length)
+    gaps = ranges.groupBy("place", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gaps"))
+
+    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    def remove(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = [remove_ranges(t, [] if a is None else a, [] if b is None else b) for t, a, b in zip(text, starts, ends)]
+        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+
+    found = texts.join(gaps.hint("shuffle_hash"), ["place", "mark"], "left")
+    found = found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "gaps.start", "gaps.end").alias("found"))
+    return found.select("doc_id", "n_bytes", "found.n_removed", "found.n_spans", "found.kept")
