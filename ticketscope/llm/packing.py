@@ -14,10 +14,10 @@ and holds one Arrow batch of them at a time.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 TIERS = (2048, 1024, 512, 256)
 CACHED_WORDS = 1_000_000
+CLOSING = ".,;:!?)]}#$%&*+-/=>@^_|~"
 
 
 class WordTokenizer:
@@ -41,36 +42,57 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # For words of plain lower-case letters the steps before the vocabulary change nothing.
+        plain = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "added_tokens": []}
+        as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, as_bytes]}
+        self.letters = Tokenizer.from_str(json.dumps(plain))
+        words = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(words.values()) + 1, bool)
+        self.ends[[i for w, i in words.items() if w.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {b"": b""}
-        self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {b"": b""}
         # A text that may spell a special token is case-sensitive: it is encoded whole.
         words = [None if "<|" in t else t.encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        new = set(chain.from_iterable(w for w in words if w)) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {b"": b""}
-            new = set(chain.from_iterable(w for w in words if w)) - self.known.keys()
-        self._learn(list(new))
-        known = self.known.__getitem__
-        return [self._whole(t) if w is None else b"".join(map(known, w)) for t, w in zip(texts, words)]
+        rows = [None if w is None else list(map(self.known.get, w)) for w in words]
+        gaps = [[] if r is None or None not in r else [i for i, ids in enumerate(r) if ids is None] for r in rows]
+        self._learn({w[i] for w, missing in zip(words, gaps) for i in missing})
+        for w, row, missing in zip(words, rows, gaps):
+            for i in missing:
+                row[i] = self.known[w[i]]
+        return [self._whole(t) if row is None else b"".join(row) for t, row in zip(texts, rows)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        # Encoding many words as one text, with bars between them, saves a call for each.
-        plain = [w for w in words if b"|" not in w] if len(self.bar) == 1 else []
-        for k in range(0, len(plain), 20_000):
-            some = plain[k : k + 20_000]
-            text = b" | ".join(some).decode()
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.bar[0]) * 4
-            data, starts = ids.tobytes(), [0, *(ends + 4).tolist()]
-            self.known.update(zip(some, (data[a:b] for a, b in zip(starts, [*ends.tolist(), len(data)]))))
-        for w in words if not plain else [w for w in words if b"|" in w]:
-            self.known[w] = self._whole(w.decode())
+    def _learn(self, new: set[bytes]) -> None:
+        split, heads = [], set()
+        for word in new:
+            text = word.decode()
+            # Closing marks after letters are a token run of their own: only the letters may be new.
+            head = text.rstrip(CLOSING)
+            low = head.lower()
+            # Letters before U+0250 have one form each, so none is normalised.
+            if head.isalpha() and max(head) < "\u0250" and "\u0130" not in head:
+                split.append((word, low.encode(), text[len(head) :].encode()))
+                heads.add(low)
+            else:
+                self.known[word] = self._whole(text)
+        plain = [h for h in heads if h.encode() not in self.known]
+        groups = [plain[k : k + 500] for k in range(0, len(plain), 500)]
+        found = self.letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found):
+            ids = np.array(encoding.ids, "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            self.known.update((w.encode(), data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        for word, low, tail in split:
+            if tail not in self.known:
+                self.known[tail] = self._whole(tail.decode())
+            self.known[word] = self.known[low] + self.known[tail]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
