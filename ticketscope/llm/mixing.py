@@ -184,8 +184,8 @@ def plan_mix(
             if at % words:
                 borders.append((key, at % words))
     borders = spark.createDataFrame(borders, "pattern string, border long")
-    # The border's hash: first among 65,536 slices of the line, then among the documents of that slice.
-    piece = F.shiftright("hash", 48)
+    # The border's hash: first among 4,096 slices of the line, then among the documents of that slice.
+    piece = F.shiftright("hash", 52)
     slices = sized.groupBy("pattern", piece.alias("slice")).agg(F.sum("size").alias("words"))
     line = Window.partitionBy("pattern").orderBy("slice")
     crossed = (
@@ -205,7 +205,7 @@ def plan_mix(
         .collect()
     )
     # A slice taken whole ends where the next one begins.
-    cut = {(r.pattern, r.border): r.cut if r.cut is not None else min((r.slice + 1) << 48, 2**63 - 1) for r in cuts}
+    cut = {(r.pattern, r.border): r.cut if r.cut is not None else min((r.slice + 1) << 52, 2**63 - 1) for r in cuts}
 
     def place(key, at):
         words = patterns[key][1]
