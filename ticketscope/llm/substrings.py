@@ -27,16 +27,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketscope.sources.storage import checkpoint_root
+
 GRAM = 24
 CHUNK = 1 << 21
 SHALLOW = 16
+FEW = 8
 
 
-def anchored_runs(data: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with a common anchor in joined texts: first window, number of windows, anchor's hash."""
+def anchored_runs(data: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with a common anchor in joined texts: first window, number of windows, anchor's hash and distance."""
     n, width = len(data), length - GRAM + 1
     if n < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     eight = np.ndarray((n - 7,), "<u8", data, strides=(1,))
     count = n - GRAM + 1
     hashes = eight[:count] * np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +64,7 @@ def anchored_runs(data: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarr
     counts = np.diff(np.r_[starts, len(anchor)])
     kept = inside[starts]
     starts, counts = starts[kept], counts[kept]
-    return starts, counts, hashes[anchor[starts]].view(np.int64)
+    return starts, counts, hashes[anchor[starts]].view(np.int64), anchor[starts] - starts
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, bytes, np.ndarray]]:
@@ -162,7 +165,7 @@ def equal_groups(strings: list[bytes]) -> list[list[int]]:
 def repeated_windows(records: pd.DataFrame, length: int) -> list[tuple[int, int, int, int]]:
     """Which windows repeat earlier ones, among complete groups of records by anchor.
 
-    Records have gram, place, mark, start and context.  Returns (place, mark, start,
+    Records have gram, place, mark, start, lead and context.  Returns (place, mark, start,
     end) byte ranges.
     """
     rank = list(zip(records.place, records.mark, records.start))
@@ -176,8 +179,21 @@ def repeated_windows(records: pd.DataFrame, length: int) -> list[tuple[int, int,
             earliest = min(same, key=rank.__getitem__)
             first.setdefault(gram, []).append(earliest)
             found += [(*rank[i], rank[i][2] + len(contexts[i])) for i in same if rank[i] > rank[earliest]]
-    # Different texts around one anchor may still share some windows.
-    owners = [(i, k) for same in first.values() if len(same) > 1 for i in same for k in range(len(contexts[i]) - length + 1)]
+    # Different texts around one anchor may still share some windows: those in the stretch
+    # around it on which two of them agree.  Many different texts are sorted by window instead.
+    leads, owners = records.lead.tolist(), []
+    for same in first.values():
+        if len(same) > FEW:
+            owners += [(i, k) for i in same for k in range(len(contexts[i]) - length + 1)]
+            continue
+        same.sort(key=rank.__getitem__)
+        for n, i in enumerate(same):
+            own, at = contexts[i], leads[i]
+            for j in same[:n]:
+                before = _common(own[:at][::-1], contexts[j][: leads[j]][::-1])
+                after = _common(own[at:], contexts[j][leads[j] :])
+                if before + after >= length:
+                    found.append((*rank[i][:2], rank[i][2] + at - before, rank[i][2] + at + after))
     for group in equal_groups([contexts[i][k : k + length] for i, k in owners]):
         if len(group) > 1:
             spots = sorted((*rank[owners[g][0]][:2], rank[owners[g][0]][2] + owners[g][1]) for g in group)
@@ -198,6 +214,15 @@ def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[at] == values if len(ordered) else np.zeros(len(values), bool)
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """place, mark and size of documents whose whole text has an earlier copy."""
+    checkpoint_root(texts.sparkSession)
+    keys = texts.select("place", "mark", F.xxhash64("text").alias("whole"), F.octet_length("text").alias("size")).checkpoint()
+    first = keys.groupBy("whole", "size").agg(F.min(F.struct("place", "mark")).alias("first"), F.count("*").alias("copies"))
+    found = keys.join(first.where("copies > 1"), ["whole", "size"])
+    return found.where(F.struct("place", "mark") != F.col("first")).select("place", "mark", "size").distinct()
+
+
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
     """A row for each anchor: gram, times, place, mark and start of its first window.
 
@@ -211,7 +236,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             place, mark = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "mark"))
             for first, data, sizes in chunks(batch.column("text").to_pylist()):
-                starts, _, grams = anchored_runs(data, sizes, length)
+                starts, _, grams, _ = anchored_runs(data, sizes, length)
                 if not len(starts):
                     continue
                 ends = np.cumsum(sizes)
@@ -230,7 +255,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _records(followed: DataFrame, length: int) -> DataFrame:
-    """The text around each anchor in ``spots``: gram, place, mark, start, context.
+    """The text around each anchor in ``spots``: gram, place, mark, start, size, lead (to the anchor), context.
 
     Where this task has sent the same text from an earlier place, the row has no
     context: its windows are known to repeat, and ``size`` tells how far they reach.
@@ -241,28 +266,33 @@ def _records(followed: DataFrame, length: int) -> DataFrame:
             place, mark = batch.column("place").to_pylist(), batch.column("mark").to_pylist()
             spots = batch.column("spots").to_pylist()
             for first, data, sizes in chunks(batch.column("text").to_pylist()):
-                starts, counts, grams = anchored_runs(data, sizes, length)
+                starts, counts, grams, leads = anchored_runs(data, sizes, length)
                 begins = np.cumsum(sizes) - sizes
                 wanted = np.concatenate([np.array(spots[first + i], np.int64) + b for i, b in enumerate(begins.tolist())])
                 kept = np.isin(starts, wanted)
-                starts, counts, grams = starts[kept], counts[kept], grams[kept]
+                starts, counts, grams, leads = starts[kept], counts[kept], grams[kept], leads[kept]
                 doc = np.searchsorted(begins + sizes, starts, "right")
-                rows = []
-                for gram, d, start, size in zip(grams.tolist(), doc.tolist(), starts.tolist(), (counts + length - 1).tolist()):
+                rows, reach = [], []
+                for gram, d, start, size, lead in zip(*(x.tolist() for x in (grams, doc, starts, counts + length - 1, leads))):
                     context, rank = data[start : start + size], (place[first + d], mark[first + d], start - int(begins[d]))
                     known = earliest.get(context)
                     if known is None or rank <= known:
                         earliest[context] = rank
-                        rows.append((gram, *rank, size, context))
+                        rows.append((gram, *rank, size, lead, context))
+                    elif reach and reach[0] == d and rank[2] <= reach[1]:
+                        # It goes on where the last known repeat ends.
+                        reach[1], begun = rank[2] + size, rows[reach[2]]
+                        rows[reach[2]] = (*begun[:4], reach[1] - begun[3], 0, None)
                     else:
-                        rows.append((start * 2654435761, *rank, size, None))
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-                columns = zip(*rows) if rows else [[]] * 6
+                        reach = [d, rank[2] + size, len(rows)]
+                        rows.append((start * 2654435761, *rank, size, 0, None))
+                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8(), pa.binary())
+                columns = zip(*rows) if rows else [[]] * 7
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["gram", "place", "mark", "start", "size", "context"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["gram", "place", "mark", "start", "size", "lead", "context"]
                 )
 
-    return followed.mapInArrow(scan, "gram long, place long, mark int, start int, size int, context binary")
+    return followed.mapInArrow(scan, "gram long, place long, mark int, start int, size int, lead tinyint, context binary")
 
 
 def _ranges(records: DataFrame, length: int) -> DataFrame:
@@ -309,9 +339,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = _texts(docs)
     anchors = _anchors(texts, length).withColumn("met", F.sum("times").over(Window.partitionBy("gram")))
     spots = anchors.where("times <> 1 or met > 1").groupBy("place", "mark").agg(F.collect_set("start").alias("spots"))
+    # A copy of a whole document goes as one piece; only other documents are followed up.
+    copies = _later_copies(texts)
+    spots = spots.join(copies, ["place", "mark"], "left_anti")
     # Both joins deal the texts out in the same way, so Spark shuffles them once.
     ranges = _ranges(_records(texts.join(spots.hint("shuffle_hash"), ["place", "mark"]), length), length)
-    gaps = ranges.groupBy("place", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gaps"))
+    whole = copies.where(F.col("size") >= length).select("place", "mark", F.lit(0).alias("start"), F.col("size").alias("end"))
+    gaps = ranges.union(whole).groupBy("place", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gaps"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def remove(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
