@@ -171,8 +171,8 @@ def fingerprint_versions(text: Column, *versions: Column) -> Column:
     def compare(*columns: pd.Series) -> pd.DataFrame:
         prints, likes = [], []
         sizes = sum(c.str.len().fillna(0) for c in columns).cumsum().to_numpy()
-        # About two million characters at a time bound the arrays.
-        for _, rows in pd.Series(range(len(sizes))).groupby(sizes // 2_000_000):
+        # About 400,000 characters at a time bound the arrays.
+        for _, rows in pd.Series(range(len(sizes))).groupby(sizes // 400_000):
             found = [passages(c.iloc[rows.iloc[0] : rows.iloc[-1] + 1].tolist()) for c in columns]
             sketched = [sketch(f) for f in found]
             prints += zip(*map(written, sketched))
