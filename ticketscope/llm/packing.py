@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TIERS = (2048, 1024, 512, 256)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CLOSING = ".,;:!?)]}#$%&*+-/=>@^_|~"
 
 
@@ -203,8 +203,8 @@ def pack_documents(
             if arrow is None:
                 kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
                 arrow = pa.schema(list(zip(schema.names, kinds)))
-            for k in range(0, batch.num_rows, 2000):
-                some = batch.slice(k, 2000)
+            for k in range(0, batch.num_rows, 500):
+                some = batch.slice(k, 500)
                 texts = [t or "" for t in some.column("text").to_pylist()]
                 windows = []
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), tokenizer.encode(texts)):
