@@ -155,3 +155,13 @@ def test_deduplicate_job_counts_match_the_written_tables(spark, odd, data_root):
         {"tickets": odd.tickets, "customer_feedback": odd.feedback, "ticket_updates": odd.updates}).collect()}
     assert got == want
     assert spark.table("ticketscope.tickets_distinct").count() == got["tickets"][1]
+
+
+def test_csv_doubles_quotes_both_ways(spark, scratch_dir):
+    from ticketscope.sources.files import read_csv, write_csv
+
+    # Invented company names.
+    names = spark.createDataFrame([(1, 'The "Old" Mill, Ltd'), (2, None), (3, "")], "id int, name string")
+    write_csv(names.coalesce(1), f"{scratch_dir}/names")
+    assert any('"The ""Old"" Mill, Ltd"' in r.value for r in spark.read.text(f"{scratch_dir}/names").collect())
+    assert sorted(map(tuple, read_csv(spark, f"{scratch_dir}/names", names.schema).collect())) == sorted(map(tuple, names.collect()))

@@ -111,3 +111,26 @@ def test_stream_ticket_figures_equal_batch_figures(spark, odd, scratch_dir):
         F.count(F.when((F.col("priority") == "Critical") & (F.col("status") == "Closed"), 1)).alias("critical_closed"))
     cols = ["created_date", "priority", "ticket_count", "critical_closed"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_table_stored_as_a_folder_of_parts_is_read_whole(spark, scratch_dir):
+    from ticketscope.streaming.feeds import read_stream
+
+    rows = spark.range(9)
+    rows.repartition(3).write.parquet(f"{scratch_dir}/updates.parquet")
+    stream = read_stream(spark, f"{scratch_dir}/updates.parquet", rows.schema)
+    query = stream.writeStream.format("memory").queryName("folder_of_parts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_of_parts").count() == 9
+
+
+def test_a_batch_after_a_stop_keeps_earlier_rows(spark, scratch_dir):
+    from ticketscope.streaming.sinks import VersionedTable
+
+    table = VersionedTable(f"{scratch_dir}/state", ["k"])
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    # A reader that knows of no version stands for a stop before the version was listed.
+    table.latest_version = lambda _: None
+    table.upsert(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
+    del table.latest_version
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "a"), (2, "c")]

@@ -33,4 +33,4 @@ def customer_incident_bursts(tickets: DataFrame, gap_days: int = 7, min_tickets:
     )
     return bursts.where(F.col("ticket_count") >= min_tickets).select(
         "customer_id", "burst_start", "burst_end", "ticket_count", "distinct_causes"
-    ).orderBy("customer_id", "burst_start")
+    )

@@ -12,7 +12,7 @@ from ticketscope.functions.measures import month_of
 def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
     """Write a CSV folder with a header row.
 
-    Fields holding the delimiter or quotes are quoted; leading and trailing
+    Fields holding the delimiter or quotes are quoted, quotes inside doubled; leading and trailing
     spaces are kept (Spark trims them on write unless told otherwise); NULL is
     an empty field and an empty string is ``""``.
     """
@@ -20,6 +20,7 @@ def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
        .option("header", True)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
+       .option("escape", '"')
        .option("lineSep", line_sep)
        .csv(path))
 
@@ -34,6 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True)
             .option("nullValue", "\u0000")
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
