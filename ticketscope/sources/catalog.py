@@ -123,7 +123,11 @@ def load_support_tables(raw: SupportTables, database: str, strict: bool = False,
         quality.assert_valid(quality.validate_support_tables(raw))
     create_support_schema(spark, database, {n: df.schema for n, df in frames.items()}, location, buckets)
     for name, df in frames.items():
-        replace_table_rows(df.distinct(), database, name)
+        rows = df.distinct()
+        if buckets and "ticket_id" in df.columns:
+            # Each task then writes one bucket's file, not one for every bucket.
+            rows = rows.repartition(buckets, "ticket_id")
+        replace_table_rows(rows, database, name)
     stored = tables_from_catalog(spark, database)
     save_table(quality.validate_support_tables(stored), database, "validation_report", location)
     counts = []

@@ -54,8 +54,8 @@ def archive_tickets_by_month(tickets: DataFrame, path: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # Each task writes the months it holds; no month is funnelled through a single task.
-        staged.write.mode("overwrite").partitionBy("month").parquet(path)
+        # Rows of a month meet in few files; a month too large for one task is split.
+        staged.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     stored = spark.read.option("basePath", path).parquet(path)
