@@ -109,11 +109,44 @@ def test_strict_load_raises_before_writing(spark, odd):
 
 def test_append_is_safe_to_rerun(spark, odd):
     db = f"append_{uuid.uuid4().hex[:8]}"
-    catalog.create_support_schema(spark, db, {"target": odd.tickets.schema})
+    incremental.create_append_target(spark, db, "target", odd.tickets.schema)
     first = incremental.append_new_rows(odd.tickets, db, "target", "ticket_id")
     second = incremental.append_new_rows(odd.tickets, db, "target", "ticket_id")
     assert first == odd.tickets.distinct().count() and second == 0
-    assert _same_rows(spark.table(f"{db}.target"), odd.tickets.distinct())
+    assert _same_rows(incremental.appended_rows(spark, db, "target"), odd.tickets.distinct())
+
+
+def test_append_shows_all_rows_of_a_run_or_none(spark):
+    db = f"append_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "id long, name string")
+    incremental.create_append_target(spark, db, "target", rows.schema)
+    assert incremental.append_new_rows(rows, db, "target", "id") == 2
+    assert incremental.append_new_rows(rows, db, "target", "id") == 0
+    more = rows.union(spark.createDataFrame([(2, "c"), (3, "d")], rows.schema)).repartition(4)
+    failing = more.withColumn("name", F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(F.col("name")))
+    with pytest.raises(Exception, match="stopped"):
+        incremental.append_new_rows(failing, db, "target", "id")
+    # A stopped run can leave finished files in its folder; they are not part of the table.
+    left = f"{catalog.table_folder(spark, f'{db}.target')}/load_id=stopped"
+    more.write.parquet(left)
+    assert _same_rows(incremental.appended_rows(spark, db, "target").where("id is not null"), rows.where("id = 1"))
+    assert incremental.append_new_rows(more, db, "target", "id") == 2
+
+
+@pytest.mark.parametrize("changed", [False, True])
+def test_failed_write_leaves_the_old_rows(spark, changed):
+    db = f"replace_{uuid.uuid4().hex[:8]}"
+    catalog.save_table(spark.range(10), db, "numbers")
+    before = spark.table(f"{db}.numbers")
+    bad = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error("stopped")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        catalog.save_table(bad.withColumn("more", F.lit(1)) if changed else bad, db, "numbers")
+    assert spark.table(f"{db}.numbers").count() == 10
+    after = spark.range(3).withColumn("more", F.lit(1)) if changed else spark.range(3)
+    assert catalog.save_table(after, db, "numbers").count() == 3
+    # A report that began on the old rows keeps them, and no helper tables are left.
+    assert before.count() == 10
+    assert [t.name for t in spark.catalog.listTables(db) if not t.isTemporary] == ["numbers"]
 
 
 def test_database_round_trip(spark, odd):

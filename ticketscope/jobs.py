@@ -437,10 +437,10 @@ def append_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append tickets twice into a fresh, empty target (the second run stands for a restart)."""
     m = _m(spark, tables_dir)
     target = f"tickets_appended_{uuid.uuid4().hex[:12]}"
-    catalog.create_support_schema(spark, REPORT_DATABASE, {target: m.tickets.schema})
+    incremental.create_append_target(spark, REPORT_DATABASE, target, m.tickets.schema)
     for _ in range(2):
         incremental.append_new_rows(m.tickets, REPORT_DATABASE, target, "ticket_id")
-    return spark.table(f"{REPORT_DATABASE}.{target}")
+    return incremental.appended_rows(spark, REPORT_DATABASE, target)
 
 
 def export_tables_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,30 +1,48 @@
-"""Incremental, re-runnable appends into a catalog table."""
+"""Incremental, re-runnable appends into a catalog table.
+
+The target is partitioned by load.  A run writes its rows into a folder of its own,
+which the catalog does not know yet, and then adds it to the table in one step: readers
+see all rows of a run or none, and what a stopped run left is never read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ticketscope.sources import catalog
+
+LOAD = "load_id"
 
-from ticketscope.sources.storage import checkpoint_root
+
+def create_append_target(spark: SparkSession, database: str, table: str, schema: T.StructType) -> None:
+    """Create an empty table for ``append_new_rows`` unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    columns = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+    folder = f"{catalog.database_location(spark, database)}/{table}"
+    catalog.create_table_if_absent(spark, database, table, columns, folder, partitioned_by=[LOAD])
+
+
+def appended_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """All rows of the target, without the column that tells the loads apart."""
+    return spark.table(f"`{database}`.`{table}`").drop(LOAD)
 
 
 def append_new_rows(rows: DataFrame, database: str, table: str, key: str) -> int:
-    """Append the distinct rows of ``rows`` whose ``key`` is not yet in ``database.table``.
-
-    The new rows are materialised under the checkpoint folder before the insert,
-    so the insert neither re-reads the target it is appending to nor depends on
-    it.  The insert is one Spark write job: its files become visible only when
-    the job commits, so a stopped run appends nothing, and a re-run after a stop
-    finds the already-appended keys and skips them.  Returns the number of rows
-    appended.
+    """Append the distinct rows of ``rows`` whose ``key`` is not yet in ``database.table``; return their number.
+
+    A null key counts as a key like any other, so a rerun appends nothing twice.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    full = f"`{database}`.`{table}`"
-    target = spark.table(full)
-    present = target.select(key).where(F.col(key).isNotNull()).distinct()
-    fresh = rows.distinct().join(present, key, "left_anti").select(*target.columns).checkpoint(eager=True)
-    appended = fresh.count()
+    spark, full, load = rows.sparkSession, f"`{database}`.`{table}`", uuid.uuid4().hex
+    target = appended_rows(spark, database, table)
+    present = target.select(F.col(key).alias("_present")).distinct()
+    fresh = rows.distinct().join(present, F.col(key).eqNullSafe(F.col("_present")), "left_anti").select(*target.columns)
+    folder = f"{catalog.table_folder(spark, full)}/{LOAD}={load}"
+    fresh.write.parquet(folder)
+    appended = spark.read.schema(target.schema).parquet(folder).count()
     if appended:
-        fresh.write.insertInto(full, overwrite=False)
+        spark.sql(f"ALTER TABLE {full} ADD PARTITION ({LOAD} = '{load}') LOCATION '{folder}'")
     return appended

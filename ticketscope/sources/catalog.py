@@ -1,9 +1,10 @@
 """Catalog set-up and loading: typed tables in a database, written without repeated rows.
 
-Tables are created as Parquet tables at an explicit location, so a catalog that
-forgets them (a new session with an in-memory catalog) can re-attach to the
-same files, and re-running a load replaces the data instead of failing or
-appending.
+Tables are Parquet tables at an explicit location.  Replacing a table's rows
+writes a complete new folder beside the present one and then points the table to
+it, so a write that fails leaves the old rows, and reports under way go on reading
+the folder they began with.  Folders that no table names any more are left for the
+cluster's own clean-up.
 
 The three tables keyed by ticket (tickets, feedback, change feed) can be
 bucketed on ticket_id.  Reports read from such a database join feedback to
@@ -13,6 +14,7 @@ the small per-customer or per-engineer partial sums are.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +47,9 @@ TICKET_KEYED = ("tickets", "customer_feedback", "ticket_updates")
 
 
 def create_table_if_absent(spark: SparkSession, database: str, name: str, schema: T.StructType,
-                           location: str, partitioned_by: list[str] | None = None,
+                           folder: str, partitioned_by: list[str] | None = None,
                            bucket_by: str | None = None, buckets: int | None = None) -> None:
-    """Create one Parquet table at ``location`` unless the catalog already has it."""
+    """Create one Parquet table at ``folder`` unless the catalog already has it."""
     full = f"{_quote(database)}.{_quote(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
         return
@@ -55,7 +57,7 @@ def create_table_if_absent(spark: SparkSession, database: str, name: str, schema
     partition = f" PARTITIONED BY ({', '.join(_quote(c) for c in partitioned_by)})" if partitioned_by else ""
     clustering = f" CLUSTERED BY ({_quote(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by and buckets else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet{partition}{clustering} "
-              f"LOCATION '{location}/{name}'")
+              f"LOCATION '{folder}'")
 
 
 def create_support_schema(spark: SparkSession, database: str,
@@ -70,7 +72,7 @@ def create_support_schema(spark: SparkSession, database: str,
     root = location or database_location(spark, database)
     for name, schema in schemas.items():
         keyed = name in TICKET_KEYED and "ticket_id" in schema.fieldNames()
-        create_table_if_absent(spark, database, name, schema, root,
+        create_table_if_absent(spark, database, name, schema, f"{root}/{name}",
                                bucket_by="ticket_id" if keyed else None, buckets=buckets if keyed else None)
     present = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     missing = [n for n in schemas if n not in present]
@@ -84,26 +86,46 @@ def create_support_schema(spark: SparkSession, database: str,
 
 
 def replace_table_rows(df: DataFrame, database: str, name: str) -> None:
-    """Overwrite the rows of an existing table with ``df`` (columns matched by name)."""
+    """Replace all rows of an existing table by those of ``df`` (columns matched by name), or none if the write fails."""
     spark = df.sparkSession
-    target = spark.table(f"{_quote(database)}.{_quote(name)}")
-    df.select(*target.columns).write.insertInto(f"{_quote(database)}.{_quote(name)}", overwrite=True)
+    full = f"{_quote(database)}.{_quote(name)}"
+    version = _version_of(name)
+    staged, folder = f"{_quote(database)}.{_quote(version)}", f"{table_folder(spark, full).rsplit('/', 1)[0]}/{version}"
+    spark.sql(f"CREATE TABLE {staged} LIKE {full} LOCATION '{folder}'")
+    try:
+        df.select(*spark.table(full).columns).write.insertInto(staged)
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+    finally:
+        # Forgets the second name only: files at an explicit location stay.
+        spark.sql(f"DROP TABLE {staged}")
+
+
+def _version_of(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, full_name: str) -> str:
+    """The folder that a table's files are in."""
+    return spark.sql(f"DESCRIBE FORMATTED {full_name}").where("col_name = 'Location'").tail(1)[0].data_type.rstrip("/")
 
 
 def save_table(df: DataFrame, database: str, name: str, location: str | None = None) -> DataFrame:
-    """Write ``df`` as ``database.name``, replacing any earlier version, and return the stored table."""
+    """Write ``df`` as ``database.name``, replacing any earlier version, and return the stored table.
+
+    Where the columns changed, the table is declared anew once its new rows are complete.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     root = location or database_location(spark, database)
     full = f"{_quote(database)}.{_quote(name)}"
-    existing = spark.catalog.tableExists(f"{database}.{name}")
-    if existing and [f.simpleString() for f in spark.table(full).schema.fields] != \
-            [f.simpleString() for f in df.schema.fields]:
-        spark.sql(f"DROP TABLE {full}")
-        existing = False
-    if not existing:
-        create_table_if_absent(spark, database, name, df.schema, root)
-    replace_table_rows(df, database, name)
+    if spark.catalog.tableExists(f"{database}.{name}") and \
+            [f.simpleString() for f in spark.table(full).schema.fields] == [f.simpleString() for f in df.schema.fields]:
+        replace_table_rows(df, database, name)
+    else:
+        folder = f"{root}/{_version_of(name)}"
+        df.write.parquet(folder)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        create_table_if_absent(spark, database, name, df.schema, folder)
     return spark.table(full)
 
 
