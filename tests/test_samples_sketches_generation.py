@@ -88,6 +88,14 @@ def test_sampled_mean_covers_population_mean(odd, data_root):
     assert abs(pop.mean() - got.est_avg_csat) <= 4 * s / math.sqrt(got.sample_rows)
 
 
+def test_copies_of_a_rating_are_drawn_independently(spark):
+    one_key = spark.range(40_000).selectExpr("1L as feedback_id", "id as ticket_id", "4 as rating", "'' as comments")
+    got = sampling.sampled_mean_estimate(one_key, 0.1, seed=3).first()
+    assert got.population_rows == 40_000 and got.est_avg_csat == 4
+    assert abs(got.sample_rows - 4000) <= 5 * math.sqrt(4000)
+    assert sampling.sampled_mean_estimate(one_key.repartition(5), 0.1, seed=3).first() == got
+
+
 def _share_ok(series: pd.Series, value, p: float) -> bool:
     n = len(series)
     return abs((series == value).mean() - p) <= 4 * math.sqrt(p * (1 - p) / n)

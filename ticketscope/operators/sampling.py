@@ -7,8 +7,6 @@ same draws.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,8 @@ from ticketscope.operators.numbering import number_rows
 from ticketscope.sources.storage import checkpoint_root
 
 _SCALE = 1 << 62
+# Copies of a row that are drawn from one array.
+DRAW_BLOCK = 10_000
 
 
 def uniform_draw(seed: int, tag: str, *keys: str | Column) -> Column:
@@ -67,15 +67,19 @@ def sample_closed_tickets(tickets: DataFrame, n: int, seed: int = 42) -> DataFra
     return sample_exact(tickets.where(is_closed()), "ticket_id", n, seed)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, decided by a hash of its ``keys``."""
-    return df.where(uniform_draw(seed, "bernoulli", *keys) < F.lit(fraction))
-
-
 def sampled_mean_estimate(feedback: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Mean rating estimated from a Bernoulli sample of valid ratings, with a 95% confidence interval."""
-    population = feedback.where(F.col("rating").between(1, 5))
-    flagged = population.withColumn("_in", uniform_draw(seed, "bernoulli", *population.columns) < F.lit(fraction))
+    """Mean rating estimated from a Bernoulli sample of valid ratings, with a 95% confidence interval.
+
+    Every row has a draw of its own: rows that agree in id and rating are counted and then
+    drawn by their number, in blocks, so repeated rows enter the sample independently.
+    """
+    population = feedback.where(F.col("rating").between(1, 5)).select("feedback_id", "rating")
+    counted = population.groupBy("feedback_id", "rating").agg(F.count(F.lit(1)).alias("_copies"))
+    last = F.col("_copies") - 1
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor(last / DRAW_BLOCK))))
+    start = F.col("_block") * DRAW_BLOCK
+    rows = blocks.withColumn("_copy", F.explode(F.sequence(start, F.least(last, start + DRAW_BLOCK - 1))))
+    flagged = rows.withColumn("_in", uniform_draw(seed, "bernoulli", "feedback_id", "rating", "_copy") < F.lit(fraction))
     stats = flagged.agg(
         F.count(F.lit(1)).alias("population_rows"),
         F.count(F.when(F.col("_in"), 1)).alias("sample_rows"),

@@ -2,12 +2,14 @@
 
 Quantiles and distinct counts use Spark's built-in mergeable sketches
 (``percentile_approx`` is a Greenwald-Khanna summary, ``approx_count_distinct``
-is HyperLogLog++); each task builds a small summary and only the summaries are
+is HyperLogLog++, ``approx_top_k`` a frequent-items sketch); each task builds a small summary and only the summaries are
 shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,17 @@ def approx_distinct_customers_by_month(tickets: DataFrame) -> DataFrame:
 def heavy_customers(tickets: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Customers raising at least a share ``phi`` of the tickets that name a customer.
 
-    Counting per customer is a single scan with a map-side partial aggregate:
-    each task emits one partial count per customer it saw, so even an account
-    holding a tenth of all tickets costs one row per task.  The counts are
-    exact, which satisfies any error bound ``eps``; the threshold keeps every
-    customer at or above ``phi`` and none below ``phi - eps``.
+    One scan builds a frequent-items sketch in every task, and only the sketches
+    meet.  A sketch that tracks n customers is off by at most 3.5 / n of all
+    tickets, so n follows from ``eps``.  Customers are kept from ``phi - eps / 2`` on with
+    half that error either way: none at or above ``phi`` is missed, none below
+    ``phi - eps`` is named.
     """
-    rows = tickets.where(F.col("customer_id").isNotNull())
-    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_tickets"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    scored = counts.withColumn("est_share", F.col("est_tickets") / total)
-    return scored.where(F.col("est_share") >= F.lit(phi)).select(
-        "customer_id", "est_tickets", "est_share").orderBy(F.col("est_tickets").desc(), "customer_id")
+    tracked = math.ceil(7 / eps)
+    most = min(tracked, math.ceil(1 / (phi - eps)) + 1)
+    found = tickets.where(F.col("customer_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(customer_id, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_all"))
+    scored = found.select(F.explode("_top").alias("_one"), "_all").select(
+        F.col("_one.item").alias("customer_id"), F.col("_one.count").alias("est_tickets"),
+        (F.col("_one.count") / F.col("_all")).alias("est_share"))
+    return scored.where(F.col("est_share") >= F.lit(phi - eps / 2)).orderBy(F.col("est_tickets").desc(), "customer_id")

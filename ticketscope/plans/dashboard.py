@@ -25,6 +25,7 @@ from ticketscope.functions.measures import (
 )
 from ticketscope.operators.rollup import partial_sums, resum, with_feedback_fanout
 from ticketscope.plans import root_cause, trends
+from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
 LONG_COLUMNS = ["visual", "category", "series", "value"]
@@ -67,19 +68,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def dashboard_executive_charts(m: SupportTables) -> DataFrame:
-    """Tickets by status, by priority and by creation month, as one long table."""
-    t = m.tickets
+    """Tickets by status, by priority and by creation month, as one long table from one scan."""
+    keys = ["status", "priority", "month"]
+    t = m.tickets.select("status", "priority", month_of().alias("month"))
+    counted = t.groupingSets([[k] for k in keys], *keys).agg(
+        *[F.grouping(k).alias(f"not_{k}") for k in keys], F.count(F.lit(1)).cast("double").alias("value"))
 
-    def counted(key: F.Column, visual: str) -> DataFrame:
-        g = t.groupBy(key.alias("category")).agg(F.count(F.lit(1)).cast("double").alias("value"))
-        return g.select(F.lit(visual).alias("visual"), F.col("category").cast("string").alias("category"),
-                        F.lit("tickets").alias("series"), "value")
+    def of_present_key(value) -> F.Column:
+        return F.coalesce(*[F.when(F.col(f"not_{k}") == 0, value(k)) for k in keys])
 
-    return _union([
-        counted(F.col("status"), "tickets_by_status"),
-        counted(F.col("priority"), "tickets_by_priority"),
-        counted(month_of(), "tickets_by_month"),
-    ])
+    return counted.select(of_present_key(lambda k: F.lit(f"tickets_by_{k}")).alias("visual"),
+                          of_present_key(lambda k: F.col(k).cast("string")).alias("category"),
+                          F.lit("tickets").alias("series"), "value")
 
 
 def _customer_page_sums(m: SupportTables) -> DataFrame:
@@ -115,12 +115,12 @@ def _customer_page_sums(m: SupportTables) -> DataFrame:
 def dashboard_customers(m: SupportTables, plans: Sequence[str] | None = None) -> DataFrame:
     """Customer page: top ten customers, industry breakdown, compliance by plan and CSAT by industry.
 
-    All four visuals come from one per-customer aggregate, which Spark computes
-    once and reuses for each visual.
+    All four visuals come from one per-customer aggregate, which is computed once
+    and kept for them.
     """
     customers = m.customers if plans is None else m.customers.where(F.col("subscription_plan").isin(*plans))
     dims = customers.select("customer_id", "customer_name", "industry", "subscription_plan")
-    per_customer = _customer_page_sums(m).join(dims, "customer_id", "inner")
+    per_customer = computed_once(_customer_page_sums(m).join(dims, "customer_id", "inner"))
     keys = ["customer_name", "industry", "subscription_plan"]
     top = per_customer.groupBy(*keys).agg(
         F.sum("t_rows").alias("total_tickets"), F.sum("t_open").alias("open_tickets"),
@@ -153,8 +153,8 @@ def dashboard_engineers(m: SupportTables, teams: Sequence[str] | None = None) ->
     engineers = m.engineers if teams is None else m.engineers.where(F.col("team").isin(*teams))
     names = ["rows", "hours_sum", "hours_n", "met_rows", "rating_sum", "rating_n"]
     fan = with_feedback_fanout(m.tickets.where(is_closed()), m.feedback)
-    per_engineer = partial_sums(fan, ["engineer_id"], names, weight="w").join(
-        engineers.select("engineer_id", "engineer_name", "team"), "engineer_id", "inner")
+    per_engineer = computed_once(partial_sums(fan, ["engineer_id"], names, weight="w").join(
+        engineers.select("engineer_id", "engineer_name", "team"), "engineer_id", "inner"))
 
     def measures(keys: list[str], count_name: str) -> DataFrame:
         g = resum(per_engineer, keys, names)

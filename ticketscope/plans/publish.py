@@ -1,12 +1,13 @@
 """Publish every report and dashboard dataset as a named table.
 
-The five input tables are first checkpointed (copied under the shared
-checkpoint folder), so every published table of one run is computed from the
-same snapshot even if the sources change while the run is in progress.
+The five input tables are first copied as Parquet under the shared checkpoint
+folder, so every published table of one run is computed from the same snapshot even
+if the sources change meanwhile, and each report reads only the columns it needs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -61,28 +62,37 @@ REPORTS: dict[str, Report] = {
 }
 
 
-def _table_suffix(value: str) -> str:
-    return "".join(ch.lower() if ch.isalnum() else "_" for ch in value).strip("_")
+def table_names(prefix: str, values: list[str]) -> dict[str, str]:
+    """A table name for each value; values that differ only in case or punctuation are numbered."""
+    names, seen = {}, Counter()
+    for value in sorted(values):
+        name = prefix + "".join(ch.lower() if ch.isalnum() else "_" for ch in value).strip("_")
+        seen[name] += 1
+        names[value] = name if seen[name] == 1 else f"{name}__{seen[name]}"
+    return names
 
 
 def snapshot(m: SupportTables) -> SupportTables:
-    """The five report inputs, checkpointed so that later reads see one consistent copy."""
-    storage.checkpoint_root(m.tickets.sparkSession)
-    return m.replace(tickets=m.tickets.checkpoint(), customers=m.customers.checkpoint(),
-                     products=m.products.checkpoint(), engineers=m.engineers.checkpoint(),
-                     feedback=m.feedback.checkpoint())
+    """The five report inputs, copied so that later reads see one consistent state."""
+    spark = m.tickets.sparkSession
+    folder = storage.job_folder(spark, "report_snapshot")
+    copies = {}
+    for name in ("tickets", "customers", "products", "engineers", "feedback"):
+        getattr(m, name).write.parquet(f"{folder}/{name}")
+        copies[name] = spark.read.parquet(f"{folder}/{name}")
+    return m.replace(**copies)
 
 
 def publish_report_tables(m: SupportTables, database: str) -> DataFrame:
     """Write every report to ``database.<name>`` (replacing earlier versions); return rows per table."""
     snap = snapshot(m)
     jobs: dict[str, DataFrame] = {name: report(snap) for name, report in REPORTS.items()}
-    for p in PRIORITIES:
-        jobs[f"sla_report_{_table_suffix(p)}"] = kpi.sla_report(snap, p)
+    for p, name in table_names("sla_report_", list(PRIORITIES)).items():
+        jobs[name] = kpi.sla_report(snap, p)
     # Teams are a short list of labels, so they are fetched to choose the per-team reports.
     teams = [r["team"] for r in snap.engineers.where(F.col("team").isNotNull()).select("team").distinct().collect()]
-    for team in sorted(teams):
-        jobs[f"engineer_report_{_table_suffix(team)}"] = segments.engineer_report(snap, team)
+    for team, name in table_names("engineer_report_", teams).items():
+        jobs[name] = segments.engineer_report(snap, team)
     counts = []
     for name, df in jobs.items():
         stored = catalog.save_table(df, database, name)

@@ -22,6 +22,7 @@ from ticketscope.functions.measures import (
 )
 from ticketscope.operators.ranking import asc_nulls_first, rank_desc
 from ticketscope.operators.rollup import partial_sums, rated_tickets, resum, with_feedback_fanout
+from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
 ENGINEER_GROUP = ["engineer_name", "team"]
@@ -32,11 +33,12 @@ def _resolved_by_engineer(m: SupportTables) -> DataFrame:
     parts = partial_sums(m.tickets.where(is_closed()), ["engineer_id"], names)
     dims = m.engineers.select("engineer_id", *ENGINEER_GROUP)
     g = resum(parts.join(dims, "engineer_id", "inner"), ENGINEER_GROUP, names)
-    return g.select(
+    # Ranks are joined back to this result, so it is kept instead of scanning the tickets again.
+    return computed_once(g.select(
         *ENGINEER_GROUP,
         F.col("rows").alias("tickets_resolved"),
         exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
-    )
+    ))
 
 
 def engineer_ranking(m: SupportTables) -> DataFrame:

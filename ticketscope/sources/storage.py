@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,6 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, for small results that a report uses more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root (a fresh one unless ``run_id`` is given)."""
     return f"{checkpoint_root(spark)}/ticketscope/{job}/{run_id or uuid.uuid4().hex}"
