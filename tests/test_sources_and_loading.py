@@ -198,3 +198,10 @@ def test_csv_doubles_quotes_both_ways(spark, scratch_dir):
     write_csv(names.coalesce(1), f"{scratch_dir}/names")
     assert any('"The ""Old"" Mill, Ltd"' in r.value for r in spark.read.text(f"{scratch_dir}/names").collect())
     assert sorted(map(tuple, read_csv(spark, f"{scratch_dir}/names", names.schema).collect())) == sorted(map(tuple, names.collect()))
+
+
+def test_dimensions_may_come_as_csv(spark, data_root, scratch_dir, odd):
+    files.write_csv(odd.products, f"{scratch_dir}/products.csv")
+    assert _same_rows(tables.read_table(spark, scratch_dir, "products"), odd.products)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        tables.read_table(spark, scratch_dir, "tickets")

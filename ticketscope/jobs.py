@@ -4,8 +4,7 @@ Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` is a
 folder holding ``<table>.parquet`` for the six support tables, or
 ``catalog:<database>`` for tables stored by ``load_support_tables`` (whose
 ticket-keyed tables are bucketed on ticket_id, so feedback joins tickets
-without a shuffle).  Each returns a lazy DataFrame built with the job's default
-parameters.  Streaming jobs need a folder, since they read files as they arrive.
+without a shuffle).  Further arguments have the job's defaults.  Streaming jobs need a folder, since they read files as they arrive.
 """
 
 from __future__ import annotations
@@ -62,18 +61,18 @@ def tickets_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.tickets_by_priority(_m(spark, tables_dir))
 
 
-def overdue_open_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.overdue_open_tickets(_m(spark, tables_dir))
+def overdue_open_tickets(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return kpi.overdue_open_tickets(_m(spark, tables_dir), as_of)
 
 
-def sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SLA report for Critical tickets."""
-    return kpi.sla_report(_m(spark, tables_dir), "Critical")
+def sla_report(spark: SparkSession, tables_dir: str, priority: str = "Critical") -> DataFrame:
+    """The SLA report for tickets of one priority."""
+    return kpi.sla_report(_m(spark, tables_dir), priority)
 
 
 # Customer, product, engineer and team reports
-def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.top_customers(_m(spark, tables_dir))
+def top_customers(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    return segments.top_customers(_m(spark, tables_dir), limit=limit)
 
 
 def problem_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,29 +87,29 @@ def service_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.service_by_plan(_m(spark, tables_dir))
 
 
-def engineer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.engineer_performance(_m(spark, tables_dir))
+def engineer_performance(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
+    return segments.engineer_performance(_m(spark, tables_dir), limit=limit)
 
 
 def team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.team_performance(_m(spark, tables_dir))
 
 
-def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.at_risk_customers(_m(spark, tables_dir))
+def at_risk_customers(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    return segments.at_risk_customers(_m(spark, tables_dir), limit=limit)
 
 
 def volume_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.volume_by_country(_m(spark, tables_dir))
 
 
-def customer_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.customer_health(_m(spark, tables_dir))
+def customer_health(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    return segments.customer_health(_m(spark, tables_dir), limit=limit)
 
 
-def engineer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The engineer report for the Service Desk team."""
-    return segments.engineer_report(_m(spark, tables_dir), "Service Desk")
+def engineer_report(spark: SparkSession, tables_dir: str, team: str = "Service Desk") -> DataFrame:
+    """The engineer report for one team."""
+    return segments.engineer_report(_m(spark, tables_dir), team)
 
 
 # Rankings and trends
@@ -130,8 +129,8 @@ def top_engineers_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.top_engineers_per_team(_m(spark, tables_dir))
 
 
-def sla_breach_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.sla_breach_hotspots(_m(spark, tables_dir))
+def sla_breach_hotspots(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
+    return trends.sla_breach_hotspots(_m(spark, tables_dir), limit=limit)
 
 
 def monthly_trend_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +182,8 @@ def product_root_cause_matrix(spark: SparkSession, tables_dir: str) -> DataFrame
     return root_cause.product_root_cause_matrix(_m(spark, tables_dir))
 
 
-def recurring_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return root_cause.recurring_incidents(_m(spark, tables_dir))
+def recurring_incidents(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    return root_cause.recurring_incidents(_m(spark, tables_dir), limit=limit)
 
 
 def root_cause_csat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,16 +203,16 @@ def dashboard_executive_charts(spark: SparkSession, tables_dir: str) -> DataFram
     return dashboard.dashboard_executive_charts(_m(spark, tables_dir))
 
 
-def dashboard_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dashboard_customers(_m(spark, tables_dir))
+def dashboard_customers(spark: SparkSession, tables_dir: str, plans: list[str] | None = None) -> DataFrame:
+    return dashboard.dashboard_customers(_m(spark, tables_dir), plans)
 
 
-def dashboard_engineers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dashboard_engineers(_m(spark, tables_dir))
+def dashboard_engineers(spark: SparkSession, tables_dir: str, teams: list[str] | None = None) -> DataFrame:
+    return dashboard.dashboard_engineers(_m(spark, tables_dir), teams)
 
 
-def dashboard_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dashboard_incidents(_m(spark, tables_dir))
+def dashboard_incidents(spark: SparkSession, tables_dir: str, priorities: list[str] | None = None) -> DataFrame:
+    return dashboard.dashboard_incidents(_m(spark, tables_dir), priorities)
 
 
 # ---------------------------------------------------------------------------
@@ -233,12 +232,12 @@ def score_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Operations
-def open_ticket_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return operations.open_ticket_aging(_m(spark, tables_dir), AGING_AS_OF)
+def open_ticket_aging(spark: SparkSession, tables_dir: str, as_of: str = AGING_AS_OF) -> DataFrame:
+    return operations.open_ticket_aging(_m(spark, tables_dir), as_of)
 
 
-def backlog_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return operations.backlog_by_team(_m(spark, tables_dir), AGING_AS_OF)
+def backlog_by_team(spark: SparkSession, tables_dir: str, as_of: str = AGING_AS_OF) -> DataFrame:
+    return operations.backlog_by_team(_m(spark, tables_dir), as_of)
 
 
 def daily_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,9 +295,9 @@ def sample_closed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_feedback_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New consecutive feedback keys from 1, in (ticket_id, feedback_id) order."""
-    fb = _m(spark, tables_dir).feedback.distinct()
+    fb = _m(spark, tables_dir).feedback.distinct().select("feedback_id", "ticket_id")
     order = [F.col("ticket_id").asc_nulls_first(), F.col("feedback_id").asc()]
-    return numbering.number_rows(fb, order, out="new_id", start=1).select("feedback_id", "ticket_id", "new_id")
+    return numbering.number_rows(fb, order, out="new_id", start=1)
 
 
 # Learned scores

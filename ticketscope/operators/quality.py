@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import PRIORITIES, STATUSES, count_when, is_closed
+from ticketscope.operators.rollup import join_spread
 from ticketscope.sources.storage import checkpoint_root
 from ticketscope.sources.tables import KEYS, SupportTables
 
@@ -105,11 +106,16 @@ def check_foreign_keys(m: SupportTables) -> DataFrame:
     """Rows whose non-NULL foreign key is missing from its parent table (NULL passes)."""
     frames = m.by_name()
     parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        orphans = orphan_keys(frames[child], column, frames[parent], KEYS[parent])
-        parts.append(orphans.agg(
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit("foreign_key").alias("rule"), F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")))
+    for child in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        parents = {column: parent for table, column, parent in FOREIGN_KEYS if table == child}
+        # All keys of a table are counted as (column, value) rows in one scan.
+        cells = [F.struct(F.lit(c).alias("key_name"), F.col(c).alias("value")) for c in parents]
+        used = frames[child].select(F.inline(F.array(*cells))).where("value is not null").groupBy(
+            "key_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        known = _union([frames[p].select(F.lit(c).alias("key_name"), F.col(KEYS[p]).alias("value")) for c, p in parents.items()])
+        orphans = used.join(known, ["key_name", "value"], "left_anti")
+        rules = [(child, c, "foreign_key", F.sum(F.when(F.col("key_name") == c, F.col("rows")))) for c in parents]
+        parts.append(_rule_rows(child, rules, orphans))
     return _union(parts)
 
 
@@ -152,31 +158,33 @@ def assert_valid(report: DataFrame) -> None:
 
 
 # Orphan id sets up to this many keys are broadcast to the fact rows; larger ones are joined by
-# shuffle, where adaptive execution splits any skewed key.
+# shuffle, with each id's rows spread over many tasks.
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def _flag_orphans(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: the row's non-NULL ``column`` is missing from the parent keys.
+def _flag_orphans(df: DataFrame, raw: DataFrame, column: str, parent: DataFrame, row_key: str, flag: str) -> DataFrame:
+    """Add a boolean ``flag``: the row's non-NULL ``column`` is missing from the parent's column of that name.
 
-    The orphan ids are found on distinct values (one partial count per id and
-    task), materialised, and their number checked: a small set is broadcast so
+    The orphan ids are found among the distinct values of ``raw``, the table before repeats were
+    removed (one partial count per id and task), materialised, and their number checked: a small set is broadcast so
     the fact rows are never shuffled on a possibly skewed foreign key.
     """
-    orphans = orphan_keys(df, column, parent, parent_key).select(column, F.lit(True).alias(flag))
+    orphans = orphan_keys(raw, column, parent, column).select(column, F.lit(True).alias(flag))
     orphans = orphans.checkpoint(eager=True)
     if orphans.count() <= BROADCAST_KEY_LIMIT:
-        orphans = F.broadcast(orphans)
-    return df.join(orphans, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        joined = df.join(F.broadcast(orphans), column, "left")
+    else:
+        joined = join_spread(df, orphans, column, row_key)
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def quarantine_tickets(m: SupportTables) -> DataFrame:
     """Distinct ticket rows with ``reason``: the first failed rule, NULL when the row is valid."""
     checkpoint_root(m.tickets.sparkSession)
     t = m.tickets.distinct()
-    t = _flag_orphans(t, "customer_id", m.customers, "customer_id", "_orphan_customer")
-    t = _flag_orphans(t, "product_id", m.products, "product_id", "_orphan_product")
-    t = _flag_orphans(t, "engineer_id", m.engineers, "engineer_id", "_orphan_engineer")
+    t = _flag_orphans(t, m.tickets, "customer_id", m.customers, "ticket_id", "_orphan_customer")
+    t = _flag_orphans(t, m.tickets, "product_id", m.products, "ticket_id", "_orphan_product")
+    t = _flag_orphans(t, m.tickets, "engineer_id", m.engineers, "ticket_id", "_orphan_engineer")
     priority, status = F.col("priority"), F.col("status")
     reason = (
         F.when(priority.isNull() | ~priority.isin(*PRIORITIES), "bad_priority")
@@ -193,7 +201,7 @@ def quarantine_feedback(m: SupportTables) -> DataFrame:
     """Distinct feedback rows with ``reason``: unknown_ticket, rating_out_of_range or NULL (valid)."""
     checkpoint_root(m.feedback.sparkSession)
     fb = m.feedback.distinct()
-    fb = _flag_orphans(fb, "ticket_id", m.tickets, "ticket_id", "_orphan_ticket")
+    fb = _flag_orphans(fb, m.feedback, "ticket_id", m.tickets, "feedback_id", "_orphan_ticket")
     lo, hi = RATING_RANGE
     rating = F.col("rating")
     reason = (
@@ -248,7 +256,7 @@ def clean_ticket_categories(tickets: DataFrame) -> DataFrame:
     winners = spellings.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).select(
         "_cause_key", F.col("_spelling").alias("_clean_cause"))
     t = tickets.distinct().withColumn("_cause_key", F.lower(_stripped(cause)))
-    t = t.join(winners, "_cause_key", "left")
+    t = join_spread(t, winners, "_cause_key", "ticket_id")
     cleaned = t.select(
         *[c for c in tickets.columns if c not in ("priority", "status", "root_cause")],
         _canonical(F.col("priority"), PRIORITIES).alias("priority"),

@@ -94,3 +94,14 @@ def partial_sums(df: DataFrame, keys: Sequence[str | Column], names: Iterable[st
 def resum(df: DataFrame, keys: Sequence[str | Column], names: Iterable[str]) -> DataFrame:
     """Combine partial sums at a coarser grain (sums add; first and last dates take min and max)."""
     return df.groupBy(*keys).agg(*[_RESUM.get(n, F.sum)(n).alias(n) for n in names])
+
+
+def join_spread(facts: DataFrame, dims: DataFrame, key: str, spread_by: str, parts: int = 32) -> DataFrame:
+    """Left join of raw facts to a dimension's columns, with each key's facts spread over ``parts`` tasks.
+
+    The dimension is repeated once for every part, so a key that holds a large share of
+    the facts never meets in one task.
+    """
+    slot = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    repeated = dims.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return facts.withColumn("_slot", slot).join(repeated, [key, "_slot"], "left").drop("_slot")

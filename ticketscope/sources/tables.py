@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ticketscope.sources.files import read_csv
+
 CUSTOMERS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("customer_name", T.StringType()),
@@ -73,6 +76,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "ticket_updates": UPDATES,
 }
 
+# Tables that may also come as CSV files.
+DIMENSIONS = ("customers", "products", "support_engineers")
+
 # Primary key of each table (the change feed's key is its event id).
 KEYS = {
     "customers": "customer_id",
@@ -130,8 +136,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table from ``folder/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One table from ``folder/<name>.parquet``, or else from ``<name>.csv``, with its declared schema."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND" or name not in DIMENSIONS:
+            raise
+        return read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name])
 
 
 def read_support_tables(spark: SparkSession, folder: str) -> SupportTables:
