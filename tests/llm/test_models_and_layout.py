@@ -44,6 +44,22 @@ def test_quality_without_labels_is_undecided(labelled):
     assert {r.score for r in quality.score_documents(docs.limit(5), labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxic_words_are_known_by_their_beginning():
+    assert toxicity.forms("grumblers") == ["grumblers", "grumbler*", "grumble*", "grumbl*", "grumb*"]
+    assert toxicity.known_form("grumblish", {"grumb*", "grumbl*"}) == "grumbl*"
+    assert toxicity.known_form("grim", {"grumb*"}) is None
+
+
+def test_one_doubtful_word_in_a_long_text_is_chance():
+    # Made-up counts: toxic texts hold three such words in a hundred, clean ones one in a thousand.
+    words = np.array([100, 200, 1000, 100, 1000, 2000] * 20)
+    label = np.array([1, 1, 1, 0, 0, 0] * 20)
+    expected = np.where(label == 1, words * 0.03, words * 0.001)
+    model = toxicity.ToxicityModel({"grumb*": 9.0}, -3.0, 0.0, np.zeros((2, 2)), toxicity.fit_documents(label, expected, words))
+    scores = [found[0] for found in toxicity.tag(["grumbler " * 3 + "mild " * 90, "grumbler " + "mild " * 900, "mild", ""], model)]
+    assert scores[0] > 0.5 > scores[1] > scores[2] == scores[3]
+
+
 def test_toxicity_of_held_out_documents(labelled):
     docs, labels = labelled
     model = toxicity.learn(docs, labels)

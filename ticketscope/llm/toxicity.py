@@ -3,18 +3,22 @@
 Documents are labelled, words are not.  A word counts as toxic in a toxic
 document if it stands in many different surroundings there and in few elsewhere.
 Each document names one pair of neighbours for each of its words, the one with the
-smallest hash; copies name the same pair, so they cannot vouch for their words.  On sentences labelled in this way a two-state chain
+smallest hash; copies name the same pair, so they cannot vouch for their words.
+Word beginnings are judged in the same way, so the model also knows a toxic word by a
+form that it never saw.  On sentences labelled in this way a two-state chain
 (clean, toxic) learns weights for words, their neighbours and state changes.
 
-Forward-backward gives every word its probability of being toxic.  A document's
-score is the probability that any of them is.  Sentences without a word that the
-model knows are clean by construction and are not run through the chain.
+Forward-backward gives every word its probability of being toxic.  Their sum over
+known words is the number of toxic words to expect in a document, and a logistic curve over that number
+and the document's length, fitted to the labels, turns it into a score: one doubtful
+word in a long text is chance, two in a short one are not.  Sentences without a word
+that the model knows are clean by construction and are not run through the chain.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,16 +30,29 @@ from ticketscope.llm.labels import learnable
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 BLANK_SCORE = 0.001
+# Lengths of the word beginnings that can count as toxic.
+SHORTEST, LONGEST = 5, 8
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of the toxic state against the clean one."""
 
-    words: dict[str, float]
+    words: dict[str, float]  # a trailing * marks a word's beginning
     bias: float
     neighbour: float
     changes: np.ndarray  # log weights from state to state
+    document: tuple[float, float, float] = (4.0, 0.0, 3.0)  # weights of toxic words, of length, and constant
+
+
+def forms(word: str) -> list[str]:
+    """The word and its beginnings, longest first."""
+    return [word, *(word[:k] + "*" for k in range(min(LONGEST, len(word) - 1), SHORTEST - 1, -1))]
+
+
+def known_form(word: str, known) -> str | None:
+    """The longest form of ``word`` that is among the known ones."""
+    return next((f for f in forms(word) if f in known), None)
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +95,7 @@ def train(sentences: list[tuple[list[str], bool]], toxic_words: list[str], round
     number = {w: i + 1 for i, w in enumerate(toxic_words)}
     weights, changes = np.zeros(len(toxic_words) + 3), np.zeros((2, 2))
     if sentences:
-        ids, lengths = _padded([np.array([number.get(w, 0) for w in words]) for words, _ in sentences])
+        ids, lengths = _padded([np.array([number.get(known_form(w, number), 0) for w in words]) for words, _ in sentences])
         real = np.arange(ids.shape[1]) < lengths[:, None]
         known = ids > 0
         truth = known & np.array([toxic for _, toxic in sentences])[:, None]
@@ -127,8 +144,9 @@ def learn(
                 words, least = WORD.findall(text.lower()), {}
                 for a, w, b in zip(["", *words], words, [*words[1:], ""]):
                     pair = hash_pair(a, b)
-                    if pair < least.get(w, 2**63):
-                        least[w] = pair
+                    for form in forms(w):
+                        if pair < least.get(form, 2**63):
+                            least[form] = pair
                 rows += [(w, label, pair) for w, pair in least.items()]
             yield pd.DataFrame(rows, columns=["word", "label", "pair"])
 
@@ -139,7 +157,7 @@ def learn(
     found = counts.where(_surprise(F.col("toxic"), F.col("clean"), share) >= evidence)
     found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy(F.desc("toxic"), "word").limit(2000)
     toxic_words = [r.word for r in found.collect()]
-    wanted = set(toxic_words)
+    heads = _heads(toxic_words)
 
     def sentences(batches):
         for batch in batches:
@@ -147,12 +165,37 @@ def learn(
             for text, label in zip(batch.text, batch.label):
                 for k, part_ in enumerate(SENTENCE.findall(text.lower())):
                     words = WORD.findall(part_)[:60]
-                    if words and (k % 20 == 0 or not wanted.isdisjoint(words)):
+                    if words and (k % 20 == 0 or not heads.isdisjoint([w[:SHORTEST] for w in words])):
                         rows.append((words, label, hash_pair(part_, "")))
             yield pd.DataFrame(rows, columns=["words", "label", "place"])
 
     drawn = texts.mapInPandas(sentences, "words array<string>, label int, place long").orderBy("place", "label").limit(most_sentences)
-    return train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words)
+    model = train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words)
+    # One small row for each document of the sample.
+    facts = texts.select("label", toxicity(F.col("text"), model).alias("found")).select("label", "found.expected", "found.words").collect()
+    return replace(model, document=fit_documents(*np.array(facts, float).reshape(-1, 3).T))
+
+
+def _heads(known) -> set[str]:
+    """The first letters that every word with a known form begins with."""
+    return {w.rstrip("*")[:SHORTEST] for w in known}
+
+
+def _evidence(expected: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.stack([np.log(expected + 0.1), np.log(words + 1), np.ones(len(words))], 1)
+
+
+def fit_documents(label: np.ndarray, expected: np.ndarray, words: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of labels on expected toxic words and length, by Newton steps."""
+    facts, weights = _evidence(expected, words), np.array(ToxicityModel.document)
+    if len(set(label)) < 2:
+        return tuple(weights.tolist())
+    weights = np.zeros(3)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(facts @ weights, -30, 30)))
+        slope = facts.T @ (label - p) - 0.1 * weights
+        weights += np.linalg.solve((facts * (p * (1 - p))[:, None]).T @ facts + 0.1 * np.eye(3), slope)
+    return tuple(weights.tolist())
 
 
 def _surprise(toxic: Column, clean: Column, share: float) -> Column:
@@ -170,21 +213,26 @@ def hash_pair(a: str, b: str) -> int:
     return xxhash.xxh64_intdigest(f"{a} {b}") - 2**63
 
 
-def tag(texts: list[str], model: ToxicityModel) -> list[tuple[float, list[int], list[int]]]:
-    """Score, and starts and ends (code points) of toxic spans, of each text."""
-    wanted, chains = model.words.keys(), []
+def tag(texts: list[str], model: ToxicityModel) -> list[tuple[float, list[int], list[int], float, int]]:
+    """Each text's score, starts and ends (code points) of toxic spans, expected toxic words and all words."""
+    heads, chains, sizes = _heads(model.words), [], np.zeros(len(texts), int)
     for i, text in enumerate(texts):
-        if wanted.isdisjoint(WORD.findall(text.lower())):
+        all_words = WORD.findall(text.lower())
+        sizes[i] = len(all_words)
+        if heads.isdisjoint([w[:SHORTEST] for w in all_words]):
             continue
         for sentence in SENTENCE.finditer(text):
             places = [m.span() for m in WORD.finditer(text, *sentence.span())]
             words = [text[a:b].lower() for a, b in places]
-            if not wanted.isdisjoint(words):
-                scores = np.array([model.words.get(w, 0.0) for w in words])
-                known = np.array([w in wanted for w in words], float)
+            if heads.isdisjoint([w[:SHORTEST] for w in words]):
+                continue
+            found = [known_form(w, model.words) if w[:SHORTEST] in heads else None for w in words]
+            if any(found):
+                scores = np.array([model.words[f] if f else 0.0 for f in found])
+                known = np.array([f is not None for f in found], float)
                 beside = np.r_[0, known[:-1]] + np.r_[known[1:], 0]
-                chains.append((i, places, scores + model.bias + model.neighbour * beside))
-    clean, starts, ends = np.ones(len(texts)), [[] for _ in texts], [[] for _ in texts]
+                chains.append((i, places, scores + model.bias + model.neighbour * beside, known))
+    expected, starts, ends = np.zeros(len(texts)), [[] for _ in texts], [[] for _ in texts]
     # Chains of like length go together, so padding stays small.
     order = sorted(range(len(chains)), key=lambda k: len(chains[k][2]))
     found = [None] * len(chains)
@@ -193,8 +241,9 @@ def tag(texts: list[str], model: ToxicityModel) -> list[tuple[float, list[int],
         toxic, _ = marginals(*_padded([chains[c][2] for c in some]), model.changes)
         for c, row in zip(some, toxic):
             found[c] = row[: len(chains[c][2])]
-    for (i, places, _), toxic in zip(chains, found):
-        clean[i] *= np.prod(1 - toxic)
+    for (i, places, _, known), toxic in zip(chains, found):
+        # The faint doubt about every other word must not add up in a long text.
+        expected[i] += toxic @ known
         last = None
         for k in np.flatnonzero(toxic >= 0.5).tolist():
             if last == k - 1:
@@ -203,19 +252,21 @@ def tag(texts: list[str], model: ToxicityModel) -> list[tuple[float, list[int],
                 starts[i].append(places[k][0])
                 ends[i].append(places[k][1])
             last = k
-    return [(float(max(BLANK_SCORE, 1 - c)), a, b) for c, a, b in zip(clean, starts, ends)]
+    scores = 1 / (1 + np.exp(-np.clip(_evidence(expected, sizes) @ np.array(model.document), -30, 30)))
+    scores = np.where(expected > 0, np.maximum(scores, BLANK_SCORE), BLANK_SCORE)
+    return list(zip(scores.tolist(), starts, ends, expected.tolist(), sizes.tolist()))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Score (0 to 1) and offending spans of a text column: struct of score, starts and ends.
+    """Score (0 to 1) and offending spans of a text column: struct of score, starts, ends, expected (toxic words) and words.
 
     Null, empty and blank texts, and texts without a word that the model knows, get
     the lowest score and no spans.
     """
-    @F.pandas_udf("score double, starts array<int>, ends array<int>")
+    @F.pandas_udf("score double, starts array<int>, ends array<int>, expected double, words long")
     def tagged(texts: pd.Series) -> pd.DataFrame:
         rows = [x for k in range(0, len(texts), 1000) for x in tag([t or "" for t in texts[k : k + 1000]], model)]
-        return pd.DataFrame(rows, columns=["score", "starts", "ends"])
+        return pd.DataFrame(rows, columns=["score", "starts", "ends", "expected", "words"])
 
     return tagged(text)
 
