@@ -156,7 +156,10 @@ def learn(
     share = size.get(1, 0) / max(1, sum(size.values()))
     found = counts.where(_surprise(F.col("toxic"), F.col("clean"), share) >= evidence)
     found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy(F.desc("toxic"), "word").limit(2000)
-    toxic_words = [r.word for r in found.collect()]
+    toxic = {r.word: r.toxic for r in found.collect()}
+    # A beginning that was seen in one known form only says no more than that form.
+    single = {b for w in toxic for b in forms(w.rstrip("*"))[1:] if b != w and toxic.get(b) == toxic[w]}
+    toxic_words = [w for w in toxic if w not in single]
     heads = _heads(toxic_words)
 
     def sentences(batches):
