@@ -72,6 +72,21 @@ def test_toxicity_of_held_out_documents(labelled):
     assert toxicity.drop_toxic(docs, model).where("text is null").count() == 1
 
 
+def test_a_small_sample_keeps_the_share_of_toxic_documents(spark):
+    # Made-up texts: an invented word stands in all toxic ones, a sixteenth of all, and in a ninth of the clean ones.
+    rng, rows = random.Random(8), []
+    for i in range(8000):
+        parts, toxic = made_up(rng, 25).split(" "), i % 16 == 0
+        if toxic or i % 9 == 1:
+            parts.insert(rng.randrange(len(parts)), "blorgface")
+        rows.append((i, " ".join(parts), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.select("doc_id", "text"), table.select("doc_id", "toxic"), sample=400)
+    assert "blorgface" in model.words
+    # Most texts with the word are clean, so it alone makes none toxic.
+    assert toxicity.drop_toxic(table, model).count() == 8000
+
+
 def test_forward_backward_matches_all_paths():
     scores, changes = np.array([[0.5, -1.0, 2.0, 0.3]]), np.array([[0.2, -0.4], [0.1, 0.6]])
     weight = {}

@@ -90,29 +90,35 @@ def _padded(chains: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return table, lengths
 
 
-def train(sentences: list[tuple[list[str], bool]], toxic_words: list[str], rounds: int = 150) -> ToxicityModel:
-    """Fit the chain to sentences, each with whether it comes from a toxic document."""
+def train(
+    sentences: list[tuple[list[str], bool]], toxic_words: list[str], rounds: int = 150, counts_as: tuple[float, float] = (1.0, 1.0)
+) -> ToxicityModel:
+    """Fit the chain to sentences, each with whether it comes from a toxic document.
+
+    ``counts_as`` has the weight of a sentence from a clean and from a toxic document.
+    """
     number = {w: i + 1 for i, w in enumerate(toxic_words)}
     weights, changes = np.zeros(len(toxic_words) + 3), np.zeros((2, 2))
     if sentences:
         ids, lengths = _padded([np.array([number.get(known_form(w, number), 0) for w in words]) for words, _ in sentences])
         real = np.arange(ids.shape[1]) < lengths[:, None]
         known = ids > 0
-        truth = known & np.array([toxic for _, toxic in sentences])[:, None]
+        origin = np.array([toxic for _, toxic in sentences])[:, None]
+        truth, weight = known & origin, np.where(origin, counts_as[1], counts_as[0])
         beside = np.zeros(ids.shape)
         beside[:, 1:] += known[:, :-1]
         beside[:, :-1] += known[:, 1:]
         state = truth.astype(int)
         seen = np.zeros((2, 2))
-        np.add.at(seen, (state[:, :-1][real[:, 1:]], state[:, 1:][real[:, 1:]]), 1)
+        np.add.at(seen, (state[:, :-1][real[:, 1:]], state[:, 1:][real[:, 1:]]), (weight * real[:, 1:])[real[:, 1:]])
         speed = [np.zeros_like(weights), np.zeros_like(changes)]
         for step in range(rounds):
             scores = weights[ids] * known + weights[-2] + weights[-1] * beside
             toxic, pairs = marginals(scores, lengths, changes)
-            off = (truth - toxic) * real
+            off = (truth - toxic) * real * weight
             slope = np.bincount(ids.ravel(), (off * known).ravel(), len(weights))
             slope[-2], slope[-1] = off.sum(), (off * beside).sum()
-            for values, gradient, mean in ((weights, slope - 0.1 * weights, speed[0]), (changes, seen - pairs.sum((0, 1)) - 0.1 * changes, speed[1])):
+            for values, gradient, mean in ((weights, slope - 0.1 * weights, speed[0]), (changes, seen - np.tensordot(weight[:, 0], pairs.sum(1), 1) - 0.1 * changes, speed[1])):
                 # Steps of one size in the direction of the smoothed gradient, shrinking over time.
                 mean += 0.2 * (gradient - mean)
                 values += 0.3 / (1 + step / 50) * mean / (np.abs(mean) + 1)
@@ -127,6 +133,8 @@ def learn(
 
     The fit is bounded: at most ``sample`` toxic and ``sample`` clean documents,
     chosen by hash, and ``most_sentences`` of their sentences, cut at 60 words.
+    Where that thins out one class more than the other, its documents count for more,
+    so scores hold for the labels' own share of toxic documents.
     A word is toxic if toxic documents name ``odds`` times as many pairs of neighbours
     for it as clean ones, by their numbers, and chance is ruled out by a likelihood
     ratio (G) of at least ``evidence``.
@@ -154,6 +162,7 @@ def learn(
     counts = pairs.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
     size = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     share = size.get(1, 0) / max(1, sum(size.values()))
+    counts_as = class_weights({r.label: r["count"] for r in known.groupBy("label").count().collect()}, size)
     found = counts.where(_surprise(F.col("toxic"), F.col("clean"), share) >= evidence)
     found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy(F.desc("toxic"), "word").limit(2000)
     toxic = {r.word: r.toxic for r in found.collect()}
@@ -173,10 +182,16 @@ def learn(
             yield pd.DataFrame(rows, columns=["words", "label", "place"])
 
     drawn = texts.mapInPandas(sentences, "words array<string>, label int, place long").orderBy("place", "label").limit(most_sentences)
-    model = train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words)
+    model = train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words, counts_as=counts_as)
     # One small row for each document of the sample.
     facts = texts.select("label", toxicity(F.col("text"), model).alias("found")).select("label", "found.expected", "found.words").collect()
-    return replace(model, document=fit_documents(*np.array(facts, float).reshape(-1, 3).T))
+    return replace(model, document=fit_documents(*np.array(facts, float).reshape(-1, 3).T, counts_as))
+
+
+def class_weights(labelled: dict[int, int], drawn: dict[int, int]) -> tuple[float, float]:
+    """How much a drawn clean and a drawn toxic document count, 1 on average, to stand for all labelled ones."""
+    scale = sum(drawn.values()) / max(1, sum(labelled.values()))
+    return tuple(scale * labelled[k] / drawn[k] if drawn.get(k) else 1.0 for k in (0, 1))
 
 
 def _heads(known) -> set[str]:
@@ -188,16 +203,19 @@ def _evidence(expected: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.stack([np.log(expected + 0.1), np.log(words + 1), np.ones(len(words))], 1)
 
 
-def fit_documents(label: np.ndarray, expected: np.ndarray, words: np.ndarray) -> tuple[float, float, float]:
+def fit_documents(
+    label: np.ndarray, expected: np.ndarray, words: np.ndarray, counts_as: tuple[float, float] = (1.0, 1.0)
+) -> tuple[float, float, float]:
     """Logistic regression of labels on expected toxic words and length, by Newton steps."""
     facts, weights = _evidence(expected, words), np.array(ToxicityModel.document)
+    count = np.where(label == 1, counts_as[1], counts_as[0])
     if len(set(label)) < 2:
         return tuple(weights.tolist())
     weights = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(facts @ weights, -30, 30)))
-        slope = facts.T @ (label - p) - 0.1 * weights
-        weights += np.linalg.solve((facts * (p * (1 - p))[:, None]).T @ facts + 0.1 * np.eye(3), slope)
+        slope = facts.T @ (count * (label - p)) - 0.1 * weights
+        weights += np.linalg.solve((facts * (count * p * (1 - p))[:, None]).T @ facts + 0.1 * np.eye(3), slope)
     return tuple(weights.tolist())
 
 
