@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import made_up
 from ticketscope.llm import mixing, pii, simhash, substrings
 from ticketscope.llm.components import connected_components
 
@@ -93,7 +95,7 @@ def test_components_of_chains_and_hubs(spark):
     assert all(found[i] == 100 for i in range(101, 141)) and all(found[i] == 7 for i in range(8, 60))
 
 
-def test_repeated_passages_match_every_window(spark, docs, rows, no_docs):
+def without_repeats(rows):
     seen, expected = set(), {}
     for doc, text, *_ in sorted({r for r in rows}, key=lambda r: (r[0] is None, r[0])):
         raw, gone = (text or "").encode(), set()
@@ -103,12 +105,32 @@ def test_repeated_passages_match_every_window(spark, docs, rows, no_docs):
             seen.add(raw[i : i + 100])
         spans = sum(i - 1 not in gone for i in gone)
         expected[doc] = (len(raw), len(gone), spans, bytes(b for i, b in enumerate(raw) if i not in gone))
+    return expected
+
+
+def test_repeated_passages_match_every_window(spark, docs, rows, no_docs):
+    expected = without_repeats(rows)
     found = substrings.remove_repeats(docs).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_a_line_that_all_documents_share_is_spread_over_tasks(spark):
+    # Made-up texts around one line; every third also shares what follows it.
+    rng, line, tail = random.Random(6), "this invented line stands in every text of the table ", "and this goes on behind it in some of them only, word for word "
+    rows = [(i, made_up(rng, 30) + line + (tail if i % 3 == 0 else "") + made_up(rng, 30)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).localCheckpoint()
+    found = substrings.remove_repeats(table, crowd=5).collect()
+    expected = without_repeats(rows)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
+    assert sum(r.n_removed > 0 for r in found) > 60
+    texts = substrings._texts(table)
+    spots = texts.select("place", F.sequence(F.lit(0), F.octet_length("text")).alias("spots"))
+    records = substrings._records(texts.join(F.broadcast(spots), "place"), 100, 5)
+    assert records.groupBy("gram").count().agg(F.max("count")).first()[0] <= 5 * 4 + 4
+
+
 def test_equal_strings_come_in_order():
     strings = [b"common beginning of many bytes" + bytes([65 + i % 5]) * (i % 7) for i in range(60)] + [b"", b"a", b"a"]
     groups = substrings.equal_groups(strings)

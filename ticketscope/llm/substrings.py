@@ -14,6 +14,8 @@ differ, their windows are sorted once more to find which of them are equal.
 
 A passage that very many documents share is reduced before each shuffle: a task sends
 an anchor's or a text's first occurrence and decides about all later ones itself.
+A short line that very many documents share has different text around it in each.  Its
+records are dealt out evenly instead of by anchor, and their windows meet by their hash.
 """
 
 from __future__ import annotations
@@ -181,10 +183,10 @@ def repeated_windows(records: pd.DataFrame, length: int) -> list[tuple[int, int,
             found += [(*rank[i], rank[i][2] + len(contexts[i])) for i in same if rank[i] > rank[earliest]]
     # Different texts around one anchor may still share some windows: those in the stretch
     # around it on which two of them agree.  Many different texts are sorted by window instead.
-    leads, owners = records.lead.tolist(), []
+    leads, crowded = records.lead.tolist(), []
     for same in first.values():
         if len(same) > FEW:
-            owners += [(i, k) for i in same for k in range(len(contexts[i]) - length + 1)]
+            crowded += same
             continue
         same.sort(key=rank.__getitem__)
         for n, i in enumerate(same):
@@ -194,13 +196,40 @@ def repeated_windows(records: pd.DataFrame, length: int) -> list[tuple[int, int,
                 after = _common(own[at:], contexts[j][leads[j] :])
                 if before + after >= length:
                     found.append((*rank[i][:2], rank[i][2] + at - before, rank[i][2] + at + after))
-    for group in equal_groups([contexts[i][k : k + length] for i, k in owners]):
-        if len(group) > 1:
-            spots = sorted((*rank[owners[g][0]][:2], rank[owners[g][0]][2] + owners[g][1]) for g in group)
-            found += [(*spot, spot[2] + length) for spot in spots if spot > spots[0]]
+    # Equal windows have their anchor at the same distance, so one distance at a time is enough.
+    for distance in range(length - GRAM + 1 if crowded else 0):
+        owners = [(i, leads[i] - distance) for i in crowded if 0 <= leads[i] - distance <= len(contexts[i]) - length]
+        for group in equal_groups([contexts[i][k : k + length] for i, k in owners]):
+            if len(group) > 1:
+                spots = sorted((*rank[owners[g][0]][:2], rank[owners[g][0]][2] + owners[g][1]) for g in group)
+                found += [(*spot, spot[2] + length) for spot in spots if spot > spots[0]]
     return found
 
 
+def hashed_windows(records: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
+    """Every window of the records: place, mark, start, end, the halves of its 128-bit hash, and sure.
+
+    ``sure`` marks windows that repeat an earlier one of the same few hundred records,
+    so a window that all records share is sent on once for each of these portions.
+    """
+    import xxhash
+
+    for at in range(0, len(records), 500):
+        some = records.iloc[at : at + 500]
+        contexts = some.context.tolist()
+        counts = np.array([len(c) - length + 1 for c in contexts])
+        digests = b"".join(xxhash.xxh3_128_digest(c[k : k + length]) for c, n in zip(contexts, counts.tolist()) for k in range(n))
+        one, two = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        place, mark, start = (np.repeat(some[c].to_numpy(), counts) for c in ("place", "mark", "start"))
+        start = start + np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.lexsort((start, mark, place, two, one))
+        one, two, place, mark, start = (x[order] for x in (one, two, place, mark, start))
+        new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        sure = (place != place[first]) | (mark != mark[first]) | (start != start[first])
+        yield pd.DataFrame({"place": place, "mark": mark, "start": start, "end": start + length, "one": one, "two": two, "sure": sure})
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """doc_id, text, and what places a document in the corpus: place (its id, null last) and mark (of its text)."""
     text = F.coalesce("text", F.lit(""))
@@ -254,14 +283,18 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("place", "mark", "text").mapInArrow(scan, "gram long, times tinyint, place long, mark int, start int")
 
 
-def _records(followed: DataFrame, length: int) -> DataFrame:
-    """The text around each anchor in ``spots``: gram, place, mark, start, size, lead (to the anchor), context.
+def _records(followed: DataFrame, length: int, crowd: int) -> DataFrame:
+    """The text around each anchor in ``spots``: gram, place, mark, start, size, lead (to the anchor), context, crowded.
+
+    A task sends ``crowd`` different texts around one anchor to where all tasks' meet;
+    the last of them is marked as crowded.  Further ones are too, and are dealt out evenly.
 
     Where this task has sent the same text from an earlier place, the row has no
     context: its windows are known to repeat, and ``size`` tells how far they reach.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest: dict[bytes, tuple[int, int, int]] = {}
+        sent: dict[int, int] = {}
         for batch in batches:
             place, mark = batch.column("place").to_pylist(), batch.column("mark").to_pylist()
             spots = batch.column("spots").to_pylist()
@@ -278,41 +311,60 @@ def _records(followed: DataFrame, length: int) -> DataFrame:
                     known = earliest.get(context)
                     if known is None or rank <= known:
                         earliest[context] = rank
-                        rows.append((gram, *rank, size, lead, context))
+                        times = sent[gram] = sent.get(gram, 0) + 1
+                        rows.append((gram if times <= crowd else start * 2654435761, *rank, size, lead, context, times >= crowd))
                     elif reach and reach[0] == d and rank[2] <= reach[1]:
                         # It goes on where the last known repeat ends.
                         reach[1], begun = rank[2] + size, rows[reach[2]]
-                        rows[reach[2]] = (*begun[:4], reach[1] - begun[3], 0, None)
+                        rows[reach[2]] = (*begun[:4], reach[1] - begun[3], 0, None, False)
                     else:
                         reach = [d, rank[2] + size, len(rows)]
-                        rows.append((start * 2654435761, *rank, size, 0, None))
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8(), pa.binary())
-                columns = zip(*rows) if rows else [[]] * 7
+                        rows.append((start * 2654435761, *rank, size, 0, None, False))
+                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8(), pa.binary(), pa.bool_())
+                columns = zip(*rows) if rows else [[]] * 8
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["gram", "place", "mark", "start", "size", "lead", "context"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds)],
+                    names=["gram", "place", "mark", "start", "size", "lead", "context", "crowded"],
                 )
 
-    return followed.mapInArrow(scan, "gram long, place long, mark int, start int, size int, lead tinyint, context binary")
+    return followed.mapInArrow(scan, "gram long, place long, mark int, start int, size int, lead tinyint, context binary, crowded boolean")
 
 
 def _ranges(records: DataFrame, length: int) -> DataFrame:
     """Byte ranges of repeated windows: place, mark, start, end."""
+    names = ["place", "mark", "start", "end"]
+
+    def known(ranges: pd.DataFrame) -> pd.DataFrame:
+        # They need not meet others, so their places deal them out.
+        deal = ranges.place.to_numpy(np.int64) * 2654435761 + ranges.start.to_numpy(np.int64)
+        return ranges.assign(one=deal, two=0, sure=True)
+
+    def resolved(records: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        crowded = records.gram.isin(records.gram[records.crowded.astype(bool)])
+        yield known(pd.DataFrame(repeated_windows(records[~crowded], length), columns=names))
+        yield from hashed_windows(records[crowded], length)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, held = ["place", "mark", "start", "end"], None
+        held = None
         for batch in batches:
-            known = batch[batch.context.isna()]
-            yield known.assign(end=known.start + known["size"])[names]
+            repeats = batch[batch.context.isna()]
+            yield known(repeats.assign(end=repeats.start + repeats["size"])[names])
             batch = batch[batch.context.notna()]
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             if len(held):
                 # The last anchor may go on in the next batch.
                 whole = held.gram != held.gram.iloc[-1]
-                yield pd.DataFrame(repeated_windows(held[whole], length), columns=names)
+                yield from resolved(held[whole])
                 held = held[~whole]
         if held is not None and len(held):
-            yield pd.DataFrame(repeated_windows(held, length), columns=names)
+            yield from resolved(held)
 
-    return records.repartition("gram").sortWithinPartitions("gram").mapInPandas(scan, "place long, mark int, start int, end int")
+    found = records.repartition("gram").sortWithinPartitions("gram").mapInPandas(
+        scan, "place long, mark int, start int, end int, one long, two long, sure boolean"
+    )
+    spot = F.struct("place", "mark", "start")
+    earliest = F.min(F.when(~F.col("sure"), spot)).over(Window.partitionBy("one", "two"))
+    return found.withColumn("repeats", F.col("sure") | (spot > earliest)).where("repeats").select(names)
 
 
 def remove_ranges(text: str, starts: list[int], ends: list[int]) -> tuple[bytes, int, int]:
@@ -328,13 +380,14 @@ def remove_ranges(text: str, starts: list[int], ends: list[int]) -> tuple[bytes,
     return b"".join([*kept, raw[at:]]), removed, spans
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> DataFrame:
     """Every document without the bytes of passages that start earlier in the corpus.
 
     Returns doc_id, n_bytes, n_removed, n_spans (gaps) and kept (the remaining bytes,
     which may end inside a character).  Matches never cross documents.  A null text
     is empty; documents without an id come last; rows that repeat an id and its text
-    are one document and share its result; an empty table gives no rows.
+    are one document and share its result; an empty table gives no rows.  Anchors with
+    ``crowd`` different texts around them in one task are spread over many tasks.
     """
     texts = _texts(docs)
     anchors = _anchors(texts, length).withColumn("met", F.sum("times").over(Window.partitionBy("gram")))
@@ -343,7 +396,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     copies = _later_copies(texts)
     spots = spots.join(copies, ["place", "mark"], "left_anti")
     # Both joins deal the texts out in the same way, so Spark shuffles them once.
-    ranges = _ranges(_records(texts.join(spots.hint("shuffle_hash"), ["place", "mark"]), length), length)
+    ranges = _ranges(_records(texts.join(spots.hint("shuffle_hash"), ["place", "mark"]), length, crowd), length)
     whole = copies.where(F.col("size") >= length).select("place", "mark", F.lit(0).alias("start"), F.col("size").alias("end"))
     gaps = ranges.union(whole).groupBy("place", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gaps"))
 
