@@ -155,6 +155,18 @@ def test_fingerprints_tell_versions_apart(spark, rows):
             assert abs(cut - 0.8) < 0.1  # two thirds of a text against the whole
 
 
+def test_versions_of_texts_without_spaces_are_compared_in_part():
+    # Made-up letters: Chinese characters in random order, encoded data, and one letter over and over.
+    rng = random.Random(4)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(6000)), "".join(rng.choices("abcdefABCDEF0123456789+/", k=20_000)), "z" * 60_000]
+    edited = [t[: len(t) * 2 // 3] + "".join(rng.choices("ghijkl", k=len(t.encode()) // 3)) for t in texts]
+    a, b = fingerprints.passages(texts), fingerprints.passages(edited)
+    assert np.allclose(fingerprints.likeness(a, b, fingerprints.sketch(a), fingerprints.sketch(b)), 2 / 3, atol=0.05)
+    moved = fingerprints.passages(["new beginning" + t for t in texts[:2]])
+    a = fingerprints.passages(texts[:2])
+    assert (fingerprints.likeness(a, moved, fingerprints.sketch(a), fingerprints.sketch(moved)) > 0.95).all()
+
+
 def test_licences_by_sentences_in_order(spark):
     known = licenses.SENTENCES
     bsd = [known[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]

@@ -21,7 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS = 10  # in each of the three parts of a stored table
-POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
+UNBROKEN = 64  # bytes without white space after which other places can end a passage
+LONGEST = 1024  # bytes of a passage
+POWERS = np.cumprod(np.full(LONGEST, 0x9E3779B97F4A7C15, np.uint64))
 LENGTH = np.uint64(0xFFFF)
 
 
@@ -45,9 +47,17 @@ class Passages:
         return np.bincount(self.text, (self.digest & LENGTH).astype(float), self.texts)
 
 
+def _counted(begins: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    """From each beginning as many numbers as its count says, ``step`` apart."""
+    return np.repeat(begins, counts) + step * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+
+
 def passages(texts: list[str | None]) -> Passages:
     """Cut texts after white space where the sum of the three bytes before is divisible by four; hash each passage.
 
+    Long stretches without white space, as in Chinese or encoded data, are cut where a
+    hash of the eight bytes before says so, about every 32 bytes.  What repeats so
+    evenly that no place stands out is cut every ``LONGEST`` bytes.
     A passage that repeats within a text counts each time, with a digest of its own.
     """
     raw = [(t or "").encode() for t in texts]
@@ -59,11 +69,19 @@ def passages(texts: list[str | None]) -> Passages:
     first = np.zeros(len(data), bool)
     first[(borders - sizes)[sizes > 0]] = True
     first[4:] |= ((data[3:-1] == 32) | (data[3:-1] == 10)) & ((data[:-4] + data[1:-3] + data[2:-2]) & 3 == 0)
+    breaks = np.flatnonzero(first | (data == 32) | (data == 10))
+    unbroken = np.diff(np.r_[breaks, len(data)]) - UNBROKEN
+    inside = _counted(breaks[unbroken > 0] + UNBROKEN, unbroken[unbroken > 0])
+    if len(inside):
+        before = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))[inside - 8]
+        first[inside[mix(before, 6) & np.uint64(31) == 0]] = True
+    starts = np.flatnonzero(first)
+    more = (np.diff(np.r_[starts, len(data)]) - 1) // LONGEST
+    first[_counted(starts[more > 0] + LONGEST, more[more > 0], LONGEST)] = True
     starts = np.flatnonzero(first)
     lengths = np.diff(np.r_[starts, len(data)])
     place = np.arange(len(data)) - np.repeat(starts, lengths)
-    # Very long passages take the powers in turn, shifted by how often they were used.
-    terms = (data.astype(np.uint64) + np.uint64(1) + (place >> 12).astype(np.uint64) * np.uint64(257)) * POWERS[place & 4095]
+    terms = (data.astype(np.uint64) + np.uint64(1)) * POWERS[place]
     digest = mix(np.add.reduceat(terms, starts) ^ lengths.astype(np.uint64))
     text = np.searchsorted(borders, starts, "right")
     order = np.lexsort((digest, text))
@@ -71,7 +89,7 @@ def passages(texts: list[str | None]) -> Passages:
     again = np.r_[False, (text[1:] == text[:-1]) & (digest[1:] == digest[:-1])]
     run = np.arange(len(text)) - np.maximum.accumulate(np.where(again, 0, np.arange(len(text))))
     digest = np.where(run > 0, mix(digest + run.astype(np.uint64), 1), digest)
-    return Passages(text, (digest & ~LENGTH) | np.minimum(lengths, 65535).astype(np.uint64), len(texts))
+    return Passages(text, (digest & ~LENGTH) | lengths.astype(np.uint64), len(texts))
 
 
 @dataclass
