@@ -177,3 +177,20 @@ def test_licences_by_sentences_in_order(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in licenses.scan_licences(table).collect()}
     assert [found[i] for i in range(9)] == [["MIT"], ["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], [], ["Apache-2.0"], [], [], []]
+
+
+def test_licences_by_file_headers_titles_and_notices_with_any_subject():
+    header = "# {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    texts = {
+        header.format("This program", "Affero", "3"): ["AGPL-3.0"],
+        header.format("Examplelib", "Lesser", "3"): ["LGPL-3.0"],
+        header.format("This library", "Lesser", "2.1"): ["LGPL-2.1"],
+        "   GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright (C) 1989": ["GPL-2.0"],
+        "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n=====\n1. Definitions": ["MPL-2.0"],
+        "Read on. This dataset is licensed under the MIT License. More.": ["MIT"],
+        "The tables and figures are released\nunder the terms of the Apache License, Version 2.0, see below.": ["Apache-2.0"],
+        "This dataset is not licensed under the MIT License.": [],
+    }
+    for text, expected in texts.items():
+        assert licenses.apply_rules([name for name, *_ in licenses.licence_sentences(text)]) == expected, text

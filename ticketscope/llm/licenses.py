@@ -6,11 +6,15 @@ identifiers, which ordered rules turn into licences: all sentences of a rule mus
 follow each other in the document, with others between them if need be.  Longer
 rules go first and use up their sentences, so a licence is not also reported as
 the shorter one that it contains.
+
+A notice such as "The tables are released under the MIT License" is known by its verb
+and the licence's name; the whole sentence around them is reported.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import pandas as pd
@@ -23,6 +27,7 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
@@ -38,6 +43,25 @@ NAMES = {
 SUBJECTS = ["", "this work is", "this software is", "this project is", "this file is", "this text is", "this program is"]
 VERBS = ["licensed under", "released under", "distributed under", "published under", "available under"]
 
+# Titles of the licences' full texts.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International Public License",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International Public License",
+}
+# The GNU licences' file headers name the version after the publisher.
+PUBLISHED = "GNU {} Public License as published by the Free Software Foundation, {}version {}"
+HEADERS = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+
 # Sentences of the licences' own texts.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
@@ -84,11 +108,29 @@ def knowledge() -> tuple[dict[str, str], set[str], list[tuple[str, tuple[str, ..
         notices = [f"{subject} {verb} {the} {name}" for subject in SUBJECTS for verb in VERBS for the in ("", "the", "a") for name in names]
         for notice in [*notices, f"SPDX-License-Identifier: {licence}", *(f"License: {name}" for name in [licence, *names])]:
             known.setdefault(normalised(notice), f"notice-{licence}")
+        if licence in HEADERS:
+            known |= {normalised(f"SPDX-License-Identifier: {licence}-{which}"): f"notice-{licence}" for which in ("only", "or-later")}
         rules.append((licence, (f"notice-{licence}",)))
+    for licence, title in TITLES.items():
+        known.setdefault(normalised(title), f"title-{licence}")
+        rules.append((licence, (f"title-{licence}",)))
     beginnings = {" ".join(words[:k]) for words in map(str.split, known) for k in range(1, len(words))}
     return known, beginnings, sorted(rules, key=lambda r: -len(r[1]))
 
 
+@lru_cache(maxsize=1)
+def notices() -> tuple[re.Pattern, dict[str, str]]:
+    """What finds a verb with a licence's name, whatever the subject, and the licence of each normalised name."""
+    names = {normalised(name): licence for licence, found in NAMES.items() for name in found}
+    names |= {normalised(licence): licence for licence in NAMES if licence[-1].isdigit()}
+    for licence, (kind, version) in HEADERS.items():
+        names |= {normalised(PUBLISHED.format(kind, either, version)): licence for either in ("", "either ")}
+    gap = r"[\W_]+"
+    any_name = "|".join(name.replace(" ", gap) for name in sorted(names, key=len, reverse=True))
+    verb = rf"(?<!not )(?<!never )\b(?:licen[sc]ed|released|distributed|published|available|modify{gap}it){gap}under"
+    return re.compile(rf"{verb}(?:{gap}the{gap}terms{gap}of)?(?:{gap}(?:the|an?))?{gap}({any_name})(?![^\W_])", re.IGNORECASE), names
+
+
 def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     """Known sentences of a text in order: identifier, start and end.
 
@@ -115,6 +157,14 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
             found.append(best[:3])
             i = best[3]
         i += 1
+    if "under" in low:
+        pattern, names = notices()
+        begins, taken = [p[1] for p in parts], list(found)
+        for m in pattern.finditer(text):
+            start, end = begins[bisect_right(begins, m.start()) - 1], parts[bisect_right(begins, m.end() - 1) - 1][2]
+            if all(end <= a or b <= start for _, a, b in taken):
+                found.append((f"notice-{names[normalised(m[1])]}", start, end))
+        found.sort(key=lambda f: f[1])
     return found
 
 
