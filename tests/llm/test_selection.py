@@ -54,6 +54,18 @@ def test_flow_repeats_text_only_where_a_target_needs_it():
     assert all(sum(n for _, n in routed[p]) <= patterns[p][1] for p in patterns)
 
 
+def test_documents_of_several_sources_serve_each_of_them(spark):
+    # Made-up texts of ten words: source b has few of its own and shares the rest with a.
+    kinds = [["a"]] * 300 + [["b", "a"], ["a", "b", "a"]] * 150 + [["b"]] * 20 + [[], None]
+    table = spark.createDataFrame([(i, "word " * 10, k) for i, k in enumerate(kinds)], "doc_id long, text string, source array<string>")
+    mixed = mixing.mix_documents(table, share=0.9)
+    assert mixed.columns == table.columns
+    copies = Counter(r.doc_id for r in mixed.collect())
+    assert abs(10 * sum(copies.values()) - 0.9 * 6220) <= 40
+    # There is enough text for all targets, so only the few documents without a source repeat.
+    assert max(n for i, n in copies.items() if i < 620) == 1
+
+
 def plain_fingerprint(text):
     parts = [w.encode().lower().decode() for w in words(text)]
     if not parts:

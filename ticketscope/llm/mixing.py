@@ -59,15 +59,16 @@ def selection_hash(doc_id: Column, text: Column, seed: int) -> Column:
 
 
 def share_targets(
-    sizes: dict[str | None, int], weights: dict[str | None, float], share: float = 1.5, most: float = 2.0
+    sizes: dict[str | None, int], weights: dict[str | None, float], share: float = 1.5, most: float = 2.0, words: int | None = None
 ) -> dict[str | None, float]:
     """Divide ``share`` times all words among the sources by weight.
 
+    ``words`` is their number where sources overlap, otherwise the sum of the sizes.
     No target exceeds ``most`` times its source's size; what a full source cannot
     take is shared again among the others by weight.
     """
     targets = dict.fromkeys(sizes, 0.0)
-    left, open_sources = share * sum(sizes.values()), {s for s in sizes if sizes[s] > 0 and weights[s] > 0}
+    left, open_sources = share * (sum(sizes.values()) if words is None else words), {s for s in sizes if sizes[s] > 0 and weights[s] > 0}
     while open_sources and left > 0:
         unit = left / sum(weights[s] for s in open_sources)
         full = {s for s in open_sources if weights[s] * unit >= most * sizes[s]}
@@ -241,33 +242,43 @@ def cycled_weights(sources: list[str | None], cycle: tuple[float, ...] = (3, 1,
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
 
 
+def members(docs: DataFrame) -> Column:
+    """The document's sources: column ``source`` has one or an array of them; without any, null is the only one."""
+    if not isinstance(docs.schema["source"].dataType, T.ArrayType):
+        return F.array("source")
+    return F.when(F.size("source") > 0, F.array_sort(F.array_distinct("source"))).otherwise(F.array(F.lit(None).cast("string")))
+
+
 def size_documents(docs: DataFrame, seed: int) -> DataFrame:
-    """doc_id, source, pattern, hash and size of every document, stored so the texts are read once."""
+    """doc_id, sources, pattern, hash and size of every document, stored so the texts are read once."""
     checkpoint_root(docs.sparkSession)
     return docs.select(
         "doc_id",
-        "source",
-        pattern_key(F.array("source")).alias("pattern"),
+        members(docs).alias("sources"),
+        pattern_key(members(docs)).alias("pattern"),
         selection_hash(F.col("doc_id"), F.col("text"), seed).alias("hash"),
         count_words(F.col("text")).alias("size"),
     ).checkpoint()
 
 
 def _plan_by_source(sized: DataFrame, share: float, most: float) -> tuple[DataFrame, list[tuple[str, int, float]]]:
-    """The plan of a mix of single sources, and each pattern's source size and target."""
+    """The plan of a mix of all sources, and each pattern's size and target, summed over its sources."""
     spark = sized.sparkSession
-    found = sized.groupBy("source", "pattern").agg(F.sum("size").alias("size")).collect()
-    sizes = {r.source: r.size for r in found}
-    targets = share_targets(sizes, cycled_weights(list(sizes)), share, most)
-    plan = plan_mix(spark, sized, targets, {r.pattern: ([r.source], r.size) for r in found if r.size}, int(most))
-    return plan, [(r.pattern, r.size, float(targets[r.source])) for r in found]
+    found = sized.groupBy("sources", "pattern").agg(F.sum("size").alias("size")).collect()
+    sizes: dict[str | None, int] = defaultdict(int)
+    for r in found:
+        for source in r.sources:
+            sizes[source] += r.size
+    targets = share_targets(sizes, cycled_weights(list(sizes)), share, most, sum(r.size for r in found))
+    plan = plan_mix(spark, sized, targets, {r.pattern: (r.sources, r.size) for r in found if r.size}, int(most))
+    return plan, [(r.pattern, sum(sizes[s] for s in r.sources), float(sum(targets[s] for s in r.sources))) for r in found]
 
 
 def mix_report(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """How much of every document a mix of all sources takes.
 
-    Returns doc_id, size, source_size, target (of the document's source), taken
-    (words, repeats counted) and copies.  A null text has size 0; documents
+    Returns doc_id, size, source_size, target (of the document's source, or summed over
+    its sources), taken (words, repeats counted) and copies.  A null text has size 0; documents
     without a source form one source; repeated rows share their fate; an empty
     table gives no rows.  The same input and seed always give the same mix.
     """
@@ -287,7 +298,7 @@ def mix_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed:
     plan, _ = _plan_by_source(size_documents(docs, seed), share, most)
     placed = docs.select(
         F.struct("*").alias("row"),
-        pattern_key(F.array("source")).alias("pattern"),
+        pattern_key(members(docs)).alias("pattern"),
         selection_hash(F.col("doc_id"), F.col("text"), seed).alias("hash"),
     )
     taken = take_counts(placed, plan).where("copies > 0")
