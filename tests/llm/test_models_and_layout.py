@@ -167,6 +167,28 @@ def test_versions_of_texts_without_spaces_are_compared_in_part():
     assert (fingerprints.likeness(a, moved, fingerprints.sketch(a), fingerprints.sketch(moved)) > 0.95).all()
 
 
+def test_a_false_passage_does_not_keep_peeling_busy():
+    # One filled cell passes for a single passage, whose two other cells are empty.
+    digest = np.array([0x123456789ABC0010], np.uint64)
+    left = fingerprints.tables(np.array([10]))
+    left.add(np.array([0]), digest, 1)
+    for cell in left.cells(np.array([0]), digest)[1:]:
+        left.count[cell], left.digests[cell], left.checks[cell] = 0, 0, 0
+    assert fingerprints.peel(left, np.array([40]))[1].tolist() == [False]
+
+
+def test_likeness_is_the_exact_difference_of_passages():
+    rng = random.Random(6)
+    texts = [made_up(rng, n) for n in (0, 1, 30, 400, 3000)] + ["same line\n" * 50, "", "end"]
+    others = [t[: len(t) // 2] + made_up(rng, 20) for t in texts[:-2]] + ["new", ""]
+    a, b = fingerprints.passages(texts), fingerprints.passages(others)
+    found = fingerprints.likeness(a, b, fingerprints.sketch(a), fingerprints.sketch(b))
+    for i, (text, other) in enumerate(zip(texts, others)):
+        differing = set(a.digest[a.text == i].tolist()) ^ set(b.digest[b.text == i].tolist())
+        total = len(text.encode()) + len(other.encode())
+        assert found[i] == pytest.approx(1 - sum(d & 0xFFFF for d in differing) / total if total else 1)
+
+
 def test_licences_by_sentences_in_order(spark):
     known = licenses.SENTENCES
     bsd = [known[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]

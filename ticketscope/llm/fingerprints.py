@@ -21,10 +21,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS = 10  # in each of the three parts of a stored table
+RETRIES = 12  # larger tables tried for a difference that a stored table can't hold
 UNBROKEN = 64  # bytes without white space after which other places can end a passage
 LONGEST = 1024  # bytes of a passage
 POWERS = np.cumprod(np.full(LONGEST, 0x9E3779B97F4A7C15, np.uint64))
 LENGTH = np.uint64(0xFFFF)
+CHECK = np.uint64(0xFFFFFFFF)
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -94,30 +96,31 @@ def passages(texts: list[str | None]) -> Passages:
 
 @dataclass
 class Tables:
-    """Tables of many texts in flat arrays; table i has three parts of ``part[i]`` cells."""
+    """Tables of many texts in flat arrays; table i has three parts of ``part[i]`` cells, chosen by hashes of ``seed``."""
 
     part: np.ndarray
     count: np.ndarray
     digests: np.ndarray
     checks: np.ndarray
+    seed: int = 0
 
     def cells(self, table: np.ndarray, digest: np.ndarray) -> np.ndarray:
         """The three cells of each digest, one row a part."""
         begin = 3 * (np.cumsum(self.part) - self.part)
         part = self.part[table]
-        return np.array([begin[table] + j * part + (mix(digest, 2 + j) % part.astype(np.uint64)).astype(np.int64) for j in range(3)])
+        return np.array([begin[table] + j * part + (mix(digest, 10 + 3 * self.seed + j) % part.astype(np.uint64)).astype(np.int64) for j in range(3)])
 
     def add(self, table: np.ndarray, digest: np.ndarray, sign: np.ndarray | int) -> None:
-        check = mix(digest, 5) & LENGTH
+        check = mix(digest, 5) & CHECK
         for cell in self.cells(table, digest):
             np.add.at(self.count, cell, sign)
             np.bitwise_xor.at(self.digests, cell, digest)
             np.bitwise_xor.at(self.checks, cell, check)
 
 
-def tables(part: np.ndarray) -> Tables:
+def tables(part: np.ndarray, seed: int = 0) -> Tables:
     cells = 3 * int(part.sum())
-    return Tables(part, np.zeros(cells, np.int64), np.zeros(cells, np.uint64), np.zeros(cells, np.uint64))
+    return Tables(part, np.zeros(cells, np.int64), np.zeros(cells, np.uint64), np.zeros(cells, np.uint64), seed)
 
 
 def sketch(found: Passages, cells: int = CELLS) -> Tables:
@@ -130,19 +133,26 @@ def sketch(found: Passages, cells: int = CELLS) -> Tables:
 def written(sketched: Tables) -> list[str]:
     """Each table as text: counts (modulo 256), digests and checks of its cells."""
     n = len(sketched.part)
-    columns = [sketched.count.astype("u1"), sketched.digests.astype("<u8"), sketched.checks.astype("<u2")]
+    columns = [sketched.count.astype("u1"), sketched.digests.astype("<u8"), sketched.checks.astype("<u4")]
     rows = [c.reshape(n, -1) for c in columns]
     return [base64.b64encode(b"".join(r[i].tobytes() for r in rows)).decode() for i in range(n)]
 
 
-def peel(left: Tables) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of differing passages recovered from each subtracted table, and whether all were."""
+def peel(left: Tables, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of differing passages recovered from each subtracted table, and whether all were.
+
+    ``most`` is the number of passages that can differ at all.  Several passages in one
+    cell can pass for a single one by chance; taken out, that false digest is found again
+    in its other cells, without end.  A table that gives more than ``most`` is stuck.
+    """
     owner = np.repeat(np.arange(len(left.part)), 3 * left.part)
-    bytes_found = np.zeros(len(left.part))
+    bytes_found, taken = np.zeros(len(left.part)), np.zeros(len(left.part), np.int64)
     look = np.arange(len(owner))
     while len(look):
-        single = look[np.abs(left.count[look]) == 1]
-        single = single[mix(left.digests[single], 5) & LENGTH == left.checks[single]]
+        single = look[(np.abs(left.count[look]) == 1) & (taken <= most)[owner[look]]]
+        digest = left.digests[single]
+        own = (left.cells(owner[single], digest) == single).any(axis=0)
+        single = single[own & (mix(digest, 5) & CHECK == left.checks[single])]
         if not len(single):
             break
         # A passage may be alone in more than one of its cells.
@@ -152,30 +162,37 @@ def peel(left: Tables) -> tuple[np.ndarray, np.ndarray]:
         single = single[new]
         table, digest, sign = owner[single], left.digests[single].copy(), -left.count[single]
         bytes_found += np.bincount(table, (digest & LENGTH).astype(float), len(left.part))
+        taken += np.bincount(table, minlength=len(left.part))
         left.add(table, digest, sign)
         look = np.unique(left.cells(table, digest))
-    stuck = np.bincount(owner, (left.count != 0) | (left.digests != 0), len(left.part)) > 0
-    return bytes_found, ~stuck
+    filled = np.bincount(owner, (left.count != 0) | (left.digests != 0), len(left.part)) > 0
+    return bytes_found, ~filled & (taken <= most)
 
 
 def likeness(a: Passages, b: Passages, table_a: Tables, table_b: Tables) -> np.ndarray:
-    """The share of text that texts i of both sides have in common, from 0 to 1; 1 for two empty texts."""
+    """The share of text that texts i of both sides have in common, from 0 to 1; 1 for two empty texts.
+
+    Only different passages with one digest (a chance of 1 in 2**48 for a pair) resist
+    every larger table; they then count as common.
+    """
     total = a.lengths() + b.lengths()
     left = tables(table_a.part)
     left.count, left.digests, left.checks = table_a.count - table_b.count, table_a.digests ^ table_b.digests, table_a.checks ^ table_b.checks
-    differing, whole = peel(left)
     sizes = np.bincount(a.text, minlength=a.texts) + np.bincount(b.text, minlength=b.texts)
+    differing, whole = peel(left, sizes)
     larger = 0.5
-    while not whole.all():
+    for seed in range(1, RETRIES):
+        if whole.all():
+            break
         again = np.flatnonzero(~whole)
         number = np.full(len(whole), -1)
         number[again] = np.arange(len(again))
-        left = tables((sizes[again] * larger).astype(np.int64) + 8)
+        left = tables((sizes[again] * larger).astype(np.int64) + 8, seed)
         for side, sign in ((a, 1), (b, -1)):
             own = number[side.text] >= 0
             left.add(number[side.text[own]], side.digest[own], sign)
-        differing[again], whole[again] = peel(left)
-        larger *= 2
+        differing[again], whole[again] = peel(left, sizes[again])
+        larger = min(2 * larger, 4)
     return np.where(total > 0, 1 - differing / np.maximum(total, 1), 1.0).clip(0, 1)
 
 
