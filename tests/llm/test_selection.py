@@ -128,6 +128,14 @@ def test_repeated_passages_match_every_window(spark, docs, rows, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    rng = random.Random(9)
+    first, second = made_up(rng, 60), made_up(rng, 60)
+    table = spark.createDataFrame([(1, first), (1, second), (2, second + first)], "doc_id long, text string")
+    found = {(r.doc_id, r.n_bytes): (r.n_removed, bytes(r.kept).decode()) for r in substrings.remove_repeats(table).collect()}
+    assert found == {(1, len(first)): (0, first), (1, len(second)): (0, second), (2, len(first + second)): (len(first + second), "")}
+
+
 def test_a_line_that_all_documents_share_is_spread_over_tasks(spark):
     # Made-up texts around one line; every third also shares what follows it.
     rng, line, tail = random.Random(6), "this invented line stands in every text of the table ", "and this goes on behind it in some of them only, word for word "

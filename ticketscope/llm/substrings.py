@@ -35,6 +35,7 @@ GRAM = 24
 CHUNK = 1 << 21
 SHALLOW = 16
 FEW = 8
+SENT = (1 << 48) - 1  # bits of an anchor's hash that are shuffled; a chance match is found out when texts are compared
 
 
 def anchored_runs(data: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -243,10 +244,19 @@ def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[at] == values if len(ordered) else np.zeros(len(values), bool)
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """place, mark and size of documents whose whole text has an earlier copy."""
+def _keys(texts: DataFrame) -> DataFrame:
+    """place, mark, hash of the whole text and size of every document."""
     checkpoint_root(texts.sparkSession)
-    keys = texts.select("place", "mark", F.xxhash64("text").alias("whole"), F.octet_length("text").alias("size")).checkpoint()
+    return texts.select("place", "mark", F.xxhash64("text").alias("whole"), F.octet_length("text").alias("size")).checkpoint()
+
+
+def _places_suffice(keys: DataFrame) -> bool:
+    """Whether no two different texts share an id."""
+    return keys.groupBy("place").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a <> b").isEmpty()
+
+
+def _later_copies(keys: DataFrame) -> DataFrame:
+    """place, mark and size of documents whose whole text has an earlier copy."""
     first = keys.groupBy("whole", "size").agg(F.min(F.struct("place", "mark")).alias("first"), F.count("*").alias("copies"))
     found = keys.join(first.where("copies > 1"), ["whole", "size"])
     return found.where(F.struct("place", "mark") != F.col("first")).select("place", "mark", "size").distinct()
@@ -269,6 +279,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
                 if not len(starts):
                     continue
                 ends = np.cumsum(sizes)
+                grams = grams & SENT
                 order = np.argsort(grams, kind="stable")
                 starts, grams = starts[order], grams[order]
                 doc = np.searchsorted(ends, starts, "right")
@@ -276,9 +287,11 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
                 again = more | _within(grams, seen)
                 times = np.where(new & ~_within(grams, told), np.where(again, 2, 1), 0)
                 seen, told = np.union1d(seen, grams[new]), np.union1d(told, grams[times == 2])
-                deal = np.where(times > 0, grams, (starts + 7919 * salt) * 2654435761)
+                deal = np.where(times > 0, grams, (starts + 7919 * salt) * 2654435761 & SENT)
                 columns = (deal, times.astype(np.int8), place[first + doc], mark[first + doc], (starts - (ends - sizes)[doc]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "times", "place", "mark", "start"])
+                # In the order of the text, neighbouring rows have most of their bytes in common.
+                in_text = np.argsort(order)
+                yield pa.RecordBatch.from_arrays([pa.array(c[in_text]) for c in columns], names=["gram", "times", "place", "mark", "start"])
 
     return texts.select("place", "mark", "text").mapInArrow(scan, "gram long, times tinyint, place long, mark int, start int")
 
@@ -390,10 +403,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> Data
     ``crowd`` different texts around them in one task are spread over many tasks.
     """
     texts = _texts(docs)
+    keys = _keys(texts)
+    if _places_suffice(keys):
+        # Every shuffle below is smaller with one mark for all.
+        texts, keys = texts.withColumn("mark", F.lit(0)), keys.withColumn("mark", F.lit(0))
     anchors = _anchors(texts, length).withColumn("met", F.sum("times").over(Window.partitionBy("gram")))
     spots = anchors.where("times <> 1 or met > 1").groupBy("place", "mark").agg(F.collect_set("start").alias("spots"))
     # A copy of a whole document goes as one piece; only other documents are followed up.
-    copies = _later_copies(texts)
+    copies = _later_copies(keys)
     spots = spots.join(copies, ["place", "mark"], "left_anti")
     # Both joins deal the texts out in the same way, so Spark shuffles them once.
     ranges = _ranges(_records(texts.join(spots.hint("shuffle_hash"), ["place", "mark"]), length, crowd), length)
