@@ -11,6 +11,7 @@ from ticketscope import jobs
 from ticketscope.plans import sql as reference_sql
 
 NAMES = reference_sql.names()
+UNORDERED = ["dashboard_executive_charts", "build_ticket_mart"]
 
 
 def _spark_rows(df):
@@ -30,6 +31,6 @@ def test_report_matches_reference_sql(spark, data_root, folder, name):
     rel = con.sql(reference_sql.load(name))
     want = normalise(rel.fetchall())
     assert [c.lower() for c in got_df.columns] == [c.lower() for c in rel.columns]
-    if name.startswith("dashboard_executive_charts"):
+    if name in UNORDERED:
         got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert got == want

@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketscope.functions.measures import is_closed
 from ticketscope.operators import changefeed, generate, incremental, numbering, quality, sampling, sketches
-from ticketscope.plans import dashboard, kpi, models, operations, publish, root_cause, segments, trends
+from ticketscope.plans import dashboard, kpi, mart, models, operations, publish, root_cause, segments, service_levels, trends
 from ticketscope.sources import catalog, database, files, storage, tables
 from ticketscope.sources.tables import read_support_tables
 from ticketscope.streaming import feeds
@@ -107,6 +108,10 @@ def customer_health(spark: SparkSession, tables_dir: str, limit: int = 20) -> Da
     return segments.customer_health(_m(spark, tables_dir), limit=limit)
 
 
+def engineer_breach_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.engineer_breach_index(_m(spark, tables_dir))
+
+
 def engineer_report(spark: SparkSession, tables_dir: str, team: str = "Service Desk") -> DataFrame:
     """The engineer report for one team."""
     return segments.engineer_report(_m(spark, tables_dir), team)
@@ -186,6 +191,10 @@ def recurring_incidents(spark: SparkSession, tables_dir: str, limit: int = 20) -
     return root_cause.recurring_incidents(_m(spark, tables_dir), limit=limit)
 
 
+def fix_failure_rate(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return root_cause.fix_failure_rate(_m(spark, tables_dir), days)
+
+
 def root_cause_csat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return root_cause.root_cause_csat(_m(spark, tables_dir))
 
@@ -211,6 +220,10 @@ def dashboard_engineers(spark: SparkSession, tables_dir: str, teams: list[str] |
     return dashboard.dashboard_engineers(_m(spark, tables_dir), teams)
 
 
+def dashboard_slicer_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_slicer_cube(_m(spark, tables_dir))
+
+
 def dashboard_incidents(spark: SparkSession, tables_dir: str, priorities: list[str] | None = None) -> DataFrame:
     return dashboard.dashboard_incidents(_m(spark, tables_dir), priorities)
 
@@ -311,33 +324,41 @@ def predict_sla_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.predict_sla_breach(_m(spark, tables_dir), model_path=path)
 
 
+def forecast_daily_tickets(spark: SparkSession, tables_dir: str, horizon: int = 56) -> DataFrame:
+    return models.forecast_daily_tickets(_m(spark, tables_dir), horizon)
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.customer_segments(_m(spark, tables_dir))
 
 
-# Generation, at the sizes of the given tables
+# Generation
+LEAST_DIMENSION_ROWS = (500, 20, 50)
+
+
 def generate_dimension_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate customers, products and engineers as large as the given ones; write all three."""
+    """Generate customers, products and engineers, at least 500, 20 and 50 and as many as given; write all three."""
     m = _m(spark, tables_dir)
-    n_c, n_p, n_e = (df.count() for df in (m.customers, m.products, m.engineers))
+    given = (df.count() for df in (m.customers, m.products, m.engineers))
+    n_c, n_p, n_e = map(max, given, LEAST_DIMENSION_ROWS)
     catalog.save_table(generate.generate_products(spark, n_p), REPORT_DATABASE, "generated_products")
     catalog.save_table(generate.generate_engineers(spark, n_e), REPORT_DATABASE, "generated_support_engineers")
     return catalog.save_table(generate.generate_customers(spark, n_c), REPORT_DATABASE, "generated_customers")
 
 
-def generate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate as many tickets as the given table holds, keyed to the given dimensions; write them."""
+def generate_tickets(spark: SparkSession, tables_dir: str, rows: int = 100_000) -> DataFrame:
+    """Generate tickets keyed to the given dimensions; write them."""
     m = _m(spark, tables_dir)
-    rows = m.tickets.count()
     t = generate.generate_tickets(spark, m.customers, m.products, m.engineers, rows=rows, seed=42)
     return catalog.save_table(t, REPORT_DATABASE, "generated_tickets")
 
 
-def generate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate as many feedback rows as the given table holds, on the given Closed tickets; write them."""
-    m = _m(spark, tables_dir)
-    rows = m.feedback.count()
-    fb = generate.generate_feedback(m.tickets, rows=rows, seed=42)
+def generate_feedback(spark: SparkSession, tables_dir: str, rows: int | None = None) -> DataFrame:
+    """Generate feedback on ``rows`` of the given Closed tickets (25,000, or all if there are fewer); write it."""
+    tickets = _m(spark, tables_dir).tickets
+    if rows is None:
+        rows = min(25_000, tickets.where(is_closed()).agg(F.count_distinct("ticket_id")).first()[0])
+    fb = generate.generate_feedback(tickets, rows=rows, seed=42)
     return catalog.save_table(fb, REPORT_DATABASE, "generated_customer_feedback")
 
 
@@ -363,6 +384,15 @@ def read_dimension_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_csv(spark, path, tables.CUSTOMERS)
 
 
+CSV_DATABASE = "support_csv"
+
+
+def import_csv_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the folder's ``<table>.csv`` files, all but the change feed, into the database ``support_csv``."""
+    schemas = {name: schema for name, schema in tables.SCHEMAS.items() if name != "ticket_updates"}
+    return catalog.import_csv_tables(spark, tables_dir, schemas, CSV_DATABASE)
+
+
 def validate_support_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_support_tables(_m(spark, tables_dir))
 
@@ -465,6 +495,16 @@ def _jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
             {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
 
 
+def refresh_service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update, clean and store the tickets, bad ones apart, and report SLA compliance per team and priority."""
+    return service_levels.refresh_service_levels(_m(spark, tables_dir), REPORT_DATABASE)
+
+
+def build_ticket_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per ticket, written as ``ticketscope.ticket_mart``."""
+    return catalog.save_table(mart.clustered(mart.ticket_mart(_m(spark, tables_dir))), REPORT_DATABASE, "ticket_mart")
+
+
 def archive_tickets_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = storage.job_folder(spark, "tickets_by_month")
     return files.archive_tickets_by_month(_m(spark, tables_dir).tickets, path)

@@ -231,7 +231,7 @@ def _stripped(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def _canonical(c: Column, spellings: list[str]) -> Column:
+def canonical(c: Column, spellings: list[str]) -> Column:
     """``c`` trimmed, replaced by the canonical spelling it equals ignoring case."""
     trimmed = _stripped(c)
     out = trimmed
@@ -244,23 +244,24 @@ def clean_ticket_categories(tickets: DataFrame) -> DataFrame:
     """Distinct tickets with trimmed, standardised priority, status and root cause, and ``changed``.
 
     A root cause takes the most frequent trimmed spelling of all values equal to
-    it ignoring case (ties to the smallest in binary order), counted over all rows.
+    it ignoring case (ties to the smallest in binary order), each ticket counting once.
     """
     cause = F.col("root_cause")
+    distinct = tickets.distinct()
     spellings = (
-        tickets.where(cause.isNotNull())
+        distinct.where(cause.isNotNull())
         .groupBy(F.lower(_stripped(cause)).alias("_cause_key"), _stripped(cause).alias("_spelling"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     best = Window.partitionBy("_cause_key").orderBy(F.col("_n").desc(), F.col("_spelling").asc())
     winners = spellings.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).select(
         "_cause_key", F.col("_spelling").alias("_clean_cause"))
-    t = tickets.distinct().withColumn("_cause_key", F.lower(_stripped(cause)))
+    t = distinct.withColumn("_cause_key", F.lower(_stripped(cause)))
     t = join_spread(t, winners, "_cause_key", "ticket_id")
     cleaned = t.select(
         *[c for c in tickets.columns if c not in ("priority", "status", "root_cause")],
-        _canonical(F.col("priority"), PRIORITIES).alias("priority"),
-        _canonical(F.col("status"), STATUSES).alias("status"),
+        canonical(F.col("priority"), PRIORITIES).alias("priority"),
+        canonical(F.col("status"), STATUSES).alias("status"),
         F.col("_clean_cause").alias("root_cause"),
         F.col("priority").alias("_p0"), F.col("status").alias("_s0"), F.col("root_cause").alias("_c0"),
     )

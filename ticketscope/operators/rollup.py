@@ -43,6 +43,19 @@ def feedback_per_ticket(feedback: DataFrame) -> DataFrame:
     )
 
 
+def each_ticket_once(tickets: DataFrame, *columns: str) -> DataFrame:
+    """ticket_id and the named columns, one row per ticket; rows that repeat a ticket are copies.
+
+    The result is partitioned by ticket_id, so a join with feedback shuffles tickets no further.
+    """
+    return tickets.select("ticket_id", *columns).dropDuplicates(["ticket_id"])
+
+
+def ratings_per_ticket(feedback: DataFrame) -> DataFrame:
+    """``feedback_per_ticket`` with every feedback row counted once."""
+    return feedback_per_ticket(feedback.select("feedback_id", "ticket_id", "rating").distinct())
+
+
 def with_feedback_fanout(tickets: DataFrame, feedback: DataFrame) -> DataFrame:
     """Ticket rows left-joined to their per-ticket feedback totals, with the fan-out weight ``w``."""
     return tickets.join(feedback_per_ticket(feedback), "ticket_id", "left").withColumn(

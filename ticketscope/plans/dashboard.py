@@ -23,7 +23,14 @@ from ticketscope.functions.measures import (
     month_of,
     percentage,
 )
-from ticketscope.operators.rollup import partial_sums, resum, with_feedback_fanout
+from ticketscope.operators.ranking import asc_nulls_first
+from ticketscope.operators.rollup import (
+    each_ticket_once,
+    partial_sums,
+    ratings_per_ticket,
+    resum,
+    with_feedback_fanout,
+)
 from ticketscope.plans import root_cause, trends
 from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
@@ -176,6 +183,47 @@ def dashboard_engineers(m: SupportTables, teams: Sequence[str] | None = None) ->
     ])
 
 
+SLICERS = {"subscription_plan": "all_plans", "team": "all_teams", "priority": "all_priorities"}
+
+
+def dashboard_slicer_cube(m: SupportTables) -> DataFrame:
+    """Headline figures for every setting of the plan, team and priority slicers, ``all`` included.
+
+    Tickets are scanned once.  All figures are quotients of sums, so tickets shrink to sums
+    per customer, engineer and priority, then per team, then per plan, and only those few rows
+    are cubed.  The ``all_*`` flags tell a slicer set to all from one set to the value null.
+    """
+    closed, hours = is_closed(), F.col("resolution_hours")
+    tickets = each_ticket_once(m.tickets, "customer_id", "engineer_id", "priority", "status", "sla_hours", "resolution_hours")
+    sums = {
+        "total_tickets": F.lit(1),
+        "open_tickets": F.when(F.col("status") == "Open", 1),
+        "closed": F.when(closed, 1),
+        "met": F.when(closed & met_sla(), 1),
+        "sla_breaches": F.when(closed & breached_sla(), 1),
+        "hours_sum": F.when(closed, hours),
+        "hours_n": F.when(closed & hours.isNotNull(), 1),
+        "rating_sum": F.col("fb_rating_sum"),
+        "rating_n": F.col("fb_rating_n"),
+    }
+
+    def summed(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+
+    rated = tickets.join(ratings_per_ticket(m.feedback), "ticket_id", "left")
+    parts = rated.select("customer_id", "engineer_id", "priority", *[F.coalesce(c, F.lit(0)).alias(s) for s, c in sums.items()])
+    parts = summed(parts, ["customer_id", "engineer_id", "priority"])
+    parts = summed(parts.join(m.engineers.select("engineer_id", "team"), "engineer_id", "left"), ["customer_id", "team", "priority"])
+    parts = summed(parts.join(m.customers.select("customer_id", "subscription_plan"), "customer_id", "left"), list(SLICERS))
+    cube = parts.cube(*SLICERS).agg(*[(F.grouping(k) == 1).alias(flag) for k, flag in SLICERS.items()], *[F.sum(s).alias(s) for s in sums])
+    return cube.select(
+        *SLICERS, *SLICERS.values(), "total_tickets", "open_tickets", "sla_breaches",
+        percentage("met", "closed").alias("sla_compliance_pct"),
+        exact_ratio("hours_sum", "hours_n", 2).alias("avg_resolution_hours"),
+        exact_ratio("rating_sum", "rating_n", 2).alias("avg_csat"),
+    ).orderBy(*SLICERS.values(), *asc_nulls_first(*SLICERS))
+
+
 def dashboard_incidents(m: SupportTables, priorities: Sequence[str] | None = None) -> DataFrame:
     """Incident page: cause frequency, causes by priority, monthly trend by priority, breaches by cause."""
     tickets = m.tickets if priorities is None else m.tickets.where(F.col("priority").isin(*priorities))

@@ -22,7 +22,7 @@ from ticketscope.functions.measures import (
     percentage,
 )
 from ticketscope.operators.ranking import asc_nulls_first, top_k
-from ticketscope.operators.rollup import partial_sums, rated_tickets, resum
+from ticketscope.operators.rollup import each_ticket_once, partial_sums, rated_tickets, resum
 from ticketscope.sources.tables import SupportTables
 
 
@@ -98,8 +98,7 @@ def product_root_cause_matrix(m: SupportTables) -> DataFrame:
     """Incidents, hours and compliance per product name (versions merged) and cause."""
     names = ["rows", "hours_sum", "hours_n", "met_rows"]
     parts = partial_sums(m.tickets, ["product_id", "root_cause"], names)
-    # The product list has a fixed, small size, so it is broadcast.
-    dims = F.broadcast(m.products.select("product_id", "product_name"))
+    dims = m.products.select("product_id", "product_name")
     g = resum(parts.join(dims, "product_id", "inner"), ["product_name", "root_cause"], names)
     return g.select(
         "product_name", "root_cause",
@@ -131,6 +130,43 @@ def _rating_by_cause(m: SupportTables) -> DataFrame:
     return partial_sums(rated, ["root_cause"], ["fb_rows", "rating_sum", "rating_n", "low_ratings"])
 
 
+def fix_failure_rate(m: SupportTables, days: int = 30) -> DataFrame:
+    """How often the same problem comes back at a customer within ``days`` days after it was fixed.
+
+    A problem is a customer, product and root cause.  Its tickets and fixes shrink to one row a
+    day before the next ticket is looked up, so a customer with very many tickets costs no more
+    than the calendar has days.
+    """
+    problem = ["customer_id", "product_id", "root_cause"]
+    known = m.tickets.dropna(subset=problem)
+    tickets = each_ticket_once(known, *problem, "status", "created_date", "resolved_date")
+    opened = F.struct(F.unix_date("created_date").alias("day"), F.lit(0).alias("fixes"), F.lit(None).cast("int").alias("own"))
+    # A ticket dated after its own fix is no failure of it, so such fixes carry its day along.
+    own = F.when(F.col("created_date") > F.col("resolved_date"), F.unix_date("created_date"))
+    fixed = F.struct(F.unix_date("resolved_date").alias("day"), F.lit(1).alias("fixes"), own.alias("own"))
+    events = tickets.select(*problem, F.explode(F.array(opened, F.when(is_closed(), fixed))).alias("e")).select(*problem, "e.*")
+    daily = events.where("day is not null").groupBy(*problem, "day", "own").agg(
+        F.sum("fixes").alias("fixes"), F.sum(1 - F.col("fixes")).alias("tickets"))
+    after = Window.partitionBy(*problem).orderBy("day").rangeBetween(1, days)
+    new = F.when(F.col("tickets") > 0, F.struct("day", "tickets"))
+    daily = daily.withColumns({"next": F.first(new, ignorenulls=True).over(after), "second": F.nth_value(new, 2, ignoreNulls=True).over(after)})
+    itself = F.col("next.day").eqNullSafe(F.col("own")) & (F.col("next.tickets") == 1)
+    wait = F.when(itself, F.col("second.day")).otherwise(F.col("next.day")) - F.col("day")
+    per_customer = daily.where("fixes > 0").withColumn("wait", wait).groupBy(*problem).agg(
+        F.sum("fixes").alias("fixes"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("fixes")).otherwise(0)).alias("failed"),
+        F.sum(F.col("fixes") * F.col("wait")).alias("waited"))
+    found = per_customer.groupBy("product_id", "root_cause").agg(
+        F.sum("fixes").alias("fixes"), F.sum("failed").alias("failed_fixes"), F.sum("waited").alias("waited"),
+        count_when(F.col("failed") > 0).alias("affected_customers"))
+    return found.select(
+        "product_id", "root_cause", "fixes", "failed_fixes",
+        percentage("failed_fixes", "fixes").alias("failure_rate_pct"),
+        exact_ratio("waited", "failed_fixes", 1).alias("avg_days_to_return"),
+        "affected_customers",
+    ).orderBy("product_id", "root_cause")
+
+
 def root_cause_csat(m: SupportTables) -> DataFrame:
     """Mean rating and dissatisfaction of rated tickets per cause, worst first."""
     g = _rating_by_cause(m)

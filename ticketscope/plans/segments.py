@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import (
+    breached_sla,
     equals_ignoring_case_and_accents,
     exact_ratio,
     is_closed,
@@ -63,8 +64,7 @@ def problem_products(m: SupportTables) -> DataFrame:
     """
     names = ["rows", "critical_rows", "met_rows"]
     parts = partial_sums(m.tickets, ["product_id"], names)
-    # The product list has a fixed, small size, so it is broadcast.
-    dims = F.broadcast(m.products.select("product_id", "product_name", "release_version"))
+    dims = m.products.select("product_id", "product_name", "release_version")
     g = resum(parts.join(dims, "product_id", "inner"), ["product_name", "release_version"], names)
     return g.select(
         "product_name", "release_version",
@@ -152,6 +152,27 @@ def team_performance(m: SupportTables) -> DataFrame:
     return g.orderBy(F.col("sla_compliance_pct").desc_nulls_last(), *asc_nulls_first("team"))
 
 
+def engineer_breach_index(m: SupportTables) -> DataFrame:
+    """Each engineer's SLA breaches against those to expect from the priorities and causes they handled.
+
+    An index above 1 means more breaches than the engineer's mix of tickets explains.  Breach
+    rates per priority and cause meet counts per engineer, priority and cause, not single tickets.
+    """
+    usable = m.tickets.where(is_closed() & F.col("engineer_id").isNotNull() & breached_sla().isNotNull())
+    columns = ["ticket_id", "engineer_id", "priority", "root_cause", breached_sla().cast("int").alias("breach")]
+    handled = usable.select(*columns).distinct().groupBy("engineer_id", "priority", "root_cause").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("breach").alias("breaches"))
+    rates = handled.groupBy(F.struct("priority", "root_cause").alias("mix")).agg(
+        (F.sum("breaches") / F.sum("n")).alias("rate"))
+    found = handled.join(rates, F.struct("priority", "root_cause").eqNullSafe(F.col("mix"))).groupBy("engineer_id").agg(
+        F.sum("n").alias("closed_tickets"), F.sum("breaches").alias("breaches"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected_breaches"))
+    return found.join(m.engineers.select("engineer_id", *ENGINEER_GROUP), "engineer_id", "left").select(
+        "engineer_id", *ENGINEER_GROUP, "closed_tickets", "breaches", "expected_breaches",
+        F.try_divide("breaches", "expected_breaches").alias("breach_index"),
+    ).orderBy("engineer_id")
+
+
 def at_risk_customers(m: SupportTables, below: float = 3.0, limit: int | None = 10) -> DataFrame:
     """Customer groups whose rounded mean rating is under ``below``; lowest first."""
     names = ["fb_rows", "rating_sum", "rating_n", "low_ratings"]

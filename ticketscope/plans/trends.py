@@ -100,7 +100,7 @@ def sla_breach_hotspots(m: SupportTables, limit: int | None = 15) -> DataFrame:
     parts = breaches.groupBy("customer_id", "product_id", "root_cause", "priority").agg(
         F.count(F.lit(1)).alias("n"), F.sum("over").alias("over_sum"), F.max("over").alias("over_max"))
     parts = parts.join(m.customers.select("customer_id"), "customer_id", "left_semi")
-    parts = parts.join(F.broadcast(m.products.select("product_id")), "product_id", "left_semi")
+    parts = parts.join(m.products.select("product_id"), "product_id", "left_semi")
     g = parts.groupBy("root_cause", "priority").agg(
         F.sum("n").alias("breach_count"), F.sum("over_sum").alias("over_sum"),
         F.max("over_max").alias("worst_breach_hrs"))

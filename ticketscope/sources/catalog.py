@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketscope.operators import quality
+from ticketscope.sources.files import read_csv
 from ticketscope.sources.tables import SCHEMAS, SupportTables, tables_from_catalog
 
 COLUMN_LISTING = T.StructType([
@@ -164,3 +166,29 @@ def load_support_tables(raw: SupportTables, database: str, strict: bool = False,
         out = out.unionByName(c)
     return out.groupBy("table_name").agg(F.sum("rows_read").alias("rows_read"),
                                          F.sum("rows_written").alias("rows_written"))
+
+
+def import_csv_tables(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType], database: str) -> DataFrame:
+    """Load ``<folder>/<table>.csv`` of every table into typed tables, replacing earlier ones, and count what arrived.
+
+    Returns rows, nulls and characters per table and column, taken from the stored tables.
+    A field may hold line breaks, so each file is read by one task: large tables should come
+    as folders of several files.
+    """
+    counted = []
+    for name, schema in schemas.items():
+        stored = save_table(read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", schema, line_breaks=True), database, name)
+        counted.append(column_counts(stored, name))
+    return reduce(DataFrame.unionByName, counted)
+
+
+def column_counts(df: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls and characters (of strings) in each column of a table, from one scan."""
+    rows, cells = F.count(F.lit(1)), []
+    for field in df.schema:
+        text = isinstance(field.dataType, T.StringType)
+        characters = F.coalesce(F.sum(F.char_length(field.name)), F.lit(0)) if text else F.lit(None).cast("long")
+        cells.append(F.struct(
+            F.lit(field.name).alias("column_name"), rows.alias("rows_loaded"),
+            (rows - F.count(field.name)).alias("null_values"), characters.alias("text_characters")))
+    return df.agg(F.array(*cells).alias("cells")).select(F.lit(name).alias("table_name"), F.inline("cells"))

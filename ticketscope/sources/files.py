@@ -25,18 +25,21 @@ def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """Read a CSV folder or file with a declared schema, failing on any malformed row.
 
     LF and CRLF line ends both work, and no carriage return is left on the last column.
     An unquoted empty field is NULL and a quoted one (``""``) is the empty string:
     the NULL marker is set to a character that never occurs, so the two stay apart.
+    ``line_breaks`` allows them inside quoted fields, where they stay as they are.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("nullValue", "\u0000")
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("multiLine", line_breaks)
+            .option("maxCharsPerColumn", -1)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
