@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import licenses, mixing, packing, pii, quality, simhash, substrings, topk, toxicity
+from ticketscope.llm import alignment, licenses, mixing, packing, pii, quality, simhash, substrings, topk, toxicity
 from ticketscope.llm.labels import held_out
 
 
@@ -15,9 +15,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The word vocabulary's file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once passages of 100 bytes that start earlier are gone."""
     found = substrings.remove_repeats(read(spark, tables_dir, "documents"), length=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer align on every document, with corpus-wide counts of their links."""
+    return alignment.align_tokenizers(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
