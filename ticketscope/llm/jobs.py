@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketscope.llm import alignment, licenses, mixing, packing, pii, quality, simhash, substrings, topk, toxicity
+from ticketscope.llm import alignment, decontamination, licenses, mixing, packing, pii, quality, simhash, substrings, topk, toxicity
 from ticketscope.llm.labels import held_out
 
 
@@ -89,3 +89,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a sentence-piece tokenizer align on every document, with corpus-wide counts of their links."""
     return alignment.align_tokenizers(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat ten words of a benchmark item, and the items."""
+    found = decontamination.find_benchmark_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
