@@ -66,7 +66,7 @@ def test_alignment_matches_a_plain_version(spark, docs, rows, no_docs):
     a.encode_special_tokens = True
     loaded = alignment.tokenizers(ranks, pieces)
     # Made-up odd texts: a special token's string, letters without pieces, the space's stand-in, long runs.
-    odd = ["a <|endoftext|> b </s>", "日本語のテキスト 😀🎉", "low ▁ line", " " * 700, "\x00\r\n\t", "é é", "ab" * 3000]
+    odd = ["a <|endoftext|> b </s>", "日本語のテキスト 😀🎉", "low ▁ line", " " * 700, "\x00\r\n\t", "é é", "ab" * 3000, "a \n b\n c  d ", "x ", " x", "\n", "it's  'll\u2003 end\x1c y", "x\n \ny"]
     more = [*rows, *((500 + i, t, *rows[0][2:]) for i, t in enumerate(odd))]
     table = docs.union(spark.createDataFrame(more[len(rows) :], docs.schema))
     expected = sorted(plain_alignment(more, a, loaded.b, loaded.sizes_a, loaded.bytes_b), key=str)
@@ -78,6 +78,6 @@ def test_alignment_matches_a_plain_version(spark, docs, rows, no_docs):
 def test_long_groups_count_repeated_tokens_at_once():
     n = 400
     group = np.zeros(n, np.int64)
-    found = alignment.Aligned(np.arange(n) % 2, np.arange(n) % 3, group, group, np.zeros(1, np.int64), 1)
-    text, pair, times = found.links()
-    assert times.sum() == n * n and len(pair) == 6 and not text.any()
+    found = alignment.Aligned(np.arange(n) % 2, np.arange(n) % 3, group, group, np.array([1]))
+    pairs, times, linked = found.links()
+    assert times.sum() == n * n and len(pairs) == 6 and linked.tolist() == [6]

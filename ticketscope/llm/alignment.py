@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ from ticketscope.sources.storage import job_folder
 
 #: Splits text before byte pairs are merged, as the vocabulary of the first tokenizer expects it.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+UNEVEN = re.compile(r" \s|^\s")  # texts with other white space beside a space are encoded whole
+KEPT_WORDS = 600_000
+SECOND, STRANGE = 1 << 16, 1 << 20  # mark ids of the second tokenizer, and words that one doesn't give back
 PARTS = 1024  # of the pairs, each with a hash of its own
 BLOCK = 8_000_000  # pairs whose counts are sent to the tasks at once
 SLICE = 1 << 16  # counts in a row of a summed vector
@@ -50,6 +54,8 @@ class Tokenizers:
         self.a = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=known, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.bytes_b = [self._bytes(i) for i in range(len(self.b))]
+        self.space = self.b.piece_to_id("▁")
+        self.known: dict[str, bytes] = {}
         by_rank = {rank: len(token) for token, rank in known.items()}
         self.sizes_a = np.array([by_rank.get(i, 0) for i in range(max(by_rank) + 1)])
         self.sizes_b = np.array(list(map(len, self.bytes_b)))
@@ -62,12 +68,51 @@ class Tokenizers:
             return bytes([int(piece[1:-1], 16)])
         return b"" if self.b.is_control(i) or self.b.is_unknown(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both as unsigned 16-bit numbers; none where a tokenizer does not give the text back."""
-        a, b, raw = self.a.encode_ordinary(" " + text), self.b.encode(text), b" " + text.encode()
-        if not text or b"".join(map(self.bytes_b.__getitem__, b)) != raw or self.a.decode_bytes(a) != raw:
-            return b"", b""
-        return np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of both as unsigned 16-bit numbers; none where a tokenizer does not give the text back.
+
+        Neither tokenizer joins anything across a single space, so ids are kept for each
+        distinct word with the space before it.
+        """
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        found = []
+        words = [None if UNEVEN.search(t) else t.split(" ") for t in texts]
+        rows = [None if row is None else list(map(self.known.get, row)) for row in words]
+        new = list({w for row, ids in zip(words, rows) if row and None in ids for w, known in zip(row, ids) if known is None})
+        for i in range(0, len(new), 1000):
+            self._learn(new[i : i + 1000])
+        for text, row, ids in zip(texts, words, rows):
+            if row and None in ids:
+                ids = map(self.known.__getitem__, row)
+            both = np.frombuffer(b"".join(ids) if row else self._whole(text), "<u4")
+            second = both >= SECOND
+            given_back = text and both.max() < STRANGE
+            found.append((both[~second].astype("<u2").tobytes(), (both[second] - SECOND).astype("<u2").tobytes()) if given_back else (b"", b""))
+        return tuple(zip(*found))
+
+    def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Ids of both, and whether both give the text back."""
+        a, b, raw = self.a.encode_ordinary(" " + text), self.b.encode(text) or [self.space], b" " + text.encode()
+        same = b"".join(map(self.bytes_b.__getitem__, b)) == raw == self.a.decode_bytes(a)
+        return np.array(a, np.uint32), np.array(b, np.uint32), same
+
+    def _whole(self, text: str) -> bytes:
+        """The first tokenizer's ids, then the second's plus ``SECOND``; ``STRANGE`` alone if one doesn't give the text back."""
+        a, b, same = self._ids(text)
+        return (np.r_[a, b + np.uint32(SECOND)] if same else np.array([STRANGE])).astype("<u4").tobytes()
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode many words as one text and cut the ids where words end."""
+        a, b, same = self._ids(" ".join(new))
+        if "" in new or not same:
+            self.known.update(zip(new, map(self._whole, new)))
+            return
+        ends = np.cumsum([len(w.encode()) + 1 for w in new])
+        word = np.r_[np.searchsorted(ends, np.cumsum(self.sizes_a[a])), np.searchsorted(ends, np.cumsum(self.sizes_b[b]))]
+        ids = np.r_[a, b + np.uint32(SECOND)][np.argsort(word, kind="stable")].astype("<u4").tobytes()
+        borders = (4 * np.cumsum(np.bincount(word))).tolist()
+        self.known.update((w, ids[i:j]) for w, i, j in zip(new, [0, *borders], borders))
 
 
 _loaded: dict[tuple[str, str], Tokenizers] = {}
@@ -82,43 +127,45 @@ def tokenizers(ranks: str, pieces: str) -> Tokenizers:
 
 @dataclass
 class Aligned:
-    """Tokens of several texts in one row, with the group of each token and the text of each group."""
+    """Tokens of several texts in one row, with the group of each token and each text's number of groups."""
 
     a: np.ndarray
     b: np.ndarray
     group_a: np.ndarray
     group_b: np.ndarray
-    text: np.ndarray
-    texts: int
+    groups: np.ndarray
+
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of both kinds in every group."""
+        n = int(self.groups.sum())
+        return np.bincount(self.group_a, minlength=n), np.bincount(self.group_b, minlength=n)
 
     def in_texts(self, values: np.ndarray) -> np.ndarray:
         """Sums for each text of one value a group."""
-        return np.bincount(self.text, values, self.texts).astype(np.int64)
+        sums = np.r_[0, np.cumsum(values)]
+        ends = np.cumsum(self.groups)
+        return sums[ends] - sums[ends - self.groups]
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Different linked pairs of each text: text, pair (first id times 65536 plus second), and how often."""
-        n = len(self.text)
-        times_a, times_b = np.ones(len(self.a), np.int64), np.ones(len(self.b), np.int64)
-        a, b, group_a, group_b = self.a, self.b, self.group_a, self.group_b
-        size_a, size_b = np.bincount(group_a, minlength=n), np.bincount(group_b, minlength=n)
+        """Linked pairs text by text (first id times 65536 plus second), how often each counts, and pairs in every text."""
+        a, b, group_a, group_b, times = self.a, self.b, self.group_a, self.group_b, None
+        size_a, size_b = self.sizes()
         if len(a) and (size_a * size_b).max() > SLICE:
             # Very long groups repeat their tokens, which then count at once.
             (group_a, a, times_a), (group_b, b, times_b) = _once(group_a, a), _once(group_b, b)
-            size_a, size_b = np.bincount(group_a, minlength=n), np.bincount(group_b, minlength=n)
+            size_a, size_b = np.bincount(group_a, minlength=len(size_a)), np.bincount(group_b, minlength=len(size_a))
+            times = times_a, times_b
         # Every first token meets all second tokens of its group.
         partners = size_b[group_a]
-        left = np.repeat(np.arange(len(a)), partners)
         first = (np.cumsum(size_b) - size_b)[group_a]
-        right = np.arange(len(left)) + np.repeat(first - np.cumsum(partners) + partners, partners)
-        key = self.text[group_a[left]].astype(np.int64) << 32 | a[left].astype(np.int64) << 16 | b[right]
-        order = np.argsort(key)
-        key, times = key[order], (times_a[left] * times_b[right])[order]
-        new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-        return key[new] >> 32, key[new] & 0xFFFFFFFF, np.add.reduceat(times, new) if len(new) else times
+        right = np.arange(partners.sum()) + np.repeat(first - np.cumsum(partners) + partners, partners)
+        pairs = np.repeat(a << 16, partners) | b[right]
+        times = np.ones(1, np.int64) if times is None else np.repeat(times[0], partners) * times[1][right]
+        return pairs, times, self.in_texts(size_a * size_b)
 
 
 def _once(group: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    key, times = np.unique(group.astype(np.int64) << 16 | token, return_counts=True)
+    key, times = np.unique(group << 16 | token, return_counts=True)
     return key >> 16, key & 0xFFFF, times
 
 
@@ -126,11 +173,13 @@ def align(a: list[bytes], b: list[bytes], loaded: Tokenizers) -> Aligned:
     """Align stored ids of several texts; both sides of a text have equally many bytes."""
     first, second = (np.frombuffer(b"".join(x), "<u2").astype(np.int64) for x in (a, b))
     ends_a, ends_b = np.cumsum(loaded.sizes_a[first]), np.cumsum(loaded.sizes_b[second])
-    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    last = np.cumsum([len(x) // 2 for x in a]) - 1  # each text's last token, its own or an earlier one's
-    borders = np.where(last >= 0, ends_a[last] if len(ends_a) else 0, 0)
-    text = np.searchsorted(borders, common, "left")
-    return Aligned(first, second, np.searchsorted(common, ends_a), np.searchsorted(common, ends_b), text, len(a))
+    both = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, np.int8)
+    both[ends_a] += 1
+    both[ends_b] += 1
+    closed_a, closed_b = both[ends_a] == 2, both[ends_b] == 2
+    upto = np.r_[0, np.cumsum(closed_a)]
+    groups = np.diff(upto[np.r_[0, np.cumsum([len(x) // 2 for x in a])]])
+    return Aligned(first, second, upto[:-1], np.cumsum(closed_b) - closed_b, groups)
 
 
 class Written:
@@ -141,8 +190,8 @@ class Written:
 
     def digests(self, found: Aligned) -> list[str]:
         """Hashes of each text's groups, empty where a text has no tokens."""
-        a, b, groups = found.group_a, found.group_b, len(found.text)
-        size_a, size_b = np.bincount(a, minlength=groups), np.bincount(b, minlength=groups)
+        a, b = found.group_a, found.group_b
+        size_a, size_b = found.sizes()
         row = np.empty(len(a) + len(b), np.int64)
         # A group's first tokens come before its second ones, and after all earlier groups.
         row[np.arange(len(a)) + (np.cumsum(size_b) - size_b)[a]] = 3 * found.a + np.r_[a[1:] != a[:-1], True][: len(a)]
@@ -168,10 +217,10 @@ def _stored(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
             sizes = batch.column("size").to_numpy()
             for rows in slices(sizes, 2 * TOKENS):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                a, b = zip(*map(loaded.encode, part.column("text").to_pylist()))
+                a, b = loaded.encode(part.column("text").to_pylist())
                 found = align(a, b, loaded)
-                size_a, size_b = (np.bincount(g, minlength=len(found.text)) for g in (found.group_a, found.group_b))
-                counts = [found.in_texts(x) for x in (size_a, size_b, np.ones(len(found.text)), size_a * size_b)]
+                size_a, size_b = found.sizes()
+                counts = [found.in_texts(size_a), found.in_texts(size_b), found.groups, found.in_texts(size_a * size_b)]
                 columns = [part.column("doc_id"), *map(pa.array, counts), pa.array(written.digests(found)), pa.array(a, pa.binary()), pa.array(b, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a", "b"])
 
@@ -194,16 +243,21 @@ def _aligned(batches: Iterator[pa.RecordBatch], loaded: Tokenizers) -> Iterator[
 def distinct_pairs(stored: DataFrame, load: Callable[[], Tokenizers]) -> DataFrame:
     """All linked pairs of the corpus: part, pair."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = np.empty(0, np.int64)
+        # A table of fixed size knows most pairs that the task has sent; others that repeat cost a row only.
+        sent = np.full(1 << 20, -1)
         for _, found in _aligned(batches, load()):
-            pairs = np.setdiff1d(found.links()[1], sent)
-            # What a task has sent is forgotten at times; later repeats cost a row only.
-            sent = np.union1d(sent, pairs) if len(sent) < BLOCK else pairs
+            pairs = found.links()[0]
+            pairs = np.unique(pairs[sent[_slot(pairs)] != pairs])
+            sent[_slot(pairs)] = pairs
             yield pa.RecordBatch.from_arrays([pa.array(part_of(pairs)), pa.array(pairs)], names=["part", "pair"])
 
     return stored.select("n_a", "n_b", "a", "b").mapInArrow(scan, "part long, pair long").distinct()
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs ^ pairs >> 11) & (1 << 20) - 1
+
+
 def part_of(pairs: np.ndarray) -> np.ndarray:
     return (mix(pairs.astype(np.uint64), 7) % np.uint64(PARTS)).astype(np.int64)
 
@@ -287,10 +341,15 @@ def count_documents(stored: DataFrame, load: Callable[[], Tokenizers], pairs: Pa
     sent = spark.sparkContext.broadcast(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.zeros(-(-total // SLICE) * SLICE, np.int64)
+        vector = np.zeros((total // SLICE + 1) * SLICE, np.int64)
         for _, found in _aligned(batches, load()):
-            place, known = sent.value.places(found.links()[1])
-            vector += np.bincount(place[known], minlength=len(vector))
+            pairs, _, counts = found.links()
+            place, known = sent.value.places(pairs)
+            place[~known] = total  # behind the last pair
+            ends = np.cumsum(counts)
+            for begin, end in zip((ends - counts).tolist(), ends.tolist()):
+                vector[place[begin:end]] += 1  # once for a pair that the text repeats
+        vector[total:] = 0
         yield from rows(enumerate(vector.reshape(-1, SLICE)))
 
     def rows(vectors) -> Iterator[pa.RecordBatch]:
@@ -308,7 +367,7 @@ def count_documents(stored: DataFrame, load: Callable[[], Tokenizers], pairs: Pa
     # Each of the tree's levels has a sixteenth of the vectors of the one before.
     for branches in (16, 1):
         vectors = vectors.repartition("slice", F.pmod(F.xxhash64("counts"), F.lit(branches))).mapInArrow(add, "slice long, counts binary")
-    counts = np.zeros(-(-total // SLICE) * SLICE, np.int64)
+    counts = np.zeros((total // SLICE + 1) * SLICE, np.int64)
     for i, v in vectors.collect():
         counts[i * SLICE : (i + 1) * SLICE] = np.frombuffer(v, "<i8")
     sent.destroy()
@@ -319,12 +378,11 @@ def _look_up(stored: DataFrame, load: Callable[[], Tokenizers], sent: Broadcast,
     """What a block's pairs add to each document: row, n_best, count_sum."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, aligned in _aligned(batches, load()):
-            text, pair, times = aligned.links()
-            place, known = sent.value.places(pair)
-            counts = np.where(known, sent.value.counts[place], 0)
-            sums = np.zeros((2, aligned.texts), np.int64)
-            for i, more in enumerate((known & (counts == best[pair >> 16]), counts)):
-                np.add.at(sums[i], text, more * times)
+            pairs, times, linked = aligned.links()
+            place, known = sent.value.places(pairs)
+            counts, ends = np.where(known, sent.value.counts[place], 0), np.cumsum(linked)
+            upto = (np.r_[0, np.cumsum(x * times)] for x in (known & (counts == best[pairs >> 16]), counts))
+            sums = [x[ends] - x[ends - linked] for x in upto]
             yield pa.RecordBatch.from_arrays([rows.column("row"), *map(pa.array, sums)], names=["row", "n_best", "count_sum"])
 
     return stored.select("row", "n_a", "n_b", "a", "b").mapInArrow(add, "row long, n_best long, count_sum long")
