@@ -25,7 +25,7 @@ from ticketscope.sources.storage import checkpoint_root
 LETTERS = 64  # counts of a word; letters whose numbers agree modulo 64 share one
 BOX = 16  # words in the smallest boxes
 BLOCK = 50_000  # words that one task searches at once
-SAMPLE = 200_000  # words whose letter counts decide where blocks are cut; it never changes what is found
+SAMPLE = 200_000  # words, about, whose letter counts decide where blocks are cut; it never changes what is found
 AT_ONCE = 1 << 20  # pairs of words that are compared at once
 LOW, HIGH = np.uint64(0x7F7F7F7F7F7F7F7F), np.uint64(0x8080808080808080)
 
@@ -156,7 +156,8 @@ def near_words(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nd
 def _blocks(words: DataFrame) -> dict[int, Tree]:
     """For each length with more words than a block holds, the tree that cuts them into blocks."""
     many = dict(words.groupBy("length").count().where(F.col("count") > BLOCK).collect())
-    sample = words.where(F.col("length").isin(list(many))).orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word", "length").toPandas()
+    drawn = F.pmod(F.xxhash64("word"), F.lit(max(1, sum(many.values())))) < SAMPLE
+    sample = words.where(F.col("length").isin(list(many)) & drawn).select("word", "length").toPandas()
     return {length: grow(letter_counts(codes(own.word, length)), max(1, len(own) * BLOCK // many[length]))[0] for length, own in sample.groupby("length")}
 
 

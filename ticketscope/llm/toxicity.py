@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketscope.llm.labels import learnable
+from ticketscope.sources.storage import computed_once
 
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -132,7 +133,8 @@ def learn(
     """Train on labelled documents outside the held-out part.
 
     The fit is bounded: at most ``sample`` toxic and ``sample`` clean documents,
-    chosen by hash, and ``most_sentences`` of their sentences, cut at 60 words.
+    chosen by hash, and ``most_sentences`` of their sentences, cut at 60 words; a quarter
+    of these have no word that may be toxic.
     Where that thins out one class more than the other, its documents count for more,
     so scores hold for the labels' own share of toxic documents.
     A word is toxic if toxic documents name ``odds`` times as many pairs of neighbours
@@ -144,6 +146,8 @@ def learn(
     chosen = known.where("label = 1").orderBy(by_hash).limit(sample).union(known.where("label = 0").orderBy(by_hash).limit(sample))
     # The sample's rows are bounded by its parameters, so they can go to every task.
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    # It is read three times, the documents once.
+    texts = computed_once(texts)
 
     def surrounded(batches):
         for batch in batches:
@@ -164,7 +168,7 @@ def learn(
     share = size.get(1, 0) / max(1, sum(size.values()))
     counts_as = class_weights({r.label: r["count"] for r in known.groupBy("label").count().collect()}, size)
     found = counts.where(_surprise(F.col("toxic"), F.col("clean"), share) >= evidence)
-    found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy(F.desc("toxic"), "word").limit(2000)
+    found = found.where(F.col("toxic") * (1 - share) >= odds * share * F.col("clean")).orderBy("word")
     toxic = {r.word: r.toxic for r in found.collect()}
     # A beginning that was seen in one known form only says no more than that form.
     single = {b for w in toxic for b in forms(w.rstrip("*"))[1:] if b != w and toxic.get(b) == toxic[w]}
@@ -175,13 +179,14 @@ def learn(
         for batch in batches:
             rows = []
             for text, label in zip(batch.text, batch.label):
-                for k, part_ in enumerate(SENTENCE.findall(text.lower())):
+                for part_ in SENTENCE.findall(text.lower()):
                     words = WORD.findall(part_)[:60]
-                    if words and (k % 20 == 0 or not heads.isdisjoint([w[:SHORTEST] for w in words])):
-                        rows.append((words, label, hash_pair(part_, "")))
-            yield pd.DataFrame(rows, columns=["words", "label", "place"])
+                    if words:
+                        rows.append((words, label, hash_pair(part_, ""), heads.isdisjoint([w[:SHORTEST] for w in words])))
+            yield pd.DataFrame(rows, columns=["words", "label", "place", "plain"])
 
-    drawn = texts.mapInPandas(sentences, "words array<string>, label int, place long").orderBy("place", "label").limit(most_sentences)
+    found = texts.mapInPandas(sentences, "words array<string>, label int, place long, plain boolean").orderBy("place", "label")
+    drawn = found.where("not plain").limit(3 * most_sentences // 4).union(found.where("plain").limit(most_sentences // 4))
     model = train([(list(r.words), r.label == 1) for r in drawn.collect()], toxic_words, counts_as=counts_as)
     # One small row for each document of the sample.
     facts = texts.select("label", toxicity(F.col("text"), model).alias("found")).select("label", "found.expected", "found.words").collect()
