@@ -201,6 +201,26 @@ def test_licences_by_sentences_in_order(spark):
     assert [found[i] for i in range(9)] == [["MIT"], ["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], [], ["Apache-2.0"], [], [], []]
 
 
+def test_full_licence_texts_by_sentences_in_order():
+    known = licenses.SENTENCES
+    accepted = licenses.ACCEPTED.format(licenses.TITLES["CC-BY-SA-4.0"])
+    texts = {
+        ("apache-copyright", "apache-contributions"): ["Apache-2.0"], ("apache-contributions", "apache-copyright"): [],
+        ("gpl2-scope", "gpl2-verbatim"): ["GPL-2.0"], ("gpl2-scope", "lgpl2-verbatim"): ["LGPL-2.1"], ("mpl-license", "mpl-source"): ["MPL-2.0"],
+        ("gpl3-term", "gpl3-affirms", "gpl3-combine"): ["GPL-3.0"], ("gpl3-term", "gpl3-affirms", "agpl3-combine"): ["AGPL-3.0"],
+    }
+    for keys, expected in texts.items():
+        text = "\n\n".join(f"{i}. Heading. {known[k]} More follows here." for i, k in enumerate(keys))
+        assert licenses.apply_rules([name for name, *_ in licenses.licence_sentences(text)]) == expected, keys
+    text = f"{accepted}\n a. Grant.\n{known['cc-license']}\n reproduce it"
+    assert licenses.apply_rules([name for name, *_ in licenses.licence_sentences(text)]) == ["CC-BY-SA-4.0"]
+
+
+def test_rules_take_time_in_proportion_to_the_sentences():
+    many = ["mit-grant", "notice-MIT", "bsd-grant", "mit-notice", "bsd-source", "bsd-binary"] * 50_000
+    assert licenses.apply_rules(many) == ["BSD-2-Clause", "MIT"]
+
+
 def test_licences_by_file_headers_titles_and_notices_with_any_subject():
     header = "# {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
     texts = {

@@ -76,16 +76,32 @@ SENTENCES = {
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
+    "apache-copyright": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+    "apache-contributions": "Unless You explicitly state otherwise, any Contribution intentionally submitted for inclusion in the Work by You to the Licensor shall be under the terms and conditions of this License, without any additional terms or conditions.",
+    "gpl2-scope": "Activities other than copying, distribution and modification are not covered by this License; they are outside its scope.",
+    "gpl2-verbatim": "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium, provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of warranty;",
+    "lgpl2-verbatim": "You may copy and distribute verbatim copies of the Library's complete source code as you receive it, in any medium, provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of warranty;",
+    "gpl3-term": "All rights granted under this License are granted for the term of copyright on the Program, and are irrevocable provided the stated conditions are met.",
+    "gpl3-affirms": "This License explicitly affirms your unlimited permission to run the unmodified Program.",
+    "gpl3-combine": "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed under version 3 of the GNU Affero General Public License into a single combined work, and to convey the resulting work.",
+    "agpl3-combine": "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work.",
+    "mpl-license": "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license:",
+    "mpl-source": "All distribution of Covered Software in Source Code Form, including any Modifications that You create or to which You contribute, must be under the terms of this License.",
+    "cc-license": "Subject to the terms and conditions of this Public License, the Licensor hereby grants You a worldwide, royalty-free, non-sublicensable, non-exclusive, irrevocable license to exercise the Licensed Rights in the Licensed Material to:",
 }
+# The sentence by which the Creative Commons licences' full texts begin, around their titles.
+ACCEPTED = "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this {} (\"Public License\")."
 RULES = {
     "MIT": [("mit-grant", "mit-notice")],
     "ISC": [("isc-grant",)],
     "BSD-3-Clause": [("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")],
     "BSD-2-Clause": [("bsd-grant", "bsd-source", "bsd-binary")],
-    "Apache-2.0": [("apache-grant",)],
-    "MPL-2.0": [("mpl-grant",)],
-    "GPL-3.0": [("gpl-free",)],
-    "GPL-2.0": [("gpl2-free",)],
+    "Apache-2.0": [("apache-grant",), ("apache-copyright", "apache-contributions")],
+    "MPL-2.0": [("mpl-grant",), ("mpl-license", "mpl-source")],
+    "GPL-3.0": [("gpl-free",), ("gpl3-term", "gpl3-affirms", "gpl3-combine")],
+    "AGPL-3.0": [("gpl3-term", "gpl3-affirms", "agpl3-combine")],
+    "GPL-2.0": [("gpl2-free",), ("gpl2-scope", "gpl2-verbatim")],
+    "LGPL-2.1": [("gpl2-scope", "lgpl2-verbatim")],
     "Unlicense": [("public-domain",)],
 }
 # Every known sentence holds one of these, so texts without them need no look-up.
@@ -114,6 +130,9 @@ def knowledge() -> tuple[dict[str, str], set[str], list[tuple[str, tuple[str, ..
     for licence, title in TITLES.items():
         known.setdefault(normalised(title), f"title-{licence}")
         rules.append((licence, (f"title-{licence}",)))
+        if licence.startswith("CC-"):
+            known[normalised(ACCEPTED.format(title))] = f"accepted-{licence}"
+            rules.append((licence, (f"accepted-{licence}", "cc-license")))
     beginnings = {" ".join(words[:k]) for words in map(str.split, known) for k in range(1, len(words))}
     return known, beginnings, sorted(rules, key=lambda r: -len(r[1]))
 
@@ -170,19 +189,24 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
 
 def apply_rules(sentences: list[str]) -> list[str]:
     """Licences whose sentences all occur, in order, among those not used by a longer rule."""
-    left, found = list(sentences), set()
+    places: dict[str, list[int]] = {}
+    for i, sentence in enumerate(sentences):
+        places.setdefault(sentence, []).append(i)
+    used, found = set(), set()
     for licence, rule in knowledge()[2]:
+        # Each sentence of the rule is looked for from where its last match was, so one pass is enough.
+        following = [iter(places.get(wanted, ())) for wanted in rule]
         while True:
-            places, at = [], -1
-            for wanted in rule:
-                at = next((i for i in range(at + 1, len(left)) if left[i] == wanted), None)
+            matched = [-1]
+            for spots in following:
+                at = next((i for i in spots if i > matched[-1] and i not in used), None)
                 if at is None:
                     break
-                places.append(at)
-            if at is None:
+                matched.append(at)
+            if len(matched) <= len(rule):
                 break
             found.add(licence)
-            left = [s for i, s in enumerate(left) if i not in places]
+            used.update(matched)
     return sorted(found)
 
 
