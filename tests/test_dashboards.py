@@ -52,6 +52,16 @@ def test_engineer_page(m, teams):
     assert _same(dashboard.dashboard_engineers(m, teams), want)
 
 
+@pytest.mark.parametrize("priorities", [None, ["Critical", "Low"]])
+def test_incident_page(m, priorities):
+    s = m if priorities is None else m.replace(tickets=m.tickets.where(F.col("priority").isin(*priorities)))
+    trend = [("monthly_trend_by_priority", r.month, r.priority, float(r.ticket_count)) for r in trends.monthly_trend_by_priority(s).collect()]
+    want = (_long(root_cause.root_cause_frequency(s), "root_cause_frequency", "root_cause", ["total_incidents", "pct_of_total"])
+            + _long(root_cause.root_cause_by_priority(s), "root_cause_by_priority", "root_cause", ["critical", "high", "medium", "low", "total"])
+            + trend + _long(root_cause.root_cause_breach_rate(s), "sla_breaches_by_cause", "root_cause", ["sla_breaches", "breach_rate_pct"]))
+    assert _same(dashboard.dashboard_incidents(m, priorities), want)
+
+
 def test_incident_page_with_priority_slicer(m):
     page = dashboard.dashboard_incidents(m, ["Critical"])
     s = m.replace(tickets=m.tickets.where(F.col("priority") == "Critical"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import (
+    PRIORITIES,
     breached_sla,
     count_when,
     exact_mean,
@@ -31,7 +32,6 @@ from ticketscope.operators.rollup import (
     resum,
     with_feedback_fanout,
 )
-from ticketscope.plans import root_cause, trends
 from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
@@ -227,16 +227,22 @@ def dashboard_slicer_cube(m: SupportTables) -> DataFrame:
 def dashboard_incidents(m: SupportTables, priorities: Sequence[str] | None = None) -> DataFrame:
     """Incident page: cause frequency, causes by priority, monthly trend by priority, breaches by cause."""
     tickets = m.tickets if priorities is None else m.tickets.where(F.col("priority").isin(*priorities))
-    sliced = m.replace(tickets=tickets)
-    trend = trends.month_priority_rows(sliced).select(
+    closed = is_closed()
+    # One scan gives these few sums, and all four visuals come from them.
+    sums = computed_once(tickets.groupBy("root_cause", "priority", month_of().alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), count_when(closed).alias("closed"), count_when(closed & breached_sla()).alias("breached")))
+    of_priority = [F.coalesce(F.sum(F.when(F.col("priority") == p, F.col("n"))), F.lit(0)).alias(p.lower()) for p in PRIORITIES]
+    causes = sums.groupBy("root_cause").agg(
+        F.sum("n").alias("total"), *of_priority, F.sum("closed").alias("closed"), F.sum("breached").alias("sla_breaches"))
+    frequency = causes.select("root_cause", F.col("total").alias("total_incidents"),
+                              percentage(F.col("total"), F.sum("total").over(Window.partitionBy())).alias("pct_of_total"))
+    breaches = causes.where("closed > 0").withColumn("breach_rate_pct", percentage("sla_breaches", "closed"))
+    trend = sums.groupBy("month", "priority").agg(F.sum("n").cast("double").alias("value")).select(
         F.lit("monthly_trend_by_priority").alias("visual"), F.col("month").alias("category"),
-        F.col("priority").alias("series"), F.col("ticket_count").cast("double").alias("value"))
+        F.col("priority").alias("series"), "value")
     return _union([
-        _long(root_cause.cause_frequency_rows(sliced), "root_cause_frequency", "root_cause",
-              ["total_incidents", "pct_of_total"]),
-        _long(root_cause.cause_priority_rows(sliced), "root_cause_by_priority", "root_cause",
-              ["critical", "high", "medium", "low", "total"]),
+        _long(frequency, "root_cause_frequency", "root_cause", ["total_incidents", "pct_of_total"]),
+        _long(causes, "root_cause_by_priority", "root_cause", [*map(str.lower, PRIORITIES), "total"]),
         trend,
-        _long(root_cause.cause_breach_rows(sliced), "sla_breaches_by_cause", "root_cause",
-              ["sla_breaches", "breach_rate_pct"]),
+        _long(breaches, "sla_breaches_by_cause", "root_cause", ["sla_breaches", "breach_rate_pct"]),
     ])

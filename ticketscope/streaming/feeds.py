@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticketscope.functions.measures import CLOSED, breached_sla, count_when, is_closed, met_sla, percentage
+from ticketscope.sources.storage import computed_once
 from ticketscope.streaming.sinks import VersionedTable
 
 # Bound that covers the feed's latest arrivals (72 hours), for callers who opt into bounded state.
@@ -97,8 +98,9 @@ def start_sla_breach_alerts(updates: DataFrame, tickets: DataFrame, output: str,
     """One alert per distinct closing event whose hours exceed the ticket's SLA, appended to a Parquet folder."""
     closing = updates.where((F.col("status") == CLOSED) & F.col("resolution_hours").isNotNull())
     events = _distinct_events(closing, late_bound).select("update_id", "ticket_id", "resolution_hours", "changed_at")
-    known = tickets.where(F.col("sla_hours").isNotNull()).select(
-        "ticket_id", "customer_id", "priority", "sla_hours").dropDuplicates(["ticket_id"])
+    # Repeats are removed before the stream starts, not again in every micro-batch.
+    known = computed_once(tickets.where(F.col("sla_hours").isNotNull()).select(
+        "ticket_id", "customer_id", "priority", "sla_hours").dropDuplicates(["ticket_id"]))
     alerts = events.join(known, "ticket_id", "inner").where(F.col("resolution_hours") > F.col("sla_hours")).select(
         "update_id", "ticket_id", "customer_id", "priority", "sla_hours", "resolution_hours",
         (F.col("resolution_hours") - F.col("sla_hours")).alias("hours_over"), "changed_at")
