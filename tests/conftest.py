@@ -57,12 +57,13 @@ def scratch_dir() -> str:
 
 
 def duckdb_over(folder: Path):
-    """A DuckDB connection with the six support tables of ``folder`` as views."""
+    """A DuckDB connection with the support tables of ``folder`` as views."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ["customers", "products", "support_engineers", "tickets", "customer_feedback", "ticket_updates"]:
+    for name in ["customers", "products", "support_engineers", "tickets", "customer_feedback", "ticket_updates",
+                 "ticket_openings"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder / (name + '.parquet')}')")
     return con
 

@@ -16,7 +16,21 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import is_closed
 from ticketscope.operators import changefeed, generate, incremental, numbering, quality, sampling, sketches
-from ticketscope.plans import dashboard, kpi, mart, models, operations, publish, root_cause, segments, service_levels, trends
+from ticketscope.plans import (
+    comments,
+    dashboard,
+    incidents,
+    kpi,
+    mart,
+    models,
+    operations,
+    publish,
+    root_cause,
+    segments,
+    service_levels,
+    trends,
+    waiting,
+)
 from ticketscope.sources import catalog, database, files, storage, tables
 from ticketscope.sources.tables import read_support_tables
 from ticketscope.streaming import feeds
@@ -281,6 +295,28 @@ def current_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changefeed.current_ticket_state(_m(spark, tables_dir).updates)
 
 
+def resolution_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return waiting.resolution_time_curve(_m(spark, tables_dir))
+
+
+def measure_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response and solution times by the clock; needs ``ticket_openings.parquet`` beside the other tables."""
+    openings = spark.read.schema(tables.OPENINGS).parquet(tables.table_path(tables_dir, "ticket_openings"))
+    return waiting.measure_response_times(_m(spark, tables_dir), openings)
+
+
+def detect_incident_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.detect_incident_spikes(_m(spark, tables_dir))
+
+
+def linked_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.linked_root_causes(_m(spark, tables_dir))
+
+
+def complaint_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.complaint_phrases(_m(spark, tables_dir))
+
+
 # Approximate answers and samples
 def approx_resolution_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_resolution_percentiles(_m(spark, tables_dir).tickets)

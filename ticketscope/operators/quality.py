@@ -226,14 +226,14 @@ def dedup_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("dropped", F.col("rows_in") - F.col("rows_out"))
 
 
-def _stripped(c: Column) -> Column:
+def stripped(c: Column) -> Column:
     """``c`` without leading and trailing white space of any kind."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def canonical(c: Column, spellings: list[str]) -> Column:
     """``c`` trimmed, replaced by the canonical spelling it equals ignoring case."""
-    trimmed = _stripped(c)
+    trimmed = stripped(c)
     out = trimmed
     for s in reversed(spellings):
         out = F.when(F.lower(trimmed) == s.lower(), F.lit(s)).otherwise(out)
@@ -250,13 +250,13 @@ def clean_ticket_categories(tickets: DataFrame) -> DataFrame:
     distinct = tickets.distinct()
     spellings = (
         distinct.where(cause.isNotNull())
-        .groupBy(F.lower(_stripped(cause)).alias("_cause_key"), _stripped(cause).alias("_spelling"))
+        .groupBy(F.lower(stripped(cause)).alias("_cause_key"), stripped(cause).alias("_spelling"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     best = Window.partitionBy("_cause_key").orderBy(F.col("_n").desc(), F.col("_spelling").asc())
     winners = spellings.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).select(
         "_cause_key", F.col("_spelling").alias("_clean_cause"))
-    t = distinct.withColumn("_cause_key", F.lower(_stripped(cause)))
+    t = distinct.withColumn("_cause_key", F.lower(stripped(cause)))
     t = join_spread(t, winners, "_cause_key", "ticket_id")
     cleaned = t.select(
         *[c for c in tickets.columns if c not in ("priority", "status", "root_cause")],

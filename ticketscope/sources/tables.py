@@ -66,6 +66,13 @@ UPDATES = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+# When tickets were opened, by the clock; only the response times need it.
+OPENINGS = T.StructType([
+    T.StructField("ticket_id", T.LongType()),
+    T.StructField("opened_at", T.TimestampType()),
+    T.StructField("channel", T.StringType()),
+])
+
 # Table name -> schema, dimensions before the facts that refer to them.
 SCHEMAS: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
