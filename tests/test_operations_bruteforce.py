@@ -4,9 +4,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ticketscope import jobs
 from ticketscope.operators import changefeed, quality, sessions
@@ -102,6 +104,26 @@ def test_engineer_open_workload_counts_distinct_tickets(odd, pdf):
         assert got.loc[eid, "in_progress_tickets"] == mine[mine["status"] == "In Progress"]["ticket_id"].nunique()
 
 
+@pytest.mark.parametrize("teams", [["Security"], None, []])
+def test_waiting_tickets_go_one_by_one_to_the_least_loaded(odd, pdf, teams):
+    engineers = odd.engineers if teams is None else odd.engineers.where(F.col("team").isin(teams))
+    got = {tuple(r) for r in operations.dispatch_waiting_tickets(odd.replace(engineers=engineers)).collect()}
+    t = pdf["tickets"].drop_duplicates()
+    t = t[t["status"].isin(["Open", "In Progress"])]
+    held = t["engineer_id"].value_counts()
+    loads = [(int(held.get(r.engineer_id, 0)), r.engineer_id) for r in engineers.collect()]
+    heapq.heapify(loads)
+    order = {p: i for i, p in enumerate(["Critical", "High", "Medium", "Low"])}
+    waiting = [(order.get(r.priority, 4), r.created_date or dt.date.max, r.ticket_id, r.priority) for r in t.itertuples(index=False) if pd.isna(r.engineer_id)]
+    want = set()
+    for _, _, ticket_id, priority in sorted(waiting, key=lambda r: r[:3]):
+        load, engineer = loads[0] if loads else (None, None)
+        if loads:
+            heapq.heapreplace(loads, (load + 1, engineer))
+        want.add((ticket_id, priority, engineer, None if load is None else load + 1))
+    assert got == want and len(want) > 50
+
+
 def test_quarantine_tickets_first_failed_rule(odd, pdf):
     got = dict((r.ticket_id, r.reason) for r in quality.quarantine_tickets(odd).select("ticket_id", "reason").collect())
     t = pdf["tickets"].drop_duplicates()

@@ -305,6 +305,10 @@ def measure_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waiting.measure_response_times(_m(spark, tables_dir), openings)
 
 
+def dispatch_waiting_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.dispatch_waiting_tickets(_m(spark, tables_dir))
+
+
 def detect_incident_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.detect_incident_spikes(_m(spark, tables_dir))
 

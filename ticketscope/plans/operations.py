@@ -1,5 +1,5 @@
-"""Operational views: daily backlog, ageing of open tickets, engineer workload and
-customer incident bursts.
+"""Operational views: daily backlog, ageing of open tickets, engineer workload,
+dispatching and customer incident bursts.
 
 Daily figures are reduced to one row per calendar day before any window runs,
 so the cumulative backlog is a running sum over days (bounded by the calendar),
@@ -13,8 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketscope.functions.measures import count_when, is_unresolved
+from ticketscope.functions.measures import PRIORITIES, count_when, is_unresolved, priority_position
 from ticketscope.operators import sessions
+from ticketscope.operators.numbering import number_rows
+from ticketscope.operators.rollup import each_ticket_once
+from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
 
@@ -111,3 +114,28 @@ def engineer_open_workload(m: SupportTables) -> DataFrame:
 def customer_incident_bursts(m: SupportTables, gap_days: int = 7, min_tickets: int = 5) -> DataFrame:
     """Bursts of tickets from one customer; see ``operators.sessions``."""
     return sessions.customer_incident_bursts(m.tickets, gap_days, min_tickets)
+
+
+def dispatch_waiting_tickets(m: SupportTables) -> DataFrame:
+    """Hand every unresolved ticket without an engineer to the one with the fewest, most urgent tickets first.
+
+    Handing them out one after another fills places in a fixed order: an engineer with three
+    tickets has a fourth place, a fifth and so on, and lower places go first.  So tickets and
+    places are numbered in their orders and matched by number, without any loop.
+    """
+    columns = ["priority", "created_date", "engineer_id"]
+    unresolved = computed_once(each_ticket_once(m.tickets.where(is_unresolved()), *columns))
+    waiting = unresolved.where(F.col("engineer_id").isNull())
+    urgency = F.when(priority_position() == 0, len(PRIORITIES) + 1).otherwise(priority_position())
+    waiting = number_rows(waiting.select("ticket_id", "priority", "created_date", urgency.alias("_urgency")),
+                          [F.col("_urgency").asc(), F.col("created_date").asc_nulls_last(), F.col("ticket_id").asc()], out="_place", start=1)
+    held = unresolved.groupBy("engineer_id").agg(F.count(F.lit(1)).alias("load"))
+    loads = m.engineers.select("engineer_id").distinct().join(held, "engineer_id", "left").na.fill(0, ["load"])
+    # All places up to this load are enough: the least that any group of the least loaded engineers needs.
+    upto = Window.orderBy("load")
+    groups = loads.groupBy("load").agg(F.count(F.lit(1)).alias("n")).select(
+        F.sum("n").over(upto).alias("n"), F.sum(F.col("n") * F.col("load")).over(upto).alias("tickets"))
+    level = groups.agg(F.min(F.ceil((F.col("tickets") + F.lit(waiting.count())) / F.col("n")))).first()[0] or 0
+    places = loads.where(F.col("load") < level).select("engineer_id", F.explode(F.sequence(F.col("load") + 1, F.lit(level))).alias("engineer_load"))
+    places = number_rows(places, [F.col("engineer_load").asc(), F.col("engineer_id").asc()], out="_place", start=1)
+    return waiting.join(places, "_place", "left").select("ticket_id", "priority", "engineer_id", "engineer_load").orderBy("ticket_id")
