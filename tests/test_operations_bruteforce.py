@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketscope import jobs
-from ticketscope.operators import changefeed, quality, sessions
+from ticketscope.operators import changefeed, history, quality, sessions
 from ticketscope.plans import operations
+from ticketscope.sources import tables
 from ticketscope.sources.tables import read_support_tables
 
 
@@ -250,3 +251,29 @@ def test_single_rule_checks_agree_with_the_full_report(odd):
                   quality.check_rating_range, quality.check_string_lengths):
         parts.update({(r.table_name, r.column_name, r.rule): r.violations for r in check(odd).collect()})
     assert parts == full
+
+
+def test_ticket_history_has_no_gaps_and_ends_in_the_current_state(spark, odd, data_root):
+    openings = spark.read.schema(tables.OPENINGS).parquet(str(data_root / "odd" / "ticket_openings.parquet"))
+    found = history.ticket_history(odd.updates, openings).toPandas().sort_values(["ticket_id", "valid_from"])
+    following = found.groupby("ticket_id").valid_from.shift(-1)
+    assert ((found.valid_to == following) | (found.valid_to.isna() & following.isna())).all()
+    now = found[found.valid_to.isna()][["ticket_id", "status", "engineer_id"]]
+    current = changefeed.current_ticket_state(odd.updates).toPandas().sort_values("ticket_id")[now.columns]
+    assert now.astype(object).where(now.notna(), None).values.tolist() == current.astype(object).where(current.notna(), None).values.tolist()
+
+
+def test_ticket_history_joins_equal_neighbours_across_days(spark):
+    # Made-up events: one state kept over three days, two events at one moment, an opening after the first event.
+    def at(day, hour=0):
+        return dt.datetime(2024, 5, day, hour)
+
+    events = [(1, 7, "In Progress", None, None, at(1, 9), "rest_api"), (2, 7, "In Progress", None, None, at(2), "rest_api"),
+              (4, 7, "Closed", 5, 3, at(3), "rest_api"), (3, 7, "In Progress", 5, None, at(3), "rest_api"),
+              (5, 8, "Closed", 5, 3, at(3), "rest_api")]
+    updates = spark.createDataFrame(events + events[:2], tables.UPDATES)
+    openings = spark.createDataFrame([(7, at(1), "email"), (7, at(1), "email"), (8, at(4), "email"), (9, at(1), None)], tables.OPENINGS)
+    assert sorted(map(tuple, history.ticket_history(updates, openings).collect()), key=repr) == [
+        (7, "Closed", 5, at(3), None), (7, "In Progress", None, at(1, 9), at(3)), (7, "Open", None, at(1), at(1, 9)),
+        (8, "Closed", 5, at(3), None)]
+    assert history.ticket_history(updates.limit(0), openings).isEmpty()

@@ -11,7 +11,7 @@ from ticketscope import jobs
 from ticketscope.plans import sql as reference_sql
 
 NAMES = reference_sql.names()
-UNORDERED = ["dashboard_executive_charts", "build_ticket_mart"]
+UNORDERED = ["dashboard_executive_charts", "build_ticket_mart", "rebuild_ticket_history"]
 
 
 def _spark_rows(df):

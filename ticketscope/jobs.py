@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import is_closed
-from ticketscope.operators import changefeed, generate, incremental, numbering, quality, sampling, sketches
+from ticketscope.operators import changefeed, generate, history, incremental, numbering, quality, sampling, sketches
 from ticketscope.plans import (
     comments,
     dashboard,
@@ -299,10 +299,13 @@ def resolution_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waiting.resolution_time_curve(_m(spark, tables_dir))
 
 
+def _openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(tables.OPENINGS).parquet(tables.table_path(tables_dir, "ticket_openings"))
+
+
 def measure_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response and solution times by the clock; needs ``ticket_openings.parquet`` beside the other tables."""
-    openings = spark.read.schema(tables.OPENINGS).parquet(tables.table_path(tables_dir, "ticket_openings"))
-    return waiting.measure_response_times(_m(spark, tables_dir), openings)
+    return waiting.measure_response_times(_m(spark, tables_dir), _openings(spark, tables_dir))
 
 
 def dispatch_waiting_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,6 +505,15 @@ def upsert_ticket_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.save_table(merged, REPORT_DATABASE, "tickets_current")
 
 
+def rebuild_ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each ticket with its period, written as ``ticketscope.ticket_history``.
+
+    Needs ``ticket_openings.parquet`` beside the other tables.
+    """
+    found = history.ticket_history(_m(spark, tables_dir).updates, _openings(spark, tables_dir))
+    return catalog.save_table(found, REPORT_DATABASE, "ticket_history")
+
+
 def append_new_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append tickets twice into a fresh, empty target (the second run stands for a restart)."""
     m = _m(spark, tables_dir)
