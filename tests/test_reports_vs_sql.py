@@ -14,9 +14,9 @@ NAMES = reference_sql.names()
 UNORDERED = ["dashboard_executive_charts", "build_ticket_mart", "rebuild_ticket_history"]
 
 
-def _spark_rows(df):
+def _without_zones(found):
     rows = []
-    for r in df.collect():
+    for r in found:
         rows.append(tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v for v in r))
     return rows
 
@@ -26,10 +26,10 @@ def _spark_rows(df):
 def test_report_matches_reference_sql(spark, data_root, folder, name):
     path = data_root / folder
     got_df = getattr(jobs, name)(spark, str(path))
-    got = normalise(_spark_rows(got_df))
+    got = normalise(_without_zones(got_df.collect()))
     con = duckdb_over(path)
     rel = con.sql(reference_sql.load(name))
-    want = normalise(rel.fetchall())
+    want = normalise(_without_zones(rel.fetchall()))
     assert [c.lower() for c in got_df.columns] == [c.lower() for c in rel.columns]
     if name in UNORDERED:
         got, want = sorted(got, key=repr), sorted(want, key=repr)
