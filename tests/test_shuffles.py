@@ -33,3 +33,12 @@ def test_repeated_customers_are_not_broadcast_for_breach_examples(few, monkeypat
     examples = models.breach_examples(few)
     assert "BroadcastHashJoin" not in plan(examples)
     assert {r.industry for r in examples.collect()} == {"Retail"}
+
+
+def test_repeated_dimensions_are_not_broadcast_for_the_mart(few, monkeypatch):
+    joined = mart.ticket_mart(few)
+    assert "Generate explode" not in plan(joined)  # small dimensions are sent as they are
+    monkeypatch.setattr(rollup, "BROADCAST_ROWS", 0)
+    spread = mart.ticket_mart(few)
+    assert "Generate explode" in plan(spread) and "SortMergeJoin [customer_id" in plan(spread)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, joined.collect()))
