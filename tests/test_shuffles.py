@@ -42,3 +42,16 @@ def test_repeated_dimensions_are_not_broadcast_for_the_mart(few, monkeypatch):
     spread = mart.ticket_mart(few)
     assert "Generate explode" in plan(spread) and "SortMergeJoin [customer_id" in plan(spread)
     assert sorted(map(str, spread.collect())) == sorted(map(str, joined.collect()))
+
+
+def test_csv_file_without_line_breaks_is_read_by_many_tasks(spark, scratch_dir):
+    names = spark.range(2000).selectExpr("id", "concat('a \"name\", ', id) AS name")
+    files.write_csv(names.coalesce(1), f"{scratch_dir}/names")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = files.read_csv(spark, f"{scratch_dir}/names", names.schema, line_breaks=True)
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(back.collect()) == names.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -172,8 +172,8 @@ def import_csv_tables(spark: SparkSession, folder: str, schemas: Mapping[str, T.
     """Load ``<folder>/<table>.csv`` of every table into typed tables, replacing earlier ones, and count what arrived.
 
     Returns rows, nulls and characters per table and column, taken from the stored tables.
-    A field may hold line breaks, so each file is read by one task: large tables should come
-    as folders of several files.
+    Where fields hold line breaks, each file is read by one task: such large tables should
+    come as folders of several files.
     """
     counted = []
     for name, schema in schemas.items():
