@@ -55,3 +55,11 @@ def test_csv_file_without_line_breaks_is_read_by_many_tasks(spark, scratch_dir):
         assert sorted(back.collect()) == names.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_append_of_known_tickets_writes_nothing(spark, few):
+    db = f"append_{uuid.uuid4().hex[:8]}"
+    incremental.create_append_target(spark, db, "t", few.tickets.schema)
+    assert [incremental.append_new_rows(few.tickets, db, "t", "ticket_id") for _ in range(2)] == [2, 0]
+    folder = catalog.table_folder(spark, f"`{db}`.`t`").removeprefix("file:")
+    assert len([f for f in os.listdir(folder) if f.startswith(incremental.LOAD)]) == 1

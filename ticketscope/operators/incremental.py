@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketscope.sources import catalog
+from ticketscope.operators.rollup import distinct_rows
+from ticketscope.sources import catalog, storage
 
 LOAD = "load_id"
+# Up to this many new keys are sent to every executor.
+BROADCAST_KEYS = 1_000_000
 
 
 def create_append_target(spark: SparkSession, database: str, table: str, schema: T.StructType) -> None:
@@ -38,8 +41,17 @@ def append_new_rows(rows: DataFrame, database: str, table: str, key: str) -> int
     """
     spark, full, load = rows.sparkSession, f"`{database}`.`{table}`", uuid.uuid4().hex
     target = appended_rows(spark, database, table)
-    present = target.select(F.col(key).alias("_present")).distinct()
-    fresh = rows.distinct().join(present, F.col(key).eqNullSafe(F.col("_present")), "left_anti").select(*target.columns)
+    fresh = rows
+    if not target.isEmpty():
+        # Only keys are compared with the target; whole rows move if their key is new.
+        present = target.select(F.col(key).alias("_present"))
+        new = storage.stored_once(rows.select(F.col(key).alias("_new")).join(
+            present, F.col("_new").eqNullSafe(F.col("_present")), "left_anti").distinct())
+        found = new.count()
+        if not found:
+            return 0
+        fresh = rows.join(F.broadcast(new) if found <= BROADCAST_KEYS else new, F.col(key).eqNullSafe(F.col("_new")), "left_semi")
+    fresh = distinct_rows(fresh, key).select(*target.columns)
     folder = f"{catalog.table_folder(spark, full)}/{LOAD}={load}"
     fresh.write.parquet(folder)
     appended = spark.read.schema(target.schema).parquet(folder).count()
