@@ -63,3 +63,7 @@ def test_append_of_known_tickets_writes_nothing(spark, few):
     assert [incremental.append_new_rows(few.tickets, db, "t", "ticket_id") for _ in range(2)] == [2, 0]
     folder = catalog.table_folder(spark, f"`{db}`.`t`").removeprefix("file:")
     assert len([f for f in os.listdir(folder) if f.startswith(incremental.LOAD)]) == 1
+
+
+def test_cleaning_shuffles_whole_tickets_once(few):
+    assert plan(quality.clean_ticket_categories(few.tickets)).count("Exchange hashpartitioning") == 1

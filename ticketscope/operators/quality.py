@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import PRIORITIES, STATUSES, count_when, is_closed
-from ticketscope.operators.rollup import join_spread
-from ticketscope.sources.storage import checkpoint_root
+from ticketscope.operators.rollup import distinct_rows, join_dimension, join_spread
+from ticketscope.sources.storage import checkpoint_root, computed_once
 from ticketscope.sources.tables import KEYS, SupportTables
 
 # Declared maximum lengths, in characters, of the schema's string columns.
@@ -247,17 +247,18 @@ def clean_ticket_categories(tickets: DataFrame) -> DataFrame:
     it ignoring case (ties to the smallest in binary order), each ticket counting once.
     """
     cause = F.col("root_cause")
-    distinct = tickets.distinct()
+    # A hash stands for a ticket's other columns, so that only its cause is shuffled to count it.
+    causes = distinct_rows(tickets.select("ticket_id", "root_cause", F.xxhash64(*tickets.columns).alias("_row")), "ticket_id")
     spellings = (
-        distinct.where(cause.isNotNull())
+        causes.where(cause.isNotNull())
         .groupBy(F.lower(stripped(cause)).alias("_cause_key"), stripped(cause).alias("_spelling"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     best = Window.partitionBy("_cause_key").orderBy(F.col("_n").desc(), F.col("_spelling").asc())
-    winners = spellings.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).select(
-        "_cause_key", F.col("_spelling").alias("_clean_cause"))
-    t = distinct.withColumn("_cause_key", F.lower(stripped(cause)))
-    t = join_spread(t, winners, "_cause_key", "ticket_id")
+    winners = computed_once(spellings.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).select(
+        "_cause_key", F.col("_spelling").alias("_clean_cause")))
+    t = distinct_rows(tickets, "ticket_id").withColumn("_cause_key", F.lower(stripped(cause)))
+    t = join_dimension(t, winners, "_cause_key", "ticket_id")
     cleaned = t.select(
         *[c for c in tickets.columns if c not in ("priority", "status", "root_cause")],
         canonical(F.col("priority"), PRIORITIES).alias("priority"),
