@@ -67,3 +67,10 @@ def test_append_of_known_tickets_writes_nothing(spark, few):
 
 def test_cleaning_shuffles_whole_tickets_once(few):
     assert plan(quality.clean_ticket_categories(few.tickets)).count("Exchange hashpartitioning") == 1
+
+
+def test_bucketed_load_shuffles_each_table_once(few, monkeypatch):
+    written, replace = {}, catalog.replace_table_rows
+    monkeypatch.setattr(catalog, "replace_table_rows", lambda df, db, name: (written.setdefault(name, df), replace(df, db, name)))
+    catalog.load_support_tables(few, f"load_{uuid.uuid4().hex[:8]}", buckets=2)
+    assert {plan(written[n]).count("Exchange hashpartitioning") for n in catalog.TICKET_KEYED} == {1}

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketscope.operators import quality
+from ticketscope.operators.rollup import distinct_rows
 from ticketscope.sources.files import read_csv
-from ticketscope.sources.tables import SCHEMAS, SupportTables, tables_from_catalog
+from ticketscope.sources.tables import KEYS, SCHEMAS, SupportTables, tables_from_catalog
 
 COLUMN_LISTING = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -147,10 +148,11 @@ def load_support_tables(raw: SupportTables, database: str, strict: bool = False,
         quality.assert_valid(quality.validate_support_tables(raw))
     create_support_schema(spark, database, {n: df.schema for n, df in frames.items()}, location, buckets)
     for name, df in frames.items():
-        rows = df.distinct()
         if buckets and "ticket_id" in df.columns:
-            # Each task then writes one bucket's file, not one for every bucket.
-            rows = rows.repartition(buckets, "ticket_id")
+            # Copies share their ticket, and each task then writes one bucket's file, not one for every bucket.
+            rows = df.repartition(buckets, "ticket_id").distinct()
+        else:
+            rows = distinct_rows(df, KEYS[name])
         replace_table_rows(rows, database, name)
     stored = tables_from_catalog(spark, database)
     save_table(quality.validate_support_tables(stored), database, "validation_report", location)
