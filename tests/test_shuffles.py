@@ -74,3 +74,10 @@ def test_bucketed_load_shuffles_each_table_once(few, monkeypatch):
     monkeypatch.setattr(catalog, "replace_table_rows", lambda df, db, name: (written.setdefault(name, df), replace(df, db, name)))
     catalog.load_support_tables(few, f"load_{uuid.uuid4().hex[:8]}", buckets=2)
     assert {plan(written[n]).count("Exchange hashpartitioning") for n in catalog.TICKET_KEYED} == {1}
+
+
+def test_reports_of_a_snapshot_do_not_shuffle_tickets(few):
+    with publish.snapshot(few, f"snapshot_{uuid.uuid4().hex[:8]}") as snap:
+        joined = rollup.rated_tickets(snap.tickets.hint("merge"), snap.feedback)
+        assert "Exchange hashpartitioning" not in plan(joined)
+        assert joined.count() == 2

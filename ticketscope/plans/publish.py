@@ -3,12 +3,16 @@
 The five input tables are first copied as Parquet under the shared checkpoint
 folder, so every published table of one run is computed from the same snapshot even
 if the sources change meanwhile, and each report reads only the columns it needs.
+Tickets and feedback are bucketed on ticket_id there: they are shuffled once, not
+again by each report that joins them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +76,43 @@ def table_names(prefix: str, values: list[str]) -> dict[str, str]:
     return names
 
 
-def snapshot(m: SupportTables) -> SupportTables:
-    """The five report inputs, copied so that later reads see one consistent state."""
+TICKETS_PER_BUCKET = 250_000
+
+
+@contextmanager
+def snapshot(m: SupportTables, database: str) -> Iterator[SupportTables]:
+    """The five report inputs, copied so that later reads see one consistent state.
+
+    The bucketed copies have names in ``database`` until the reports are written.
+    """
     spark = m.tickets.sparkSession
     folder = storage.job_folder(spark, "report_snapshot")
     copies = {}
-    for name in ("tickets", "customers", "products", "engineers", "feedback"):
+    for name in ("customers", "products", "engineers"):
         getattr(m, name).write.parquet(f"{folder}/{name}")
         copies[name] = spark.read.parquet(f"{folder}/{name}")
-    return m.replace(**copies)
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + m.tickets.count() // TICKETS_PER_BUCKET)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    named = {name: f"`{database}`.`snapshot_{uuid.uuid4().hex[:12]}_{name}`" for name in ("tickets", "feedback")}
+    try:
+        for name, table in named.items():
+            getattr(m, name).repartition(buckets, "ticket_id").write.bucketBy(buckets, "ticket_id").option(
+                "path", f"{folder}/{name}").saveAsTable(table)
+            copies[name] = spark.table(table)
+        yield m.replace(**copies)
+    finally:
+        for table in named.values():
+            # Forgets the name only: files at an explicit location stay.
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def publish_report_tables(m: SupportTables, database: str) -> DataFrame:
     """Write every report to ``database.<name>`` (replacing earlier versions); return rows per table."""
-    snap = snapshot(m)
+    with snapshot(m, database) as snap:
+        return _publish(snap, database)
+
+
+def _publish(snap: SupportTables, database: str) -> DataFrame:
     jobs: dict[str, DataFrame] = {name: report(snap) for name, report in REPORTS.items()}
     for p, name in table_names("sla_report_", list(PRIORITIES)).items():
         jobs[name] = kpi.sla_report(snap, p)
