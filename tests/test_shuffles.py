@@ -81,3 +81,9 @@ def test_reports_of_a_snapshot_do_not_shuffle_tickets(few):
         joined = rollup.rated_tickets(snap.tickets.hint("merge"), snap.feedback)
         assert "Exchange hashpartitioning" not in plan(joined)
         assert joined.count() == 2
+
+
+def test_distinct_rows_are_not_gathered_before_the_shuffle(few):
+    found = rollup.distinct_rows(few.tickets, "ticket_id")
+    assert "Aggregate" not in plan(found).split("Exchange")[-1]
+    assert found.count() == 2
