@@ -87,3 +87,8 @@ def test_distinct_rows_are_not_gathered_before_the_shuffle(few):
     found = rollup.distinct_rows(few.tickets, "ticket_id")
     assert "Aggregate" not in plan(found).split("Exchange")[-1]
     assert found.count() == 2
+
+
+def test_quarantine_gathers_no_tickets_before_the_shuffle(few):
+    split = quality.quarantine_tickets(few)
+    assert "Aggregate" not in plan(split).split("Exchange hashpartitioning")[-1]

@@ -181,7 +181,7 @@ def _flag_orphans(df: DataFrame, raw: DataFrame, column: str, parent: DataFrame,
 def quarantine_tickets(m: SupportTables) -> DataFrame:
     """Distinct ticket rows with ``reason``: the first failed rule, NULL when the row is valid."""
     checkpoint_root(m.tickets.sparkSession)
-    t = m.tickets.distinct()
+    t = distinct_rows(m.tickets, "ticket_id")
     t = _flag_orphans(t, m.tickets, "customer_id", m.customers, "ticket_id", "_orphan_customer")
     t = _flag_orphans(t, m.tickets, "product_id", m.products, "ticket_id", "_orphan_product")
     t = _flag_orphans(t, m.tickets, "engineer_id", m.engineers, "ticket_id", "_orphan_engineer")
@@ -200,7 +200,7 @@ def quarantine_tickets(m: SupportTables) -> DataFrame:
 def quarantine_feedback(m: SupportTables) -> DataFrame:
     """Distinct feedback rows with ``reason``: unknown_ticket, rating_out_of_range or NULL (valid)."""
     checkpoint_root(m.feedback.sparkSession)
-    fb = m.feedback.distinct()
+    fb = distinct_rows(m.feedback, "feedback_id")
     fb = _flag_orphans(fb, m.feedback, "ticket_id", m.tickets, "feedback_id", "_orphan_ticket")
     lo, hi = RATING_RANGE
     rating = F.col("rating")
@@ -275,7 +275,7 @@ def check_resolved_dates(tickets: DataFrame) -> DataFrame:
     """Distinct tickets whose resolved_date is not created_date plus whole days of resolution hours."""
     hours = F.col("resolution_hours")
     expected = F.date_add(F.col("created_date"), F.floor(hours / 24).cast("int"))
-    t = tickets.distinct().withColumn("expected_resolved_date", expected)
+    t = distinct_rows(tickets, "ticket_id").withColumn("expected_resolved_date", expected)
     return t.where(~F.col("resolved_date").eqNullSafe(F.col("expected_resolved_date"))).select(
         "ticket_id", "status", "created_date", "resolution_hours", "resolved_date", "expected_resolved_date")
 
