@@ -92,3 +92,9 @@ def test_distinct_rows_are_not_gathered_before_the_shuffle(few):
 def test_quarantine_gathers_no_tickets_before_the_shuffle(few):
     split = quality.quarantine_tickets(few)
     assert "Aggregate" not in plan(split).split("Exchange hashpartitioning")[-1]
+
+
+def test_merge_shuffles_tickets_before_dropping_copies(few):
+    merged = changefeed.merge_updates_into_tickets(few.tickets, few.updates)
+    tickets_side = plan(merged).split("Exchange hashpartitioning")[1]
+    assert "Aggregate" not in tickets_side.split("Scan")[0]

@@ -126,11 +126,11 @@ def merge_updates_into_tickets(tickets: DataFrame, updates: DataFrame) -> DataFr
 
     Deterministic in its inputs, so re-running after a stop yields the same table.
     Updates for unknown tickets are ignored here (see ``unknown_ticket_updates``).
-    Repeated ticket rows are copies, so keeping one row per ticket_id partitions the
-    tickets by ticket_id, the same partitioning the join with the latest updates needs;
+    Repeated ticket rows are copies, so one row per ticket_id is kept.  That partitions the
+    tickets by ticket_id, as the join with the latest updates needs them;
     redelivered events need no removal, as the latest-event maximum ignores copies.
     """
-    t = tickets.dropDuplicates(["ticket_id"])
+    t = tickets.repartition("ticket_id").dropDuplicates(["ticket_id"])
     joined = t.join(latest_update_per_ticket(updates), "ticket_id", "left")
     has_update = F.col("_u_status").isNotNull()
     status = F.when(has_update, F.col("_u_status")).otherwise(F.col("status"))
@@ -160,5 +160,5 @@ def merge_updates_into_tickets(tickets: DataFrame, updates: DataFrame) -> DataFr
 
 def unknown_ticket_updates(tickets: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct change events whose ticket is not in the tickets table."""
-    known = tickets.select("ticket_id").distinct()
-    return updates.distinct().join(known, "ticket_id", "left_anti")
+    # Few events are left once those of known tickets are out, so repeats are dropped last.
+    return updates.join(tickets.select("ticket_id"), "ticket_id", "left_anti").distinct()
