@@ -98,3 +98,9 @@ def test_merge_shuffles_tickets_before_dropping_copies(few):
     merged = changefeed.merge_updates_into_tickets(few.tickets, few.updates)
     tickets_side = plan(merged).split("Exchange hashpartitioning")[1]
     assert "Aggregate" not in tickets_side.split("Scan")[0]
+
+
+def test_archive_shuffles_tickets_once(few):
+    staged = files.gathered_by_month(few.tickets)
+    assert plan(staged).count("Exchange") == 1
+    assert staged.count() == 2
