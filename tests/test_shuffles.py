@@ -104,3 +104,15 @@ def test_archive_shuffles_tickets_once(few):
     staged = files.gathered_by_month(few.tickets)
     assert plan(staged).count("Exchange") == 1
     assert staged.count() == 2
+
+
+@pytest.mark.parametrize("joined", [rollup.rated_tickets, rollup.with_feedback_fanout])
+def test_tickets_are_not_sorted_to_meet_their_ratings(spark, few, joined):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if feedback were too large to broadcast
+    try:
+        found = joined(few.tickets, few.feedback)
+        assert "Sort" not in plan(found)
+        assert [r.fb_rating_sum for r in found.orderBy("ticket_id").collect()][:2] == [3, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
