@@ -6,7 +6,7 @@ g AS (
   SELECT engineer_id, (resolution_hours > sla_hours)::INT AS breach,
          avg((resolution_hours > sla_hours)::INT) OVER (PARTITION BY priority, root_cause) AS rate
   FROM t),
-s AS (SELECT engineer_id, count(*) AS n, sum(breach) AS breaches, sum(rate) AS expected FROM g GROUP BY engineer_id)
+s AS (SELECT engineer_id, count(*) AS n, sum(breach) AS breaches, fsum(rate) AS expected FROM g GROUP BY engineer_id)
 SELECT s.engineer_id, e.engineer_name, e.team, n::BIGINT AS closed_tickets, breaches::BIGINT AS breaches,
        expected AS expected_breaches, breaches / nullif(expected, 0) AS breach_index
 FROM s LEFT JOIN support_engineers e ON s.engineer_id = e.engineer_id
