@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketscope.functions import measures
-from ticketscope.plans import kpi, root_cause, segments, trends
+from ticketscope.plans import incidents, kpi, root_cause, segments, trends
 from ticketscope.sources import tables
 from ticketscope.sources.tables import SupportTables
 
@@ -104,3 +104,15 @@ def test_unknown_and_null_priorities_sort_first(spark):
     m = SupportTables(tickets=t.selectExpr("ticket_id", "priority", "'Open' as status"), customers=t, products=t,
                       engineers=t, feedback=t, updates=t)
     assert [r.priority for r in kpi.tickets_by_priority(m).collect()] == [None, "Urgent", "Critical", "High", "Low"]
+
+
+def test_linked_causes_ignore_nulls_spelling_and_repeats(spark, m):
+    # (customer, cause, day) of made-up tickets; the first ticket comes twice.
+    found = [(1, " Bug ", D(2024, 1, 1)), (1, "bug", D(2024, 1, 3)), (1, "Net", D(2024, 1, 7)), (1, "net", D(2024, 1, 8)),
+             (2, "net", D(2024, 1, 8)), (2, "bug", D(2024, 1, 15)), (None, "bug", D(2024, 1, 8)), (1, None, D(2024, 1, 8)), (1, "bug", None)]
+    given = [(i, who, None, None, None, None, day, None, None, None, cause) for i, (who, cause, day) in enumerate(found)]
+    odd = m.replace(tickets=spark.createDataFrame([given[0], *given], tables.TICKETS))
+    # Three weeks; bug hits the customers in 1 and 1 of them, net in 2 and 1: (1 * 2 + 1 * 1) / 3 to expect.
+    assert rows(incidents.linked_root_causes(odd, min_weeks=1)) == [("bug", "net", 1, 1, 1.0, 1.0)]
+    assert rows(incidents.linked_root_causes(odd, min_weeks=2)) == []
+    assert rows(incidents.linked_root_causes(odd.replace(tickets=odd.tickets.limit(0)), min_weeks=1)) == []

@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from ticketscope.operators import changefeed, incremental, quality, rollup
-from ticketscope.plans import mart, models, publish
+from ticketscope.plans import incidents, mart, models, publish
 from ticketscope.sources import catalog, files, tables
 from ticketscope.sources.tables import SupportTables
 
@@ -116,3 +116,7 @@ def test_tickets_are_not_sorted_to_meet_their_ratings(spark, few, joined):
         assert [r.fb_rating_sum for r in found.orderBy("ticket_id").collect()][:2] == [3, 3]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_linked_causes_are_paired_without_shuffling_tickets_again(few):
+    assert "ticket_id" not in plan(incidents.linked_root_causes(few))

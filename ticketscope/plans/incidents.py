linked_root_causes: pair each customer's causes from one row per cause

Symptom: the report shuffled about ten times the size of the tickets it reads, and worked out each week's causes four times.
Evidence: over 5.8 million tickets, four stages each read the same 89 MB of shuffled tickets and wrote the same 56 MB of distinct weeks; finding rare causes then shuffled those weeks again by cause.
Fix: tickets shrink once to a row per customer and cause with the weeks it hit, which is stored; pairs come from joining these rows by customer, and their common weeks from the two lists. Results are the same, also with nulls and repeated rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1843 -> 633 s, shuffle 5.73 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.43 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1074 -> 369 MB; at 6 GB of input CPU 10053 -> 2723 s, shuffle 39.27 -> 11.37 GB, spill 12.01 -> 0.00 GB, read 3.52 -> 2.59 GB, longest task 63 -> 32 s, peak JVM execution memory of a task 1913 -> 369 MB; with hot keys, at 1 GB of input CPU 1587 -> 612 s, shuffle 5.03 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.41 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 1074 -> 369 MB.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketscope.functions.measures import count_when
 from ticketscope.operators.quality import stripped
 from ticketscope.operators.rollup import each_ticket_once
+from ticketscope.sources.storage import stored_once
 from ticketscope.sources.tables import SupportTables
 
 
@@ -46,27 +48,22 @@ def detect_incident_spikes(m: SupportTables, window: int = 28, factor: int = 3,
 def linked_root_causes(m: SupportTables, min_weeks: int = 20) -> DataFrame:
     """Pairs of causes that hit the same customer in the same week more often than chance would have it.
 
-    A pair needs ``min_weeks`` common weeks, so causes that are rarer by themselves are dropped
-    before any pairs are made.
+    Tickets shrink to one row per customer and cause with the weeks it hit, and a customer's
+    causes are paired from these rows.  A pair needs ``min_weeks`` common weeks, so causes that
+    are rarer by themselves are dropped before any pairs are made.
     """
     week = F.date_trunc("week", "created_date").cast("date")
-    hits = _caused(m, "customer_id").select("customer_id", "root_cause", week.alias("week")).distinct()
-    span = hits.agg((F.datediff(F.max("week"), F.min("week")) / 7 + 1).alias("weeks")).scalar()
-    common = hits.groupBy("root_cause").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_weeks)
-    hits = hits.join(common.select("root_cause"), "root_cause", "left_semi")
-
-    def paired(causes: DataFrame) -> DataFrame:
-        """Each pair of the causes in ``found``, structs of cause and n, in binary order."""
-        pairs = F.flatten(F.transform("found", lambda a: F.transform(
-            F.filter("found", lambda b: b["cause"] > a["cause"]),
-            lambda b: F.struct(a["cause"].alias("cause_a"), b["cause"].alias("cause_b"), (a["n"] * b["n"]).alias("n")))))
-        return causes.select("customer_id", F.inline(pairs))
-
-    cause = F.struct(F.col("root_cause").alias("cause"), F.col("n"))
-    weekly = hits.withColumn("n", F.lit(1)).groupBy("customer_id", "week").agg(F.collect_list(cause).alias("found"))
-    together = paired(weekly.where(F.size("found") > 1)).groupBy("cause_a", "cause_b", "customer_id").agg(F.sum("n").alias("n"))
-    together = together.groupBy("cause_a", "cause_b").agg(F.sum("n").alias("weeks_together"), F.count(F.lit(1)).alias("customers"))
-    each = hits.groupBy("customer_id", "root_cause").agg(F.count(F.lit(1)).alias("n")).groupBy("customer_id").agg(F.collect_list(cause).alias("found"))
-    expected = paired(each).groupBy("cause_a", "cause_b").agg((F.sum("n") / span).alias("expected_weeks"))
-    found = together.where(F.col("weeks_together") >= min_weeks).join(expected, ["cause_a", "cause_b"])
+    hits = stored_once(_caused(m, "customer_id").groupBy("customer_id", "root_cause").agg(F.collect_set(week).alias("weeks")))
+    span = hits.agg((F.datediff(F.max(F.array_max("weeks")), F.min(F.array_min("weeks"))) / 7 + 1).alias("weeks")).scalar()
+    n = F.size("weeks").cast("long")
+    # Stored, so that Spark knows its size and leaves the hits where they are if few causes are common.
+    common = stored_once(hits.groupBy("root_cause").agg(F.sum(n).alias("n")).where(F.col("n") >= min_weeks).select("root_cause"))
+    hits = hits.join(common, "root_cause", "left_semi").select("customer_id", "root_cause", "weeks", n.alias("n"))
+    a, b = hits.alias("a"), hits.alias("b")
+    pairs = a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.root_cause") < F.col("b.root_cause"))).select(
+        F.col("a.root_cause").alias("cause_a"), F.col("b.root_cause").alias("cause_b"),
+        F.size(F.array_intersect("a.weeks", "b.weeks")).alias("together"), (F.col("a.n") * F.col("b.n")).alias("n"))
+    found = pairs.groupBy("cause_a", "cause_b").agg(
+        F.sum("together").alias("weeks_together"), count_when(F.col("together") > 0).alias("customers"),
+        (F.sum("n") / span).alias("expected_weeks")).where(F.col("weeks_together") >= min_weeks)
     return found.withColumn("lift", F.col("weeks_together") / F.col("expected_weeks")).orderBy("cause_a", "cause_b")
