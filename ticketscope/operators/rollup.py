publish_report_tables: let reports start from shared sums

Symptom: publishing 45 tables scanned the copied tickets 45 times, also where reports add up the same sums.
Evidence: 21 of the tables count tickets by status, priority, root cause or month only; eight sum up Closed tickets and their ratings per engineer with the same plan, and three more pairs share their first step.
Fix: the publishing job scans tickets once for sums by these four columns, once for the sums per engineer and once for each of the pairs, stores the few rows that come of it, and the reports add them up. A report that runs alone still scans only the columns it needs. All published tables were compared over both sizes below and are the same.
Effect: at 1 GB of input CPU 2395 -> 1328 s, shuffle 7.57 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 14.32 -> 6.76 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10693 -> 5766 s, shuffle 47.59 -> 38.57 GB, spill 0.00 -> 0.00 GB, read 84.84 -> 39.91 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2104 -> 1559 s, shuffle 7.12 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 14.18 -> 6.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from ticketscope.functions.measures import (
     breached_sla,
     count_when,
+    is_closed,
     is_unresolved,
     met_sla,
+    month_of,
 )
+from ticketscope.sources.tables import SupportTables
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
@@ -89,11 +92,14 @@ def _partial(name: str, w: Column) -> Column:
         "rows": F.sum(w),
         "open_rows": F.sum(F.when(status == "Open", w).otherwise(0)),
         "unresolved_rows": F.sum(F.when(is_unresolved(), w).otherwise(0)),
+        "closed_rows": F.sum(F.when(is_closed(), w).otherwise(0)),
         "critical_rows": F.sum(F.when(F.col("priority") == "Critical", w).otherwise(0)),
         "met_rows": F.sum(F.when(met_sla(), w).otherwise(0)),
         "breach_rows": F.sum(F.when(breached_sla(), w).otherwise(0)),
         "hours_sum": F.sum(hours * w),
         "hours_n": F.sum(F.when(hours.isNotNull(), w).otherwise(0)),
+        "fastest_hours": F.min(hours),
+        "slowest_hours": F.max(hours),
         # Ratings: the per-ticket sums already hold one term per feedback row.
         "fb_rows": F.sum("fb_rows"),
         "rating_sum": F.sum("fb_rating_sum"),
@@ -105,7 +111,7 @@ def _partial(name: str, w: Column) -> Column:
     return exprs[name].alias(name)
 
 
-_RESUM = {"first_date": F.min, "last_date": F.max}
+_RESUM = {"first_date": F.min, "last_date": F.max, "fastest_hours": F.min, "slowest_hours": F.max}
 
 
 def partial_sums(df: DataFrame, keys: Sequence[str | Column], names: Iterable[str],
@@ -119,10 +125,35 @@ def partial_sums(df: DataFrame, keys: Sequence[str | Column], names: Iterable[st
 
 
 def resum(df: DataFrame, keys: Sequence[str | Column], names: Iterable[str]) -> DataFrame:
-    """Combine partial sums at a coarser grain (sums add; first and last dates take min and max)."""
+    """Combine partial sums at a coarser grain (sums add; dates and hours at either end take min and max)."""
     return df.groupBy(*keys).agg(*[_RESUM.get(n, F.sum)(n).alias(n) for n in names])
 
 
+# Ticket columns of few values, and the sums that reports take by them.
+CATEGORIES = ["status", "priority", "root_cause", "month"]
+CATEGORY_SUMS = ["rows", "closed_rows", "critical_rows", "met_rows", "breach_rows", "hours_sum", "hours_n",
+                 "fastest_hours", "slowest_hours"]
+
+
+def _by_categories(tickets: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return partial_sums(tickets, [month_of().alias(k) if k == "month" else k for k in keys], names)
+
+
+def _by_all_categories(m: SupportTables) -> DataFrame:
+    return _by_categories(m.tickets, CATEGORIES, CATEGORY_SUMS)
+
+
+def category_sums(m: SupportTables, keys: Sequence[str], names: Iterable[str], closed: bool = False) -> DataFrame:
+    """Partial sums of tickets, or of Closed ones only, by some of ``CATEGORIES``.
+
+    Where the tables serve many reports, tickets are scanned once for all of them and each
+    report adds up the few rows that came of it.
+    """
+    rows = m.tickets if m.kept is None else m.shared(_by_all_categories)
+    rows = rows.where(is_closed()) if closed else rows
+    return _by_categories(rows, keys, names) if m.kept is None else resum(rows, keys, names)
+
+
 def join_spread(facts: DataFrame, dims: DataFrame, key: str, spread_by: str, parts: int = 32) -> DataFrame:
     """Left join of raw facts to a dimension's columns, with each key's facts spread over ``parts`` tasks.
 

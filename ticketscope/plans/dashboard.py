@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 from ticketscope.functions.measures import (
     PRIORITIES,
     breached_sla,
-    count_when,
     exact_mean,
     exact_ratio,
     is_closed,
     met_sla,
-    month_of,
     percentage,
+    sum_when,
 )
 from ticketscope.operators.ranking import asc_nulls_first
 from ticketscope.operators.rollup import (
+    category_sums,
     each_ticket_once,
-    partial_sums,
     ratings_per_ticket,
     resum,
     with_feedback_fanout,
 )
+from ticketscope.plans.segments import ENGINEER_MEASURES, service_by_engineer
 from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
@@ -40,14 +40,18 @@ LONG_COLUMNS = ["visual", "category", "series", "value"]
 
 def dashboard_executive_cards(m: SupportTables) -> DataFrame:
     """The six headline figures of the executive page, in one row."""
+    by_status = category_sums(m, ["status"], ["rows", "met_rows", "breach_rows", "hours_sum", "hours_n"])
+
+    def of(status: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(status, F.col(name))), F.lit(0))
+
     closed = is_closed()
-    hours = F.col("resolution_hours")
-    tickets = m.tickets.agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        count_when(F.col("status") == "Open").alias("open_tickets"),
-        percentage(count_when(closed & met_sla()), count_when(closed)).alias("sla_compliance_pct"),
-        exact_ratio(F.sum(F.when(closed, hours)), F.count(F.when(closed, hours)), 2).alias("avg_resolution_hours"),
-        count_when(closed & breached_sla()).alias("sla_breaches"),
+    tickets = by_status.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_tickets"),
+        of(F.col("status") == "Open", "rows").alias("open_tickets"),
+        percentage(of(closed, "met_rows"), of(closed, "rows")).alias("sla_compliance_pct"),
+        exact_ratio(of(closed, "hours_sum"), of(closed, "hours_n"), 2).alias("avg_resolution_hours"),
+        of(closed, "breach_rows").alias("sla_breaches"),
     )
     avg_csat = m.feedback.agg(exact_mean("rating", 2)).scalar()
     return tickets.select("total_tickets", "open_tickets", "sla_compliance_pct", "avg_resolution_hours",
@@ -77,9 +81,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def dashboard_executive_charts(m: SupportTables) -> DataFrame:
     """Tickets by status, by priority and by creation month, as one long table from one scan."""
     keys = ["status", "priority", "month"]
-    t = m.tickets.select("status", "priority", month_of().alias("month"))
+    t = category_sums(m, keys, ["rows"])
     counted = t.groupingSets([[k] for k in keys], *keys).agg(
-        *[F.grouping(k).alias(f"not_{k}") for k in keys], F.count(F.lit(1)).cast("double").alias("value"))
+        *[F.grouping(k).alias(f"not_{k}") for k in keys], F.sum("rows").cast("double").alias("value"))
 
     def of_present_key(value) -> F.Column:
         return F.coalesce(*[F.when(F.col(f"not_{k}") == 0, value(k)) for k in keys])
@@ -158,13 +162,11 @@ def dashboard_engineers(m: SupportTables, teams: Sequence[str] | None = None) ->
     Closed tickets with feedback fan-out.
     """
     engineers = m.engineers if teams is None else m.engineers.where(F.col("team").isin(*teams))
-    names = ["rows", "hours_sum", "hours_n", "met_rows", "rating_sum", "rating_n"]
-    fan = with_feedback_fanout(m.tickets.where(is_closed()), m.feedback)
-    per_engineer = computed_once(partial_sums(fan, ["engineer_id"], names, weight="w").join(
+    per_engineer = computed_once(m.shared(service_by_engineer).join(
         engineers.select("engineer_id", "engineer_name", "team"), "engineer_id", "inner"))
 
     def measures(keys: list[str], count_name: str) -> DataFrame:
-        g = resum(per_engineer, keys, names)
+        g = resum(per_engineer, keys, ENGINEER_MEASURES)
         return g.select(*keys, F.col("rows").alias(count_name),
                         exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
                         percentage("met_rows", "rows").alias("sla_compliance_pct"),
@@ -226,11 +228,13 @@ def dashboard_slicer_cube(m: SupportTables) -> DataFrame:
 
 def dashboard_incidents(m: SupportTables, priorities: Sequence[str] | None = None) -> DataFrame:
     """Incident page: cause frequency, causes by priority, monthly trend by priority, breaches by cause."""
-    tickets = m.tickets if priorities is None else m.tickets.where(F.col("priority").isin(*priorities))
-    closed = is_closed()
+    by_status = category_sums(m, ["root_cause", "priority", "month", "status"], ["rows", "closed_rows", "breach_rows"])
+    if priorities is not None:
+        by_status = by_status.where(F.col("priority").isin(*priorities))
     # One scan gives these few sums, and all four visuals come from them.
-    sums = computed_once(tickets.groupBy("root_cause", "priority", month_of().alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), count_when(closed).alias("closed"), count_when(closed & breached_sla()).alias("breached")))
+    sums = computed_once(by_status.groupBy("root_cause", "priority", "month").agg(
+        F.sum("rows").alias("n"), F.sum("closed_rows").alias("closed"),
+        sum_when(is_closed(), F.col("breach_rows")).alias("breached")))
     of_priority = [F.coalesce(F.sum(F.when(F.col("priority") == p, F.col("n"))), F.lit(0)).alias(p.lower()) for p in PRIORITIES]
     causes = sums.groupBy("root_cause").agg(
         F.sum("n").alias("total"), *of_priority, F.sum("closed").alias("closed"), F.sum("breached").alias("sla_breaches"))

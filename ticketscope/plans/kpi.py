@@ -14,59 +14,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import (
-    breached_sla,
     count_when,
     equals_ignoring_case_and_accents,
     exact_mean,
-    is_closed,
+    exact_ratio,
     is_unresolved,
-    met_sla,
     percentage,
     priority_position,
-    sum_when,
 )
 from ticketscope.operators.ranking import asc_nulls_first
+from ticketscope.operators.rollup import category_sums, resum
 from ticketscope.sources.tables import SupportTables
 
 
 def total_tickets(m: SupportTables) -> DataFrame:
     """Number of ticket rows, repeats and NULLs included."""
-    return m.tickets.agg(F.count(F.lit(1)).alias("total_tickets"))
+    return category_sums(m, [], ["rows"]).select(F.coalesce("rows", F.lit(0)).alias("total_tickets"))
 
 
-def _share_of_all(df: DataFrame, group: str, count_name: str) -> DataFrame:
-    counted = df.groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
+def _share_of_all(m: SupportTables, group: str, count_name: str) -> DataFrame:
+    counted = category_sums(m, [group], ["rows"]).withColumnRenamed("rows", count_name)
     everything = F.sum(count_name).over(Window.partitionBy())
     return counted.withColumn("percentage", percentage(F.col(count_name), everything))
 
 
 def tickets_by_status(m: SupportTables) -> DataFrame:
     """Count and share of all tickets per status as stored; largest first."""
-    return _share_of_all(m.tickets, "status", "ticket_count").orderBy(
+    return _share_of_all(m, "status", "ticket_count").orderBy(
         F.col("ticket_count").desc(), *asc_nulls_first("status"))
 
 
 def tickets_by_priority(m: SupportTables) -> DataFrame:
     """Count and share of all tickets per priority; unknown spellings first, then business order."""
-    return _share_of_all(m.tickets, "priority", "ticket_count").orderBy(
+    return _share_of_all(m, "priority", "ticket_count").orderBy(
         priority_position(), *asc_nulls_first("priority"))
 
 
 def sla_compliance(m: SupportTables) -> DataFrame:
     """Share of Closed tickets resolved within their SLA; NULL with no Closed ticket."""
-    closed = m.tickets.where(is_closed())
-    return closed.agg(percentage(count_when(met_sla()), F.count(F.lit(1))).alias("sla_compliance_pct"))
+    closed = category_sums(m, [], ["met_rows", "rows"], closed=True)
+    return closed.select(percentage("met_rows", "rows").alias("sla_compliance_pct"))
 
 
 def sla_compliance_by_priority(m: SupportTables) -> DataFrame:
     """Closed tickets meeting and breaching SLA per priority, in business order."""
-    closed = m.tickets.where(is_closed())
+    closed = category_sums(m, ["priority"], ["rows", "met_rows", "breach_rows"], closed=True)
     return (
-        closed.groupBy("priority")
-        .agg(
-            F.count(F.lit(1)).alias("total_tickets"),
-            count_when(met_sla()).alias("met_sla"),
-            count_when(breached_sla()).alias("breached_sla"),
+        closed.select(
+            "priority",
+            F.col("rows").alias("total_tickets"),
+            F.col("met_rows").alias("met_sla"),
+            F.col("breach_rows").alias("breached_sla"),
         )
         .withColumn("compliance_pct", percentage("met_sla", "total_tickets"))
         .orderBy(priority_position(), *asc_nulls_first("priority"))
@@ -75,16 +73,10 @@ def sla_compliance_by_priority(m: SupportTables) -> DataFrame:
 
 def resolution_time_by_priority(m: SupportTables) -> DataFrame:
     """Mean (2 places), fastest and slowest hours of Closed tickets per priority."""
-    closed = m.tickets.where(is_closed())
-    return (
-        closed.groupBy("priority")
-        .agg(
-            exact_mean("resolution_hours", 2).alias("avg_resolution_hours"),
-            F.min("resolution_hours").alias("fastest_hours"),
-            F.max("resolution_hours").alias("slowest_hours"),
-        )
-        .orderBy(priority_position(), *asc_nulls_first("priority"))
-    )
+    closed = category_sums(m, ["priority"], ["hours_sum", "hours_n", "fastest_hours", "slowest_hours"], closed=True)
+    return closed.select(
+        "priority", exact_ratio("hours_sum", "hours_n", 2).alias("avg_resolution_hours"), "fastest_hours", "slowest_hours",
+    ).orderBy(priority_position(), *asc_nulls_first("priority"))
 
 
 def csat_summary(m: SupportTables) -> DataFrame:
@@ -111,12 +103,13 @@ def sla_report(m: SupportTables, priority: str) -> DataFrame:
     Always one row that echoes the argument; with no matching ticket the counts
     of met and breached tickets are NULL, as a SQL ``SUM`` over nothing is.
     """
-    chosen = m.tickets.where(is_closed() & equals_ignoring_case_and_accents("priority", priority))
-    return chosen.agg(
+    names = ["rows", "met_rows", "breach_rows", "hours_sum", "hours_n"]
+    chosen = category_sums(m, ["priority"], names, closed=True).where(equals_ignoring_case_and_accents("priority", priority))
+    return resum(chosen, [], names).select(
         F.lit(priority).alias("priority_filter"),
-        F.count(F.lit(1)).alias("total_tickets"),
-        sum_when(met_sla()).cast("bigint").alias("met_sla"),
-        sum_when(breached_sla()).cast("bigint").alias("breached_sla"),
-        percentage(sum_when(met_sla()), F.count(F.lit(1))).alias("compliance_pct"),
-        exact_mean("resolution_hours", 1).alias("avg_resolution_hrs"),
+        F.coalesce("rows", F.lit(0)).alias("total_tickets"),
+        F.col("met_rows").alias("met_sla"),
+        F.col("breach_rows").alias("breached_sla"),
+        percentage("met_rows", "rows").alias("compliance_pct"),
+        exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
     )

@@ -4,7 +4,8 @@ The five input tables are first copied as Parquet under the shared checkpoint
 folder, so every published table of one run is computed from the same snapshot even
 if the sources change meanwhile, and each report reads only the columns it needs.
 Tickets and feedback are bucketed on ticket_id there: they are shuffled once, not
-again by each report that joins them.
+again by each report that joins them.  Sums that several reports start from are computed
+once and stored there too, so these reports do not scan the tickets one by one.
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def snapshot(m: SupportTables, database: str) -> Iterator[SupportTables]:
 def publish_report_tables(m: SupportTables, database: str) -> DataFrame:
     """Write every report to ``database.<name>`` (replacing earlier versions); return rows per table."""
     with snapshot(m, database) as snap:
-        return _publish(snap, database)
+        return _publish(snap.for_many_reports(), database)
 
 
 def _publish(snap: SupportTables, database: str) -> DataFrame:

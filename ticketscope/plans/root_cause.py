@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from ticketscope.functions.measures import (
     PRIORITIES,
-    breached_sla,
     count_when,
-    exact_mean,
     exact_ratio,
     is_closed,
     month_of,
     percentage,
+    sum_when,
 )
 from ticketscope.operators.ranking import asc_nulls_first, top_k
-from ticketscope.operators.rollup import each_ticket_once, partial_sums, rated_tickets, resum
+from ticketscope.operators.rollup import category_sums, each_ticket_once, partial_sums, rated_tickets, resum
 from ticketscope.sources.tables import SupportTables
 
 
@@ -33,10 +32,11 @@ def root_cause_frequency(m: SupportTables) -> DataFrame:
 
 def cause_frequency_rows(m: SupportTables) -> DataFrame:
     """``root_cause_frequency`` without its ordering, for pages that combine several reports."""
-    g = m.tickets.groupBy("root_cause").agg(
-        F.count(F.lit(1)).alias("total_incidents"),
-        exact_mean("resolution_hours", 1).alias("avg_resolution_hrs"),
-        count_when(F.col("priority") == "Critical").alias("critical_count"),
+    g = category_sums(m, ["root_cause"], ["rows", "hours_sum", "hours_n", "critical_rows"]).select(
+        "root_cause",
+        F.col("rows").alias("total_incidents"),
+        exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
+        F.col("critical_rows").alias("critical_count"),
     )
     everything = F.sum("total_incidents").over(Window.partitionBy())
     return g.select(
@@ -53,8 +53,9 @@ def root_cause_by_priority(m: SupportTables) -> DataFrame:
 
 def cause_priority_rows(m: SupportTables) -> DataFrame:
     """``root_cause_by_priority`` without its ordering."""
-    cells = [count_when(F.col("priority") == p).alias(p.lower()) for p in PRIORITIES]
-    return m.tickets.groupBy("root_cause").agg(*cells, F.count(F.lit(1)).alias("total"))
+    counted = category_sums(m, ["root_cause", "priority"], ["rows"])
+    cells = [sum_when(F.col("priority") == p, F.col("rows")).alias(p.lower()) for p in PRIORITIES]
+    return counted.groupBy("root_cause").agg(*cells, F.sum("rows").alias("total"))
 
 
 def root_cause_breach_rate(m: SupportTables) -> DataFrame:
@@ -64,24 +65,19 @@ def root_cause_breach_rate(m: SupportTables) -> DataFrame:
 
 def cause_breach_rows(m: SupportTables) -> DataFrame:
     """``root_cause_breach_rate`` without its ordering."""
-    closed = m.tickets.where(is_closed())
-    g = closed.groupBy("root_cause").agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        count_when(breached_sla()).alias("sla_breaches"),
-        exact_mean("resolution_hours", 1).alias("avg_resolution_hrs"),
-    )
+    g = category_sums(m, ["root_cause"], ["rows", "breach_rows", "hours_sum", "hours_n"], closed=True)
     return g.select(
-        "root_cause", "total_tickets", "sla_breaches",
-        percentage("sla_breaches", "total_tickets").alias("breach_rate_pct"),
-        "avg_resolution_hrs",
+        "root_cause",
+        F.col("rows").alias("total_tickets"),
+        F.col("breach_rows").alias("sla_breaches"),
+        percentage("breach_rows", "rows").alias("breach_rate_pct"),
+        exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
     )
 
 
 def root_cause_trend(m: SupportTables) -> DataFrame:
     """Incidents per creation month and cause; absent pairs are not filled."""
-    return m.tickets.groupBy(month_of().alias("month"), "root_cause").agg(
-        F.count(F.lit(1)).alias("incident_count")
-    ).orderBy(F.col("month").asc_nulls_first(), F.col("incident_count").desc(), *asc_nulls_first("root_cause"))
+    return category_sums(m, ["month", "root_cause"], ["rows"]).withColumnRenamed("rows", "incident_count").orderBy(F.col("month").asc_nulls_first(), F.col("incident_count").desc(), *asc_nulls_first("root_cause"))
 
 
 def root_cause_mom_growth(m: SupportTables) -> DataFrame:
@@ -169,7 +165,7 @@ def fix_failure_rate(m: SupportTables, days: int = 30) -> DataFrame:
 
 def root_cause_csat(m: SupportTables) -> DataFrame:
     """Mean rating and dissatisfaction of rated tickets per cause, worst first."""
-    g = _rating_by_cause(m)
+    g = m.shared(_rating_by_cause)
     return g.select(
         "root_cause",
         F.col("fb_rows").alias("feedback_count"),
@@ -181,13 +177,15 @@ def root_cause_csat(m: SupportTables) -> DataFrame:
 
 def executive_incident_summary(m: SupportTables) -> DataFrame:
     """Closed-ticket breach figures and rating per cause, with an action flag on rounded values."""
-    closed = m.tickets.where(is_closed()).groupBy("root_cause").agg(
-        F.count(F.lit(1)).alias("total_incidents"),
-        count_when(F.col("priority") == "Critical").alias("critical_count"),
-        exact_mean("resolution_hours", 1).alias("avg_resolution_hrs"),
-        count_when(breached_sla()).alias("sla_breaches"),
+    names = ["rows", "critical_rows", "hours_sum", "hours_n", "breach_rows"]
+    closed = category_sums(m, ["root_cause"], names, closed=True).select(
+        "root_cause",
+        F.col("rows").alias("total_incidents"),
+        F.col("critical_rows").alias("critical_count"),
+        exact_ratio("hours_sum", "hours_n", 1).alias("avg_resolution_hrs"),
+        F.col("breach_rows").alias("sla_breaches"),
     ).withColumn("breach_rate_pct", percentage("sla_breaches", "total_incidents", 1))
-    csat = _rating_by_cause(m).select(
+    csat = m.shared(_rating_by_cause).select(
         "root_cause", exact_ratio("rating_sum", "rating_n", 2).alias("avg_csat"))
     joined = closed.join(csat, "root_cause", "inner")
     crit, rating = F.col("critical_count"), F.col("avg_csat")

@@ -74,11 +74,16 @@ def problem_products(m: SupportTables) -> DataFrame:
     ).orderBy(F.col("total_issues").desc(), *asc_nulls_first("product_name", "release_version"))
 
 
-def _volume_by_customer_attr(m: SupportTables, attr: str) -> DataFrame:
-    names = ["rows", "hours_sum", "hours_n", "rating_sum", "rating_n"]
+_VOLUME_MEASURES = ["rows", "hours_sum", "hours_n", "rating_sum", "rating_n"]
+
+
+def _volume_by_customer(m: SupportTables) -> DataFrame:
     fan = with_feedback_fanout(m.tickets, m.feedback)
-    parts = partial_sums(fan, ["customer_id"], names, weight="w")
-    g = _by_customer_attrs(parts, m.customers, [attr], names)
+    return partial_sums(fan, ["customer_id"], _VOLUME_MEASURES, weight="w")
+
+
+def _volume_by_customer_attr(m: SupportTables, attr: str) -> DataFrame:
+    g = _by_customer_attrs(m.shared(_volume_by_customer), m.customers, [attr], _VOLUME_MEASURES)
     return g.select(
         attr,
         F.col("rows").alias("total_tickets"),
@@ -112,13 +117,17 @@ def service_by_plan(m: SupportTables) -> DataFrame:
     ).orderBy(F.col("avg_resolution_hrs").asc_nulls_first(), *asc_nulls_first("subscription_plan"))
 
 
-_ENGINEER_MEASURES = ["rows", "hours_sum", "hours_n", "met_rows", "rating_sum", "rating_n"]
+ENGINEER_MEASURES = ["rows", "hours_sum", "hours_n", "met_rows", "rating_sum", "rating_n"]
 
 
-def _engineer_service(m: SupportTables, engineers: DataFrame, keys: list[str]) -> DataFrame:
+def service_by_engineer(m: SupportTables) -> DataFrame:
+    """Sums over each engineer's Closed tickets; each feedback row of a ticket counts."""
     fan = with_feedback_fanout(m.tickets.where(is_closed()), m.feedback)
-    parts = partial_sums(fan, ["engineer_id"], _ENGINEER_MEASURES, weight="w")
-    return _by_engineer_attrs(parts, engineers, keys, _ENGINEER_MEASURES)
+    return partial_sums(fan, ["engineer_id"], ENGINEER_MEASURES, weight="w")
+
+
+def _engineer_service(m: SupportTables, engineers: DataFrame, keys: list[str]) -> DataFrame:
+    return _by_engineer_attrs(m.shared(service_by_engineer), engineers, keys, ENGINEER_MEASURES)
 
 
 def _engineer_columns(g: DataFrame, keys: list[str], count_name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ticketscope.functions.measures import (
     priority_position,
 )
 from ticketscope.operators.ranking import asc_nulls_first, rank_desc
-from ticketscope.operators.rollup import partial_sums, rated_tickets, resum, with_feedback_fanout
+from ticketscope.operators.rollup import category_sums, partial_sums, rated_tickets, resum, with_feedback_fanout
 from ticketscope.sources.storage import computed_once
 from ticketscope.sources.tables import SupportTables
 
@@ -43,7 +43,7 @@ def _resolved_by_engineer(m: SupportTables) -> DataFrame:
 
 def engineer_ranking(m: SupportTables) -> DataFrame:
     """Engineers ranked by Closed tickets resolved, overall and within their team (ties share)."""
-    g = _resolved_by_engineer(m)
+    g = m.shared(_resolved_by_engineer)
     g = rank_desc(g, "tickets_resolved", "overall_rank")
     g = rank_desc(g, "tickets_resolved", "rank_within_team", partition=["team"])
     return g.select(*ENGINEER_GROUP, "tickets_resolved", "avg_resolution_hrs", "overall_rank",
@@ -52,7 +52,7 @@ def engineer_ranking(m: SupportTables) -> DataFrame:
 
 def top_engineers_per_team(m: SupportTables, top: int = 3) -> DataFrame:
     """Engineers holding each team's ``top`` highest distinct resolved counts; ties kept."""
-    g = rank_desc(_resolved_by_engineer(m), "tickets_resolved", "team_rank", partition=["team"], dense=True)
+    g = rank_desc(m.shared(_resolved_by_engineer), "tickets_resolved", "team_rank", partition=["team"], dense=True)
     return g.where(F.col("team_rank") <= top).orderBy(
         F.col("team").asc_nulls_first(), "team_rank", *asc_nulls_first("engineer_name"))
 
@@ -63,10 +63,11 @@ def _month_window() -> Window:
 
 def monthly_trend(m: SupportTables) -> DataFrame:
     """Tickets, critical and Closed tickets per creation month, with growth over the previous month present."""
-    g = m.tickets.groupBy(month_of().alias("month")).agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        count_when(F.col("priority") == "Critical").alias("critical_tickets"),
-        count_when(is_closed()).alias("resolved_tickets"),
+    g = category_sums(m, ["month"], ["rows", "critical_rows", "closed_rows"]).select(
+        "month",
+        F.col("rows").alias("total_tickets"),
+        F.col("critical_rows").alias("critical_tickets"),
+        F.col("closed_rows").alias("resolved_tickets"),
     )
     prev = F.lag("total_tickets").over(_month_window())
     g = g.withColumn("prev_month_tickets", prev)
@@ -76,7 +77,7 @@ def monthly_trend(m: SupportTables) -> DataFrame:
 
 def monthly_running_total(m: SupportTables) -> DataFrame:
     """Tickets per creation month and their cumulative total in month order."""
-    g = m.tickets.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("tickets_this_month"))
+    g = category_sums(m, ["month"], ["rows"]).withColumnRenamed("rows", "tickets_this_month")
     upto = _month_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return g.withColumn("running_total", F.sum("tickets_this_month").over(upto)).orderBy(
         F.col("month").asc_nulls_first())
@@ -90,7 +91,7 @@ def monthly_trend_by_priority(m: SupportTables) -> DataFrame:
 
 def month_priority_rows(m: SupportTables) -> DataFrame:
     """``monthly_trend_by_priority`` without its ordering."""
-    return m.tickets.groupBy(month_of().alias("month"), "priority").agg(F.count(F.lit(1)).alias("ticket_count"))
+    return category_sums(m, ["month", "priority"], ["rows"]).withColumnRenamed("rows", "ticket_count")
 
 
 def sla_breach_hotspots(m: SupportTables, limit: int | None = 15) -> DataFrame:

@@ -7,13 +7,15 @@ and receives pushed-down filters).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ticketscope.sources.files import read_csv
+from ticketscope.sources.storage import stored_once
 
 CUSTOMERS = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -107,6 +109,20 @@ class SupportTables:
     engineers: DataFrame
     feedback: DataFrame
     updates: DataFrame
+    # What several reports of one run need, by the function that gives it; None where each report works out its own.
+    kept: dict[Callable, DataFrame] | None = None
+
+    def for_many_reports(self) -> "SupportTables":
+        """These tables for reports that run one after the other: what they share is computed once."""
+        return replace(self, kept={})
+
+    def shared(self, build: Callable[["SupportTables"], DataFrame]) -> DataFrame:
+        """``build`` of these tables, stored at its first use if they serve many reports."""
+        if self.kept is None:
+            return build(self)
+        if build not in self.kept:
+            self.kept[build] = stored_once(build(self))
+        return self.kept[build]
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
